@@ -12,13 +12,16 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumbung import config
-from lumbung.plans import dimensions, facts, kpis, marts
+from lumbung.operators.scd import version_as_of
+from lumbung.plans import analytics, data_quality, dimensions, facts, kpis, marts, replay, rules, scoring
 from lumbung.plans import calendar as cal
 from lumbung.plans.context import RunContext
 from lumbung.plans.refresh import refresh, table_counts
 from lumbung.schemas import DIMENSIONS, WAREHOUSE_SCHEMAS, columns
+from lumbung.sources.csv import csv_roundtrip
 from lumbung.sources.tables import SourceTables
 
 
@@ -245,3 +248,162 @@ def kpi_complaint_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per service channel: volume, closed rate, resolution hours and satisfaction."""
     return kpis.kpi_channel_performance(_full(spark, source_dir).warehouse)
+
+
+# Customer history from the daily change extracts
+
+
+def replay_context(spark: SparkSession, source_dir: str) -> RunContext:
+    return run_context(spark, source_dir, purpose="customer_replay")
+
+
+def dim_customer_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension after the business-date load and every later daily change extract."""
+    ctx = replay_context(spark, source_dir)
+    replay.replay_updates(ctx)
+    return ctx.warehouse.read("dim_customer").select(*columns("dim_customer"))
+
+
+def customer_history_as_of(
+    spark: SparkSession, source_dir: str, on_date: date | str = date(2025, 7, 12)
+) -> DataFrame:
+    """Each customer's attributes as valid on ``on_date``, from the replayed dimension."""
+    dim = dim_customer_daily_replay(spark, source_dir)
+    valid = version_as_of(dim, F.lit(config.as_date(on_date)))
+    return valid.select(
+        "customer_id", "nama", "tanggal_lahir", "alamat", "referral_code", "tanggal_daftar", "valid_from"
+    )
+
+
+# Data quality
+
+
+def dq_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and NULLs of every column of every raw source table."""
+    return data_quality.null_profile(SourceTables(spark, source_dir))
+
+
+def dq_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys, exact repeated rows and conflicting keys per raw table."""
+    return data_quality.unique_keys(SourceTables(spark, source_dir))
+
+
+def dq_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan references between raw source tables."""
+    return data_quality.foreign_keys(SourceTables(spark, source_dir))
+
+
+def dq_row_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows breaking the operational row rules."""
+    return data_quality.row_rules(SourceTables(spark, source_dir))
+
+
+def dq_scd2_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version-history checks of every dimension (customer after the daily extracts)."""
+    ctx = run_context(spark, source_dir)
+    ensure_loaded(ctx, DIMENSIONS)
+    dims = data_quality.warehouse_dimensions(ctx.warehouse, DIMENSIONS[1:])
+    rctx = replay_context(spark, source_dir)
+    replay.replay_updates(rctx)
+    dims = {**data_quality.warehouse_dimensions(rctx.warehouse, ("dim_customer",)), **dims}
+    return data_quality.scd2_intervals(dims)
+
+
+# Business rules
+
+
+def policy_pricing_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each policy's term and tariff premium recomputed, with pricing and status flags."""
+    src = SourceTables(spark, source_dir)
+    return rules.policy_pricing_check(
+        src.read("insurance_policy"), src.read("insurance_product"), config.DEFAULT_AS_OF
+    )
+
+
+def claim_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eligibility flags of every claim under its policy and product rules."""
+    src = SourceTables(spark, source_dir)
+    return rules.claim_eligibility(
+        src.read("claim"), src.read("insurance_policy"), src.read("insurance_product"), config.DEFAULT_AS_OF
+    )
+
+
+def claim_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim states settled as of the business date."""
+    return rules.claim_settlement(SourceTables(spark, source_dir).read("claim"), config.DEFAULT_AS_OF)
+
+
+def investment_allocation_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and risk level of each investment checked against amount, price and fund type."""
+    return rules.investment_allocation_check(SourceTables(spark, source_dir).read("investment"))
+
+
+def return_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 30-day return periods due per investment up to the business date."""
+    return rules.return_schedule(SourceTables(spark, source_dir).read("investment"), config.DEFAULT_AS_OF)
+
+
+def investment_nav_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compounded unit price series recomputed from the period rates, with mismatches flagged."""
+    src = SourceTables(spark, source_dir)
+    return rules.investment_nav_reconcile(src.read("investment"), src.read("investment_return"))
+
+
+def campaign_budget_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Programme length, budget per 30 days and period validity."""
+    return rules.campaign_budget_check(SourceTables(spark, source_dir).read("marketing_program"))
+
+
+# Portfolio analytics
+
+
+def policy_in_force_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end policies in force, premium in force and new policies by product type."""
+    src = SourceTables(spark, source_dir)
+    return analytics.policy_in_force_monthly(
+        src.read("insurance_policy"), src.read("insurance_product"), config.DEFAULT_AS_OF
+    )
+
+
+def claim_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily claims submitted, decided and open up to the business date."""
+    return analytics.claim_backlog_daily(SourceTables(spark, source_dir).read("claim"), config.DEFAULT_AS_OF)
+
+
+def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per policyholder with policies, premium, claims and service contacts."""
+    src = SourceTables(spark, source_dir)
+    return analytics.customer_summary(
+        src.read("policyholder"), src.read("insurance_policy"), src.read("claim"), src.read("service_interaction")
+    )
+
+
+def approx_claim_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of claim amounts per claim type."""
+    return analytics.approx_claim_amount_quantiles(SourceTables(spark, source_dir).read("claim"))
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers contacting customer service per month."""
+    return analytics.approx_monthly_distinct_customers(
+        SourceTables(spark, source_dir).read("service_interaction")
+    )
+
+
+def claim_rejection_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejection likelihood of open claims, learned from decided claims."""
+    src = SourceTables(spark, source_dir)
+    return scoring.score_open_claims(
+        src.read("claim"), src.read("insurance_policy"), src.read("insurance_product"), config.DEFAULT_AS_OF
+    )
+
+
+# Source formats
+
+
+def source_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw tables written as headed CSV and read back with their schemas; rows lost or changed."""
+    src = SourceTables(spark, source_dir)
+    names = ("policyholder", "policyholder_update", "claim", "service_interaction", "sales_activity")
+    out_dir = config.scratch_path(spark, "csv_roundtrip", config.fingerprint(source_dir))
+    return csv_roundtrip(spark, {n: src.read(n) for n in names}, out_dir)

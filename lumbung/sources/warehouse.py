@@ -144,10 +144,14 @@ class Warehouse:
         # earlier attempt of the same run that never got published.
         writer.parquet(folder)
 
-        written = self.spark.read.parquet(folder)
         aggs = [F.count(F.lit(1)).alias("rows")]
         aggs.append(F.max(key).alias("max_key") if key else F.lit(None).cast("long").alias("max_key"))
-        if split_resolved:
+        parts = [n for n in files.list_names(self.spark, folder) if n.startswith(f"{RESOLVED}=")]
+        if split_resolved and not parts:
+            # An empty input writes no partition folder at all.
+            kept, rejected, max_keys = 0, 0, []
+        elif split_resolved:
+            written = self.spark.read.parquet(folder)
             # Partition values may come back as booleans or strings, depending on type inference.
             stats = {
                 str(r[RESOLVED]).lower(): r for r in written.groupBy(RESOLVED).agg(*aggs).collect()
@@ -156,7 +160,7 @@ class Warehouse:
             rejected = stats["false"]["rows"] if "false" in stats else 0
             max_keys = [r["max_key"] for r in stats.values() if r["max_key"] is not None]
         else:
-            row = written.agg(*aggs).collect()[0]
+            row = self.spark.read.parquet(folder).agg(*aggs).collect()[0]
             kept, rejected = row["rows"], None
             max_keys = [row["max_key"]] if row["max_key"] is not None else []
         if keep_previous_if_empty and kept == 0:
