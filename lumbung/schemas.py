@@ -7,11 +7,30 @@ so the same extracts load unchanged and the dashboard headers stay the same.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
+_TYPES = {
+    "long": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "boolean": T.BooleanType(),
+    "double": T.DoubleType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    m = re.fullmatch(r"decimal\((\d+),(\d+)\)", name)
+    return T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _TYPES[name]
+
 
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """Schema from ``"name type, name type, ..."`` (works before any Spark session exists)."""
+    fields = re.findall(r"(\w+) (decimal\(\d+,\d+\)|\w+)", spec)
+    return T.StructType([T.StructField(n, _type(t), True) for n, t in fields])
 
 
 # Operational source tables.
