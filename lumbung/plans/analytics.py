@@ -207,11 +207,17 @@ def approx_claim_amount_quantiles(claims: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def approx_monthly_distinct_customers(interactions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Distinct service contacts (exact) and approximate distinct customers per month."""
+def approx_monthly_distinct_customers(interactions: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct service contacts (exact) and approximate distinct customers per month.
+
+    Copies of an interaction collapse first (map-side), then each month merges one HyperLogLog
+    sketch per task; with ``lg_config_k`` 16 the relative standard error is about 0.4%.
+    """
     month = F.trunc(F.to_date("interaction_date"), "month")
-    return interactions.groupBy(month.alias("month")).agg(
-        F.count_distinct("service_id").alias("interactions"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+    once = interactions.groupBy(month.alias("month"), "service_id").agg(
+        F.min("customer_id").alias("customer_id")
+    )
+    return once.groupBy("month").agg(
+        F.count(F.lit(1)).alias("interactions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_customers"),
     )
-

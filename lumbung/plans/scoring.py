@@ -58,7 +58,7 @@ def rejection_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES])
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORIES]], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
@@ -79,6 +79,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def score_open_claims(claims: DataFrame, policies: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Rejection likelihood of every open claim, from a model fitted on the decided ones."""
-    features = claim_features(claims, policies, products, as_of)
+    # Fitting passes over the features several times; a checkpoint computes the joins once.
+    features = claim_features(claims, policies, products, as_of).checkpoint(eager=True)
     model = train_rejection_model(features)
     return score(model, features.where(F.col("status").isin(*OPEN)))

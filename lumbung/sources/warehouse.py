@@ -112,6 +112,24 @@ class Warehouse:
         head = self.head(table)
         return head.max_key if head and head.max_key is not None else 0
 
+    def _written_stats(self, folder: str, key: str | None, split: bool) -> tuple[int, int | None, list[int]]:
+        """Rows (kept and rejected) and the largest key of a written version, read back from
+        its files (counts come from parquet footers; only the key column is scanned)."""
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        aggs.append(F.max(key).alias("max_key") if key else F.lit(None).cast("long").alias("max_key"))
+        if not split:
+            row = self.spark.read.parquet(folder).agg(*aggs).collect()[0]
+            return row["rows"], None, [row["max_key"]] if row["max_key"] is not None else []
+        counts, max_keys = {"true": 0, "false": 0}, []
+        for part in ("true", "false"):
+            path = f"{folder}/{RESOLVED}={part}"
+            if files.exists(self.spark, path):
+                row = self.spark.read.parquet(path).agg(*aggs).collect()[0]
+                counts[part] = row["rows"]
+                if row["max_key"] is not None:
+                    max_keys.append(row["max_key"])
+        return counts["true"], counts["false"], max_keys
+
     def publish(
         self,
         table: str,
@@ -143,26 +161,7 @@ class Warehouse:
         # The folder name is new to this attempt, so overwriting only replaces leftovers of an
         # earlier attempt of the same run that never got published.
         writer.parquet(folder)
-
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        aggs.append(F.max(key).alias("max_key") if key else F.lit(None).cast("long").alias("max_key"))
-        parts = [n for n in files.list_names(self.spark, folder) if n.startswith(f"{RESOLVED}=")]
-        if split_resolved and not parts:
-            # An empty input writes no partition folder at all.
-            kept, rejected, max_keys = 0, 0, []
-        elif split_resolved:
-            written = self.spark.read.parquet(folder)
-            # Partition values may come back as booleans or strings, depending on type inference.
-            stats = {
-                str(r[RESOLVED]).lower(): r for r in written.groupBy(RESOLVED).agg(*aggs).collect()
-            }
-            kept = stats["true"]["rows"] if "true" in stats else 0
-            rejected = stats["false"]["rows"] if "false" in stats else 0
-            max_keys = [r["max_key"] for r in stats.values() if r["max_key"] is not None]
-        else:
-            row = self.spark.read.parquet(folder).agg(*aggs).collect()[0]
-            kept, rejected = row["rows"], None
-            max_keys = [row["max_key"]] if row["max_key"] is not None else []
+        kept, rejected, max_keys = self._written_stats(folder, key, split_resolved)
         if keep_previous_if_empty and kept == 0:
             files.delete_own(self.spark, folder)
             return None
