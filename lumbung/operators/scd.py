@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,15 +49,15 @@ class Scd2Spec:
     derive: Callable[[Column], dict[str, Column]] = field(default=lambda at: {})
     empty_is_null: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return WAREHOUSE_SCHEMAS[self.table].fieldNames()
 
-    @property
+    @cached_property
     def derived(self) -> list[str]:
         return list(self.derive(F.lit(None).cast("date")).keys())
 
-    @property
+    @cached_property
     def payload(self) -> list[str]:
         """Columns a change row must carry: everything except key, derived and audit columns."""
         skip = set(AUDIT_COLUMNS) | set(self.derived) | {self.key}
@@ -93,11 +94,9 @@ def apply_changes(
         F.col("valid_from").alias("__at"),
         *[F.lit(None).cast(t).alias(c) for c, t in order_types.items() if c not in cols],
     )
+    payload = set(spec.payload)
     incoming = changes.select(
-        *[
-            (F.col(c) if c in spec.payload else F.lit(None).cast(types[c])).alias(c)
-            for c in cols
-        ],
+        *[(F.col(c) if c in payload else F.lit(None).cast(types[c])).alias(c) for c in cols],
         F.lit(1).alias("__src"),
         valid_from.cast("date").alias("__at"),
         *[F.col(c) for c in order if c not in cols],
