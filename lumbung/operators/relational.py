@@ -82,6 +82,15 @@ def date_key_lookup(
     return df.join(cal, d == F.col(f"__d_{out}"), "left").drop(f"__d_{out}")
 
 
+def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``target`` plus the rows whose keys it does not hold yet (each new key once).
+
+    Existing rows are never changed, so rerunning with the same rows adds nothing.
+    """
+    new = rows.dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")
+    return target.unionByName(new.select(*target.columns))
+
+
 def all_present(cols: list[str]) -> Column:
     cond = F.lit(True)
     for c in cols:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.functions.dates import calendar_parts, to_day
+from lumbung.operators.relational import insert_if_absent
 from lumbung.schemas import columns
 from lumbung.sources.tables import SourceTables
 
@@ -70,10 +71,8 @@ def extend_calendar(
     start = date(min(lo_candidates).year, 1, 1)
     end = date(max(hi_candidates).year, 12, 31)
     full = build_calendar(spark, start, end)
-    missing = full.join(calendar.select("date_actual"), "date_actual", "left_anti")
-    return calendar.select(*columns("dim_time")).unionByName(missing.select(*columns("dim_time"))), (
-        end - start
-    ).days + 1
+    extended = insert_if_absent(calendar.select(*columns("dim_time")), full, ["date_actual"])
+    return extended, (end - start).days + 1
 
 
 def calendar_span_of(calendar: DataFrame) -> tuple[date | None, date | None]:

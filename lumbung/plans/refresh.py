@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from lumbung.plans import dimensions, facts, marts
 from lumbung.plans.context import RunContext
-from lumbung.schemas import DIMENSIONS, FACTS, WAREHOUSE_TABLES
+from lumbung.schemas import DIMENSIONS, FACTS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from lumbung.sources.csv import dated_export
 
 MODES = ("full", "dimension_only", "fact_only")
@@ -27,6 +27,18 @@ class RefreshResult:
     exports: dict[str, str] = field(default_factory=dict)
 
 
+def warehouse_init(ctx: RunContext) -> list[str]:
+    """Publish an empty, typed version of every warehouse table that does not exist yet, so
+    readers (and a fact-only run) always find all eleven tables. Returns the tables created."""
+    created = []
+    for table in WAREHOUSE_TABLES:
+        if ctx.warehouse.head(table) is None:
+            empty = ctx.spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
+            ctx.warehouse.publish(table, empty, f"{ctx.run_id}_init")
+            created.append(table)
+    return created
+
+
 def _done_by_this_run(ctx: RunContext, table: str) -> bool:
     head = ctx.warehouse.head(table)
     return head is not None and head.run_id == ctx.run_id
@@ -59,7 +71,9 @@ def refresh(
         if on_published:
             on_published(table)
 
-    if mode != "fact_only":
+    if mode == "fact_only":
+        warehouse_init(ctx)  # facts need typed dimension tables, even empty ones
+    else:
         step("dim_time", lambda: dimensions.load_calendar(ctx))
         for table in DIMENSIONS:  # the policy dimension comes last: it reads customer and product
             step(table, lambda t=table: dimensions.load_dimension(ctx, t))

@@ -37,3 +37,27 @@ def test_empty_load_keeps_previous_rows(spark, wh):
     none = wh.publish("f", rows.where("false"), "r2", key="k", split_resolved=True, keep_previous_if_empty=True)
     assert none is None and wh.head("f") == first
     assert sorted(r[0] for r in wh.read("f").collect()) == [1, 2, 3]
+
+
+def test_insert_if_absent_keeps_existing_rows(spark):
+    from lumbung.operators.relational import insert_if_absent
+
+    target = spark.createDataFrame([(1, "old")], "k int, v string")
+    rows = spark.createDataFrame([(1, "new"), (2, "b"), (2, "b")], "k int, v string")
+    once = insert_if_absent(target, rows, ["k"])
+    twice = insert_if_absent(once, rows, ["k"])
+    assert sorted(map(tuple, twice.collect())) == [(1, "old"), (2, "b")]
+
+
+def test_warehouse_init_creates_missing_typed_tables(spark, wh):
+    from datetime import date, datetime
+
+    from lumbung.plans.context import RunContext
+    from lumbung.plans.refresh import warehouse_init
+    from lumbung.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+    from lumbung.sources.tables import SourceTables
+
+    ctx = RunContext(spark, SourceTables(spark, "/nonexistent"), wh, date(2025, 7, 9), datetime(2025, 7, 9))
+    assert warehouse_init(ctx) == list(WAREHOUSE_TABLES)
+    assert warehouse_init(ctx) == []
+    assert wh.read("fact_claim").schema == WAREHOUSE_SCHEMAS["fact_claim"] and wh.read("fact_claim").count() == 0
