@@ -257,10 +257,15 @@ def replay_context(spark: SparkSession, source_dir: str) -> RunContext:
     return run_context(spark, source_dir, purpose="customer_replay")
 
 
+def business_date_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension of the business-date load (loaded if this run has not yet)."""
+    return _dimension(spark, source_dir, "dim_customer")
+
+
 def dim_customer_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension after the business-date load and every later daily change extract."""
     ctx = replay_context(spark, source_dir)
-    replay.replay_updates(ctx)
+    replay.replay_updates(ctx, initial=business_date_customers(spark, source_dir))
     return ctx.warehouse.read("dim_customer").select(*columns("dim_customer"))
 
 
@@ -304,7 +309,7 @@ def dq_scd2_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_loaded(ctx, DIMENSIONS)
     dims = data_quality.warehouse_dimensions(ctx.warehouse, DIMENSIONS[1:])
     rctx = replay_context(spark, source_dir)
-    replay.replay_updates(rctx)
+    replay.replay_updates(rctx, initial=business_date_customers(spark, source_dir))
     dims = {**data_quality.warehouse_dimensions(rctx.warehouse, ("dim_customer",)), **dims}
     return data_quality.scd2_intervals(dims)
 

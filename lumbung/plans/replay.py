@@ -41,12 +41,25 @@ def applied_through(wh: Warehouse) -> date | None:
     return datetime.strptime(head.run_id[:8], "%Y%m%d").date()
 
 
-def replay_updates(ctx: RunContext, updates: DataFrame | None = None) -> Version | None:
-    """Load the customer dimension for ``ctx.as_of`` (if not yet loaded), then apply every later
-    extract in date order, publishing after each."""
+def start_from(ctx: RunContext, initial: DataFrame | None) -> None:
+    """Publish the starting customer dimension for ``ctx.as_of`` unless one is there: a copy of
+    ``initial`` (the same run's load, published elsewhere) or a fresh load from the source."""
     wh = ctx.warehouse
-    if wh.head(CUSTOMER.table) is None:
+    if wh.head(CUSTOMER.table) is not None:
+        return
+    if initial is None:
         load_dimension(ctx, CUSTOMER.table)
+    else:
+        wh.publish(CUSTOMER.table, initial, ctx.run_id, key=CUSTOMER.key)
+
+
+def replay_updates(
+    ctx: RunContext, updates: DataFrame | None = None, initial: DataFrame | None = None
+) -> Version | None:
+    """Start from the customer dimension for ``ctx.as_of`` (see :func:`start_from`), then apply
+    every later extract in date order, publishing after each."""
+    wh = ctx.warehouse
+    start_from(ctx, initial)
     updates = updates if updates is not None else ctx.sources.read("policyholder_update")
     # One row per extract day, so this list stays small however large the extracts are.
     days = sorted(r[0] for r in updates.select("extract_date").distinct().collect() if r[0] is not None)

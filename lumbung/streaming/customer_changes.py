@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.plans.context import RunContext
-from lumbung.plans.dimensions import CUSTOMER, load_dimension
-from lumbung.plans.replay import apply_customer_changes
+from lumbung.plans.dimensions import CUSTOMER
+from lumbung.plans.replay import apply_customer_changes, start_from
 from lumbung.sources.warehouse import Warehouse
 from lumbung.streaming.sources import run_to_end
 
@@ -50,10 +50,11 @@ def apply_batch(ctx: RunContext, batch: DataFrame, batch_id: int) -> None:
     wh.publish(CUSTOMER.table, dim, run_id, key=CUSTOMER.key)
 
 
-def stream_customer_changes(ctx: RunContext, changes: DataFrame, checkpoint: str) -> None:
-    """Run the change stream to its end: initial load for ``ctx.as_of`` if needed, then batches."""
-    if ctx.warehouse.head(CUSTOMER.table) is None:
-        load_dimension(ctx, CUSTOMER.table)
+def stream_customer_changes(
+    ctx: RunContext, changes: DataFrame, checkpoint: str, initial: DataFrame | None = None
+) -> None:
+    """Run the change stream to its end, starting from the dimension for ``ctx.as_of``."""
+    start_from(ctx, initial)
     query = (
         changes.writeStream.foreachBatch(lambda df, batch_id: apply_batch(ctx, df, batch_id))
         .option("checkpointLocation", checkpoint)

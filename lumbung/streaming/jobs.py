@@ -21,7 +21,12 @@ def policyholder_update_stream_scd2(spark: SparkSession, source_dir: str) -> Dat
     """Customer dimension after streaming every policyholder change extract into it."""
     ctx = jobs.run_context(spark, source_dir, purpose="customer_stream")
     changes = table_stream(spark, source_dir, "policyholder_update")
-    customer_changes.stream_customer_changes(ctx, changes, _state(spark, "customer_changes", source_dir) + "/checkpoint")
+    customer_changes.stream_customer_changes(
+        ctx,
+        changes,
+        _state(spark, "customer_changes", source_dir) + "/checkpoint",
+        initial=jobs.business_date_customers(spark, source_dir),
+    )
     return ctx.warehouse.read("dim_customer").select(*columns("dim_customer"))
 
 
