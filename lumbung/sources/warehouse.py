@@ -121,13 +121,13 @@ class Warehouse:
             row = self.spark.read.parquet(folder).agg(*aggs).collect()[0]
             return row["rows"], None, [row["max_key"]] if row["max_key"] is not None else []
         counts, max_keys = {"true": 0, "false": 0}, []
-        for part in ("true", "false"):
-            path = f"{folder}/{RESOLVED}={part}"
-            if files.exists(self.spark, path):
-                row = self.spark.read.parquet(path).agg(*aggs).collect()[0]
-                counts[part] = row["rows"]
-                if row["max_key"] is not None:
-                    max_keys.append(row["max_key"])
+        if not any(n.startswith(f"{RESOLVED}=") for n in files.list_names(self.spark, folder)):
+            return 0, 0, []  # an empty input writes no partition folder at all
+        # Partition values may come back as booleans or strings, depending on type inference.
+        for row in self.spark.read.parquet(folder).groupBy(RESOLVED).agg(*aggs).collect():
+            counts[str(row[RESOLVED]).lower()] = row["rows"]
+            if row["max_key"] is not None:
+                max_keys.append(row["max_key"])
         return counts["true"], counts["false"], max_keys
 
     def publish(

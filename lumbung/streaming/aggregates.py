@@ -20,20 +20,21 @@ COMPLAINT = "Keluhan"
 
 
 def hourly_channel_volume(interactions: DataFrame) -> DataFrame:
-    """Distinct interactions and complaints per channel and hour of the interaction time."""
+    """Distinct interactions and complaints per channel and hour of the interaction time.
+
+    The hour is cut from the local interaction time itself, so results never depend on the
+    session time zone; the watermark only releases deduplication state. The groups kept in state
+    are hours times channels, which the time span bounds.
+    """
     once = (
         event_time(interactions, "interaction_date")
         .withWatermark("__event_time", LATENESS)
         .dropDuplicates(["service_id", "__event_time"])
     )
-    return once.groupBy(F.window("__event_time", "1 hour").alias("w"), "channel").agg(
+    hour = F.date_trunc("hour", F.col("interaction_date")).cast("timestamp_ntz")
+    return once.groupBy("channel", hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("interactions"),
         F.count_if(F.col("interaction_type") == COMPLAINT).alias("complaints"),
-    ).select(
-        "channel",
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        "interactions",
-        "complaints",
     )
 
 
