@@ -19,8 +19,8 @@ from lumbung.operators.scd import version_as_of
 from lumbung.plans import analytics, data_quality, dimensions, facts, kpis, marts, replay, rules, scoring
 from lumbung.plans import calendar as cal
 from lumbung.plans.context import RunContext
-from lumbung.plans.refresh import refresh, table_counts
-from lumbung.schemas import DIMENSIONS, WAREHOUSE_SCHEMAS, columns
+from lumbung.plans.refresh import DIMENSION_WAVES, FACT_WAVES, load_tables, refresh, table_counts
+from lumbung.schemas import DIMENSIONS, FACTS, WAREHOUSE_SCHEMAS, columns
 from lumbung.sources.csv import csv_roundtrip
 from lumbung.sources.tables import SourceTables
 
@@ -39,25 +39,16 @@ def run_context(
 
 
 def ensure_loaded(ctx: RunContext, tables: tuple[str, ...]) -> None:
-    """Load the named tables (in warehouse order) unless this run already published them."""
-    order = ("dim_time",) + DIMENSIONS + tuple(facts.FACT_SPECS)
+    """Load the named tables and what they depend on, unless this run already published them."""
     wanted = set(tables)
     if "dim_policy" in wanted:
         wanted |= {"dim_customer", "dim_product"}
-    if wanted & set(facts.FACT_SPECS):
+    if wanted & set(FACTS):
         wanted |= {"dim_time", *DIMENSIONS}
-    for table in order:
-        if table not in wanted:
-            continue
-        head = ctx.warehouse.head(table)
-        if head is not None and head.run_id == ctx.run_id:
-            continue
-        if table == "dim_time":
-            dimensions.load_calendar(ctx)
-        elif table in DIMENSIONS:
-            dimensions.load_dimension(ctx, table)
-        else:
-            facts.load_fact(ctx, table)
+    waves = tuple(
+        tuple(t for t in wave if t in wanted) for wave in DIMENSION_WAVES + FACT_WAVES
+    )
+    load_tables(ctx, tuple(w for w in waves if w))
 
 
 def _full(spark: SparkSession, source_dir: str) -> RunContext:

@@ -8,7 +8,9 @@ same arguments resumes where it stopped and leaves the warehouse as one complete
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -44,6 +46,64 @@ def _done_by_this_run(ctx: RunContext, table: str) -> bool:
     return head is not None and head.run_id == ctx.run_id
 
 
+# Tables of one wave depend only on earlier waves, so each wave's loads run as concurrent Spark
+# jobs: the calendar and the four independent dimensions, then the policy dimension (it reads
+# the customer and product dimensions), then the five facts.
+DIMENSION_WAVES = (
+    ("dim_time", "dim_customer", "dim_product", "dim_employee", "dim_marketing_program"),
+    ("dim_policy",),
+)
+FACT_WAVES = (FACTS,)
+CONCURRENT_JOBS = 6
+
+
+def _load(ctx: RunContext, table: str) -> None:
+    if table == "dim_time":
+        dimensions.load_calendar(ctx)
+    elif table in DIMENSIONS:
+        dimensions.load_dimension(ctx, table)
+    else:
+        facts.load_fact(ctx, table)
+
+
+def run_concurrently(tasks: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions from a few driver threads; the first failure is raised after
+    every task has finished, so no load is left half-submitted."""
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=min(CONCURRENT_JOBS, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
+def load_tables(
+    ctx: RunContext,
+    waves: tuple[tuple[str, ...], ...],
+    on_published: Callable[[str], None] | None = None,
+    result: RefreshResult | None = None,
+) -> RefreshResult:
+    """Load the tables of each wave (concurrently within a wave), skipping those this run
+    already published."""
+    result = result or RefreshResult()
+    lock = Lock()
+
+    def step(table: str) -> None:
+        if _done_by_this_run(ctx, table):
+            with lock:
+                result.skipped.append(table)
+            return
+        _load(ctx, table)
+        with lock:
+            result.loaded.append(table)
+        if on_published:
+            on_published(table)
+
+    for wave in waves:
+        run_concurrently([lambda t=t: step(t) for t in wave])
+    return result
+
+
 def refresh(
     ctx: RunContext,
     mode: str = "full",
@@ -61,30 +121,21 @@ def refresh(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     result = RefreshResult()
-
-    def step(table: str, load: Callable[[], object]) -> None:
-        if _done_by_this_run(ctx, table):
-            result.skipped.append(table)
-            return
-        load()
-        result.loaded.append(table)
-        if on_published:
-            on_published(table)
-
     if mode == "fact_only":
         warehouse_init(ctx)  # facts need typed dimension tables, even empty ones
     else:
-        step("dim_time", lambda: dimensions.load_calendar(ctx))
-        for table in DIMENSIONS:  # the policy dimension comes last: it reads customer and product
-            step(table, lambda t=table: dimensions.load_dimension(ctx, t))
+        load_tables(ctx, DIMENSION_WAVES, on_published, result)
     if mode != "dimension_only":
-        for table in FACTS:
-            step(table, lambda t=table: facts.load_fact(ctx, t))
+        load_tables(ctx, FACT_WAVES, on_published, result)
 
     out_dir = export_dir or f"{ctx.warehouse.root}/exports"
-    for name in exports:
+
+    def export(name: str) -> str:
         df = marts.build_mart(name, ctx.warehouse, ctx.as_of, months_lookback)
-        result.exports[name] = dated_export(df, out_dir, name, ctx.as_of)
+        return dated_export(df, out_dir, name, ctx.as_of)
+
+    paths = run_concurrently([lambda n=n: export(n) for n in exports]) if exports else []
+    result.exports = dict(zip(exports, paths))
     return result
 
 
