@@ -73,12 +73,14 @@ def apply_changes(
     valid_from: Column,
     order: list[str] | None = None,
     next_key: int = 1,
+    null_safe: bool = True,
 ) -> DataFrame:
     """The complete next version of a dimension after applying ``changes`` to ``prior``.
 
     ``changes`` carries ``spec.payload``; ``valid_from`` is the date each change takes effect and
     ``order`` the columns that sequence changes of one member on the same date. New versions get
-    keys from ``next_key`` upwards.
+    keys from ``next_key`` upwards. With ``null_safe=False`` a change to or from NULL is not a
+    change (plain ``!=``), for loads that must reproduce that older rule.
     """
     order = order or []
     schema = WAREHOUSE_SCHEMAS[spec.table]
@@ -107,7 +109,8 @@ def apply_changes(
     differs = F.lit(False)
     for c in spec.tracked:
         v = F.nullif(F.col(c), F.lit("")) if c in spec.empty_is_null else F.col(c)
-        differs = differs | ~v.eqNullSafe(F.lag(v).over(w))
+        before = F.lag(v).over(w)
+        differs = differs | (~v.eqNullSafe(before) if null_safe else F.coalesce(v != before, F.lit(False)))
     first = F.lag("__src").over(w).isNull()
     kept = (
         chain.withColumn("__keep", (F.col("__src") == 0) | first | differs)
@@ -152,6 +155,30 @@ def apply_changes(
     return history.unionByName(existing).unionByName(fresh)
 
 
+def member_exists(source: DataFrame, dim: DataFrame, business_key: str) -> tuple[DataFrame, DataFrame]:
+    """Source rows split into members the dimension already holds a current version of, and new
+    members (semi and anti joins, so the dimension is never multiplied in)."""
+    keys = current_rows(dim).select(business_key)
+    return source.join(keys, business_key, "left_semi"), source.join(keys, business_key, "left_anti")
+
+
+def changed_members(
+    source: DataFrame, dim: DataFrame, spec: Scd2Spec, null_safe: bool = True
+) -> DataFrame:
+    """Source rows of known members whose tracked columns differ from their current version."""
+    cur = current_rows(dim).select(
+        spec.business_key, *[F.col(c).alias(f"__cur_{c}") for c in spec.tracked]
+    )
+    differs = F.lit(False)
+    for c in spec.tracked:
+        a, b = F.col(c), F.col(f"__cur_{c}")
+        if c in spec.empty_is_null:
+            a, b = F.nullif(a, F.lit("")), F.nullif(b, F.lit(""))
+        differs = differs | (~a.eqNullSafe(b) if null_safe else F.coalesce(a != b, F.lit(False)))
+    joined = source.join(cur, spec.business_key)
+    return joined.where(differs).select(*source.columns)
+
+
 def current_rows(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("is_current"))
 

@@ -135,3 +135,23 @@ def test_keys_do_not_depend_on_partitioning(spark):
     ka = {r["bk"]: r["k"] for r in a.collect()}
     kb = {r["bk"]: r["k"] for r in b.collect()}
     assert ka == kb and len(set(ka.values())) == 5000 and min(ka.values()) >= 10
+
+
+def test_member_split_and_change_detection(spark):
+    from lumbung.operators.scd import changed_members, member_exists
+
+    dim, _ = load(spark, empty(spark), [holder(1), holder(2, nama=None), holder(3, referral=None)])
+    src = spark.createDataFrame(
+        [holder(1), holder(2, nama="Sari"), holder(3, referral=""), holder(4)], SOURCE_SCHEMAS["policyholder"]
+    )
+    known, new = member_exists(src, dim, "customer_id")
+    assert sorted(r[0] for r in known.collect()) == [1, 2, 3] and [r[0] for r in new.collect()] == [4]
+    assert [r[0] for r in changed_members(src, dim, CUSTOMER).collect()] == [2]
+    assert changed_members(src, dim, CUSTOMER, null_safe=False).count() == 0
+
+
+def test_plain_inequality_misses_changes_from_null(spark):
+    first, _ = load(spark, empty(spark), [holder(1, nama=None)])
+    src = spark.createDataFrame([holder(1, nama="Sari")], SOURCE_SCHEMAS["policyholder"])
+    out = apply_changes(first, src, CUSTOMER, RUN_TS, valid_from=F.lit(date(2025, 7, 10)), next_key=10, null_safe=False)
+    assert out.count() == 1
