@@ -118,7 +118,7 @@ def _audit(ctx: RunContext, prefix: str) -> list:
 
 def registration_input(ctx: RunContext) -> DataFrame:
     """Policies (copies once) that have a policyholder row, with the holder's referral flag."""
-    policies = ctx.sources.read("insurance_policy").dropDuplicates(["policy_id"])
+    policies = ctx.sources.read("insurance_policy").select(*POLICY_COLUMNS).dropDuplicates(["policy_id"])
     holders = (
         ctx.sources.read("policyholder")
         .groupBy("customer_id")
@@ -132,8 +132,23 @@ def claim_input(ctx: RunContext) -> DataFrame:
     return ctx.sources.read("claim").dropDuplicates()
 
 
+# Source columns each fact needs. Rows sharing an id are copies, so dropping the free-text columns
+# before collapsing them changes nothing, and keeps long text out of the scan and the shuffle.
+SALES_COLUMNS = (
+    "activity_id", "employee_id", "customer_id", "product_id", "program_id", "activity_date",
+    "activity_type", "activity_channel", "duration_minutes", "status", "resulted_in_sale",
+    "follow_up_date",
+)
+SERVICE_COLUMNS = (
+    "service_id", "customer_id", "employee_id", "policy_id", "interaction_date", "interaction_type",
+    "channel", "complaint_category", "duration_minutes", "status", "resolution_time",
+    "satisfaction_rating", "follow_up_required",
+)
+POLICY_COLUMNS = ("policy_id", "customer_id", "product_id", "tanggal_mulai", "tanggal_berakhir", "premium", "sum_assured")
+
+
 def sales_activity_input(ctx: RunContext) -> DataFrame:
-    return ctx.sources.read("sales_activity").dropDuplicates(["activity_id"])
+    return ctx.sources.read("sales_activity").select(*SALES_COLUMNS).dropDuplicates(["activity_id"])
 
 
 def investment_input(ctx: RunContext) -> DataFrame:
@@ -141,7 +156,7 @@ def investment_input(ctx: RunContext) -> DataFrame:
 
 
 def customer_service_input(ctx: RunContext) -> DataFrame:
-    return ctx.sources.read("service_interaction").dropDuplicates(["service_id"])
+    return ctx.sources.read("service_interaction").select(*SERVICE_COLUMNS).dropDuplicates(["service_id"])
 
 
 def registration_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFrame:
