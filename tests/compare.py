@@ -47,6 +47,6 @@ def assert_same_rows(spark_cols, spark_rows, ref_cols, ref_rows, label=""):
     assert list(spark_cols) == list(ref_cols), f"{label}: columns {spark_cols} != {ref_cols}"
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in ref_rows), key=_key)
-    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from the reference"
+    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from the reference SQL"
     bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q) for p, q in zip(x, y))]
     assert not bad, f"{label}: {len(bad)} differing rows, first: {bad[:3]}"
