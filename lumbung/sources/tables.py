@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lumbung.schemas import SOURCE_SCHEMAS
 
 
+def file_pattern(table: str) -> str:
+    """Files of one table in a landing folder: ``<table>.parquet`` or numbered pieces
+    ``<table>_<n>.parquet`` (so ``policyholder`` never picks up ``policyholder_update``)."""
+    return f"{{{table}.parquet,{table}_[0-9]*.parquet}}"
+
+
 class SourceTables:
-    """Reads raw extracts from a folder holding ``<table>.parquet`` for every source table.
+    """Reads raw extracts from a folder holding ``<table>.parquet`` (or numbered pieces
+    ``<table>_<n>.parquet``) for every source table.
 
     ``overrides`` replaces single tables with frames from elsewhere (a CSV fallback, a JDBC
     extract, a stream's micro-batch), so every job runs unchanged on any of them.
@@ -27,7 +34,7 @@ class SourceTables:
         self.overrides = dict(overrides or {})
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+        return f"{self.root}/{file_pattern(table)}"
 
     def read(self, table: str) -> DataFrame:
         if table in self.overrides:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lumbung.schemas import SOURCE_SCHEMAS
+from lumbung.sources.tables import file_pattern
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -12,11 +13,11 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def table_stream(
     spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the parquet files of ``table`` landing in ``folder`` (named ``<table>*.parquet``),
-    in arrival order, with the table's declared schema."""
+    """Stream the parquet files of ``table`` landing in ``folder`` (``<table>.parquet`` or
+    numbered pieces), oldest first, with the table's declared schema."""
     reader = (
         spark.readStream.schema(SOURCE_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
+        .option("pathGlobFilter", file_pattern(table))
         .option("latestFirst", "false")
     )
     if max_files_per_trigger:
