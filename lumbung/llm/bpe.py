@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 
 #: Encoded words that a worker remembers; it forgets all of them when there are more.
 REMEMBERED_WORDS = 200_000
+#: Documents handled at once in a worker.
+ROWS = 256
 #: Private characters for the last character of a word, which has symbols of its own.
 _LAST = 0xF0000
 
@@ -158,31 +160,38 @@ def _tokenizer(path: str) -> BpeTokenizer:
     return BpeTokenizer(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: str, decoded: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """One row per document: its id and ``ids``, packed little-endian unsigned 32-bit token ids.
 
-    ``tokenizer`` is the path of the vocabulary file on every worker. NULL and empty texts give no
-    ids; repeated rows are encoded each on their own.
+    ``tokenizer`` is the path of the vocabulary file on every worker. With ``decoded``, a column of that
+    name holds the text that the ids decode to. NULL and empty texts give no ids; repeated rows are
+    encoded each on their own.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _tokenizer(tokenizer)
-        for batch in batches:
-            ids = [own.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for part in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
+            ids = [own.encode(t) if t else b"" for t in part.column(1).to_pylist()]
+            columns = [part.column(0), pa.array(ids, pa.binary())]
+            if decoded:
+                columns.append(pa.array(map(own.decode, ids), pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", *["decoded"] * decoded])
 
     picked = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
-    return picked.mapInArrow(encode, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, ids binary")
+    schema = f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, ids binary"
+    return picked.mapInArrow(encode, schema + ", decoded string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """The rows of ``encode_documents`` with ``decoded``, the text of their ids."""
+    """Stored rows of ``encode_documents`` as doc_id and ``decoded``, the text of their ids."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _tokenizer(tokenizer)
-        for batch in batches:
-            texts = [own.decode(i) for i in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+        for part in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
+            texts = [own.decode(i) for i in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "decoded"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{schema}, decoded string")
+    picked = encoded.select("doc_id", "ids")
+    return picked.mapInArrow(decode, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, decoded string")

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm.additive_model import fit_quality, quality_score
-from lumbung.llm.bpe import decode_documents, encode_documents
+from lumbung.llm.bpe import encode_documents
+from lumbung.llm.jaccard_join import similar_documents
 from lumbung.llm.packing import pack_documents
 from lumbung.llm.quality_trees import fit_rules, judge
+from lumbung.llm.recompression import remove_repeats
 from lumbung.llm.statistics import COUNTS
+from lumbung.llm.suffix_dedup import remove_earlier_strings
 
 #: Texts are classified as good from this score on.
 GOOD_FROM = 0.7
@@ -33,8 +36,7 @@ def _fold(folds: int) -> Column:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as checksums for comparing runs."""
-    path = tokenizer_file("word_bpe_49k.json")
-    decoded = decode_documents(encode_documents(documents(spark, folder), path), path)
+    decoded = encode_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), decoded=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -62,3 +64,20 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences of 2,048 tokens packed from all documents, one row per piece."""
     return pack_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing passages of 35 words found twice or more leaves of every document."""
+    cleaned = remove_repeats(documents(spark, folder).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def without_earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing byte strings that documents with smaller ids have leaves of every document."""
+    cleaned = remove_earlier_strings(documents(spark, folder))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 85 % of their 4-word sequences."""
+    return similar_documents(documents(spark, folder), gram=4, percent=85)

@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 OPEN_SEQUENCES = 1024
 #: Encoded words that a worker remembers; it forgets all of them when there are more.
 REMEMBERED_WORDS = 300_000
+#: Documents handled at once in a worker.
+ROWS = 256
 #: How byte-level BPE splits a text before it merges; words are encoded one by one.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -116,7 +118,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sequences = _encoder(tokenizer), OpenSequences(size, open_sequences)
         task = TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             owner, rows, pieces = [], [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
                 ids = (encoder.encode(text) if text else b"") + end

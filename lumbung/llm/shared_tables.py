@@ -83,15 +83,17 @@ def _copy(store: fs.FileSystem, path: str) -> str:
     return to
 
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard follows from the top 24 bits, so keys can be built to share one."""
+    return ((keys >> np.uint64(40)) * np.uint64(shards)) >> np.uint64(24)
 
 
 class Blocks:
     """Columns gathered in a task, sent as one packed row for each shard.
 
     ``reduce`` merges equal keys of what was gathered, so that a frequent key leaves a task once
-    however often it occurs there. The first column holds the keys.
+    however often it occurs there. The arrays are the keys, in the order of their shards, and the values;
+    keys that follow from the values need not be sent and then have no entry in ``columns``.
     """
 
     def __init__(self, columns: dict[str, str], shards: int, reduce: Callable, most: int = BUFFER_BYTES):
@@ -117,7 +119,7 @@ class Blocks:
             return
         arrays = self.held[0] if reduced else self.reduce(*map(np.concatenate, zip(*self.held, strict=True)))
         self.held, self.size = [], 0
-        ends = np.searchsorted(_shard_of(arrays[0], self.shards), np.arange(self.shards + 1))
+        ends = np.searchsorted(shard_of(arrays[0], self.shards), np.arange(self.shards + 1))
         full = np.flatnonzero(np.diff(ends))
         for part in np.array_split(full, max(1, len(full) // 64)):
             if len(part):
@@ -125,7 +127,7 @@ class Blocks:
                     [pa.array(part, pa.int32())]
                     + [
                         pa.array([a[ends[s] : ends[s + 1]].astype(t, copy=False).tobytes() for s in part], pa.binary())
-                        for a, t in zip(arrays, self.columns.values(), strict=True)
+                        for a, t in zip(arrays[-len(self.columns) :], self.columns.values(), strict=True)
                     ],
                     ["shard", *self.columns],
                 )
@@ -180,7 +182,7 @@ class Table:
         out = [np.zeros(len(keys), t) for t in self.values.values()]
         order = np.argsort(keys)
         asked = keys[order]
-        ends = np.searchsorted(_shard_of(asked, self.shards), np.arange(self.shards + 1))
+        ends = np.searchsorted(shard_of(asked, self.shards), np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(ends)):
             held, *columns = self._shard(int(s))
             if not len(held):
