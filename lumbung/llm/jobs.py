@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from lumbung.llm.additive_model import fit_quality, quality_score
 from lumbung.llm.bpe import encode_documents
 from lumbung.llm.jaccard_join import similar_documents
+from lumbung.llm.kneser_ney import score_documents, train
 from lumbung.llm.packing import pack_documents
 from lumbung.llm.quality_trees import fit_rules, judge
 from lumbung.llm.recompression import remove_repeats
 from lumbung.llm.statistics import COUNTS
 from lumbung.llm.suffix_dedup import remove_earlier_strings
+from lumbung.llm.vector_search import nearest_vectors
 
 #: Texts are classified as good from this score on.
 GOOD_FROM = 0.7
@@ -81,3 +83,27 @@ def without_earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by sharing 85 % of their 4-word sequences."""
     return similar_documents(documents(spark, folder), gram=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them is held out from training."""
+    docs = documents(spark, folder)
+    held_out = _fold(7) == 2
+    model = train(docs.where(~held_out))
+    scored = score_documents(docs, model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.stats["tokens"]).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
