@@ -31,7 +31,7 @@ ROWS = 256
 _LAST = 0xF0000
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in the vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
@@ -116,7 +116,7 @@ class BpeTokenizer:
         self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.bytes = _byte_characters()
+        self.bytes = byte_characters()
         self.tokens = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.known: dict[str, bytes] = _Remembered(self._word)
 

@@ -8,6 +8,7 @@ never span tasks, so packing needs no shuffle, and a task's loss is at most its
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -17,15 +18,15 @@ import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tiktoken import Encoding
+
+from lumbung.llm.bpe import byte_characters
 
 #: Sequences a task keeps open.
 OPEN_SEQUENCES = 1024
-#: Encoded words that a worker remembers; it forgets all of them when there are more.
-REMEMBERED_WORDS = 300_000
 #: Documents handled at once in a worker.
 ROWS = 256
-#: How byte-level BPE splits a text before it merges; words are encoded one by one.
+#: How byte-level BPE splits a text before it merges.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -64,28 +65,28 @@ class OpenSequences:
         return sequence, self.size - room
 
 
-class _Encoder(dict):
-    """Packed ids of words, and of whole texts by way of their words."""
+class _Encoder:
+    """Packed ids of texts by a byte-level BPE vocabulary file of the ``tokenizers`` library."""
 
     def __init__(self, path: str):
-        super().__init__()
-        self.model = Tokenizer.from_file(path)
-        self.model.no_truncation()
-        self.model.no_padding()
-        self.special = {t.content: i for i, t in self.model.get_added_tokens_decoder().items()}
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.split = regex.compile(_SPLIT)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids = array("I", self.model.encode(word, add_special_tokens=False).ids).tobytes()
-        return ids
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        own = {c: b for b, c in byte_characters().items()}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        vocab = {bytes(map(own.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        made = [vocab[bytes(own[c] for c in "".join(m.split(" ") if isinstance(m, str) else m))] for m in spec["model"]["merges"]]
+        if made != sorted(made):
+            raise ValueError(f"{path}: ids must follow the order of the merges")
+        self.model = Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=vocab, special_tokens={})
+        self.special = {t: array("I", [i]).tobytes() for t, i in special.items()}
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def encode(self, text: str) -> bytes:
-        parts = self.cut.split(text) if any(t in text for t in self.special) else [text]
+        if not any(t in text for t in self.special):
+            return self.model.encode_to_numpy(text, disallowed_special=()).tobytes()
         return b"".join(
-            self[p] if p in self.special else b"".join(map(self.__getitem__, self.split.findall(p))) for p in parts
+            self.special[p] if p in self.special else self.model.encode_to_numpy(p, disallowed_special=()).tobytes()
+            for p in self.cut.split(text)
         )
 
 
