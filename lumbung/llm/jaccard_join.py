@@ -402,3 +402,32 @@ def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> Data
     sets.select("doc_id", "n", "name").mapInArrow(answer, "doc_id long, n_shingles long, component_id long").write.parquet(written)
     delete_own(spark, folder)
     return spark.read.parquet(written)
+
+
+def first_of_similar(docs: DataFrame, gram: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without those that lead to a similar one with a smaller id.
+
+    Of rows that repeat an id one stays; documents without an id all stay. Texts are not shuffled: each
+    task looks its ids up in a table of the ones that stay.
+    """
+    spark = docs.sparkSession
+    shards, folder = shard_count(spark), new_folder(spark, "first-documents")
+    found = similar_documents(docs, gram, percent).where("component_id = doc_id").select("doc_id")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = Blocks(_COUNTS, shards, _summed)
+        for batch in batches:
+            ids = batch.column(0).to_numpy().view(np.uint64)
+            yield from blocks.add(mix(ids), np.ones(len(ids), np.uint32))
+        yield from blocks.flush()
+
+    build_table(found.mapInArrow(pack, Blocks.schema(_COUNTS)), _COUNTS, {"n": "u4"}, _summed, folder)
+    table = Table(folder, shards, {"n": "u4"})
+
+    def rows(ids: pa.Array) -> pa.Array:
+        n = table.find(mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)))[1]
+        return pc.if_else(ids.is_null(), pa.scalar(1, pa.int64()), pa.array(n, pa.int64()))
+
+    rows.__annotations__ = {"ids": pa.Array, "return": pa.Array}
+    count = F.arrow_udf(rows, "long")(F.col("doc_id").cast("long"))
+    return docs.where(count == 1).unionByName(docs.where(count > 1).dropDuplicates(["doc_id"]))

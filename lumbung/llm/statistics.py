@@ -80,8 +80,8 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
     feeds = np.flatnonzero(data == 10)
     starts = np.union1d(feeds + 1, offsets[:-1])
     starts = starts[starts < len(data)]
-    stops = np.minimum(np.r_[starts[1:], len(data)], len(data))
-    stops = stops - (data[stops - 1] == 10) if len(stops) else stops
+    stops = np.r_[starts[1:], len(data)][: len(starts)]
+    stops = stops - (data[stops - 1] == 10)
     filled = np.searchsorted(words.starts, stops) > np.searchsorted(words.starts, starts)
     lines = np.searchsorted(offsets, starts[filled], "right") - 1
     text_key = mix(np.arange(n, dtype=np.uint64))
