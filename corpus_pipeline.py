@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm.additive_model import fit_quality, quality_score
-from lumbung.llm.jaccard_join import similar_documents
+from lumbung.llm.jaccard_join import first_of_similar
 from lumbung.llm.jobs import GOOD_FROM, tokenizer_file
 from lumbung.llm.packing import pack_documents
 from lumbung.llm.quality_trees import fit_rules, judge
@@ -40,9 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Of rows that repeat this id one stays; documents without an id all stay.
     """
-    keep = similar_documents(docs, gram=5, percent=80).where("component_id = doc_id").select("doc_id")
-    first = docs.where("doc_id is not null").join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    return first_of_similar(docs, gram=5, percent=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
