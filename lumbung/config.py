@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 DEFAULT_AS_OF = date(2025, 7, 9)
 
 
+# Part of every path that outlives a session; a new layout of stored tables takes a new name.
+LAYOUT = "layout2"
+
+
 def as_date(value: date | str | None, default: date = DEFAULT_AS_OF) -> date:
     if value is None:
         return default
@@ -58,9 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A folder below the checkpoint root that belongs to this Spark application only."""
-    app = spark.sparkContext.applicationId
-    return "/".join([checkpoint_root(spark), "lumbung", app, *parts])
+    """A folder below the checkpoint root that later sessions find again."""
+    return "/".join([checkpoint_root(spark), "lumbung", LAYOUT, *parts])
 
 
 def fingerprint(*values: object) -> str:

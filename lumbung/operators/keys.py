@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY_BUCKETS = 1024
+# Fixed, so that keys never depend on a table's size, and enough for the largest cluster.
+KEY_BUCKETS = 2**20
 
 
 def assign_surrogate_keys(

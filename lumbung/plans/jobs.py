@@ -20,7 +20,8 @@ from lumbung.plans import analytics, data_quality, dimensions, facts, kpis, mart
 from lumbung.plans import calendar as cal
 from lumbung.plans.context import RunContext
 from lumbung.plans.refresh import DIMENSION_WAVES, FACT_WAVES, load_tables, refresh, table_counts
-from lumbung.schemas import DIMENSIONS, FACTS, WAREHOUSE_SCHEMAS, columns
+from lumbung.schemas import DIMENSIONS, FACTS, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS, columns
+from lumbung.sources import files
 from lumbung.sources.csv import csv_roundtrip
 from lumbung.sources.tables import SourceTables
 
@@ -34,7 +35,9 @@ def run_context(
 ) -> RunContext:
     d = config.as_date(as_of)
     ts = config.as_timestamp(run_ts, d)
-    root = config.scratch_path(spark, purpose, config.fingerprint(source_dir, d, ts))
+    # A warehouse belongs to the files it was loaded from; streams and replays go on as files arrive.
+    state = files.folder_state(spark, source_dir) if purpose == "warehouse" else ""
+    root = config.scratch_path(spark, purpose, config.fingerprint(source_dir, d, ts, state))
     return RunContext.create(spark, source_dir, root, d, ts)
 
 
@@ -387,10 +390,11 @@ def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> D
 
 
 def claim_rejection_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rejection likelihood of open claims, learned from decided claims."""
+    """Rejection probability of open claims, learned from the archive of decided claims."""
     src = SourceTables(spark, source_dir)
+    archive = spark.read.schema(SOURCE_SCHEMAS["claim"]).parquet(src.path("claim_archive"))
     return scoring.score_open_claims(
-        src.read("claim"), src.read("insurance_policy"), src.read("insurance_product"), config.DEFAULT_AS_OF
+        src.read("claim"), archive, src.read("insurance_policy"), src.read("insurance_product"), config.DEFAULT_AS_OF
     )
 
 

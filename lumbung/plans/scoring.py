@@ -3,7 +3,7 @@
 Features come from the claim and its policy and product: the claim type and product type, the
 claim amount (log) and its share of the sum assured, how long after the policy start the claim
 came, and the eligibility flags of the product rules. A logistic regression is trained on claims
-already Approved, Paid or Rejected and scores claims still Submitted or Under Review.
+Approved, Paid or Rejected in the archive and scores claims that are still Submitted or Under Review.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.config import checkpoint_root
 from lumbung.plans.rules import claim_eligibility
 
 DECIDED = ("Approved", "Paid", "Rejected")
@@ -66,20 +67,26 @@ def train_rejection_model(features: DataFrame) -> PipelineModel:
     return rejection_pipeline().fit(features.where(F.col("label").isNotNull()))
 
 
+def open_claims(claims: DataFrame) -> DataFrame:
+    """One row per claim that has no decided or unknown state in any of its rows."""
+    state = claims.groupBy("claim_id").agg(
+        F.every(F.coalesce(F.col("status").isin(*OPEN), F.lit(False))).alias("open"),
+        F.min(F.struct(*[c for c in claims.columns if c != "claim_id"])).alias("row"),
+    )
+    return state.where("open").select("claim_id", "row.*").select(*claims.columns)
+
+
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     scored = model.transform(features)
-    return scored.select(
-        "claim_id",
-        "status",
-        "claim_type",
-        "jenis_product",
-        vector_to_array("probability")[1].alias("rejection_score"),
-    )
+    return scored.select("claim_id", vector_to_array("probability")[1].alias("rejection_probability"))
 
 
-def score_open_claims(claims: DataFrame, policies: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """Rejection likelihood of every open claim, from a model fitted on the decided ones."""
+def score_open_claims(
+    claims: DataFrame, decided: DataFrame, policies: DataFrame, products: DataFrame, as_of: date
+) -> DataFrame:
+    """Rejection probability of every open claim, from a model fitted on ``decided`` claims."""
+    checkpoint_root(claims.sparkSession)
     # Fitting passes over the features several times; a checkpoint computes the joins once.
-    features = claim_features(claims, policies, products, as_of).checkpoint(eager=True)
-    model = train_rejection_model(features)
-    return score(model, features.where(F.col("status").isin(*OPEN)))
+    learned = claim_features(decided.where(F.col("status").isin(*DECIDED)), policies, products, as_of)
+    model = train_rejection_model(learned.checkpoint(eager=True))
+    return score(model, claim_features(open_claims(claims), policies, products, as_of))

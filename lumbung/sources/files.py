@@ -28,6 +28,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the entries directly below ``path``; changes when a file does."""
+    fs, p = _fs(spark, path)
+    found = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)]
+    return repr(sorted(found))
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file; False when it already exists (so two writers never both win)."""
     fs, p = _fs(spark, path)

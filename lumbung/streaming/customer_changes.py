@@ -1,63 +1,57 @@
 """Policyholder change extracts applied to the customer dimension as they stream in.
 
-Each micro-batch is applied with the same version-chain rule as the daily replay, ordered by
-extract date and arrival sequence, and the dimension is published after every batch. The
-published version records the newest (extract date, sequence) applied, so rows at or below it
-(re-deliveries, or a batch replayed after a restart) are never applied twice.
+Each micro-batch keeps the changes that no earlier batch had and rebuilds the histories of the customers
+they concern, from their starting versions and all their changes in order. So changes may arrive in any
+order and in batches of any size, and the result equals the daily replay.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lumbung.plans.context import RunContext
 from lumbung.plans.dimensions import CUSTOMER
-from lumbung.plans.replay import apply_customer_changes, start_from
-from lumbung.sources.warehouse import Warehouse
+from lumbung.plans.replay import later_changes, rebuild_customers, start_from, starting_customers
+from lumbung.schemas import SOURCE_SCHEMAS
+from lumbung.streaming.batch_store import BatchStore
 from lumbung.streaming.sources import run_to_end
 
-_ALL = 2**62
-
-
-def progress(wh: Warehouse) -> tuple[date, int] | None:
-    """(extract date, sequence) of the newest change applied; a plain load covers its whole date."""
-    head = wh.head(CUSTOMER.table)
-    if head is None:
-        return None
-    parts = head.run_id.split("_")
-    day = datetime.strptime(parts[0], "%Y%m%d").date()
-    seq = next((int(p[1:]) for p in parts if p.startswith("s") and p[1:].isdigit()), _ALL)
-    return day, seq
 
-
-def apply_batch(ctx: RunContext, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(ctx: RunContext, store: BatchStore, batch: DataFrame, batch_id: int) -> None:
     wh = ctx.warehouse
-    done = progress(wh)
-    rows = batch.dropDuplicates(["seq"])
-    if done is not None:
-        d, s = done
-        rows = rows.where(
-            (F.col("extract_date") > F.lit(d)) | ((F.col("extract_date") == F.lit(d)) & (F.col("seq") > F.lit(s)))
-        )
-    newest = rows.agg(F.max(F.struct("extract_date", "seq")).alias("m")).collect()[0]["m"]
-    if newest is None:
+    run_id = f"{ctx.run_id}_b{batch_id}"
+    if wh.head(CUSTOMER.table).run_id == run_id:
+        return
+    batch = batch.persist()
+    try:
+        store.write(store.new_rows(later_changes(ctx, batch), batch_id, "seq", "extract_date"), batch_id)
+    finally:
+        batch.unpersist()
+    changes = store.read()
+    new = changes.where(changes["batch"] == batch_id).select("customer_id").distinct()
+    if new.isEmpty():
         return
-    dim = apply_customer_changes(wh.read(CUSTOMER.table), rows, ctx.run_ts, wh.max_key(CUSTOMER.table) + 1)
-    run_id = f"{newest['extract_date']:%Y%m%d}_s{newest['seq']}_b{batch_id}"
-    wh.publish(CUSTOMER.table, dim, run_id, key=CUSTOMER.key)
+    held = wh.read(CUSTOMER.table)
+    rebuilt = rebuild_customers(
+        starting_customers(ctx).join(new, "customer_id", "left_semi"),
+        held.join(new, "customer_id", "left_semi"),
+        changes.drop("batch").join(new, "customer_id", "left_semi"),
+        ctx.run_ts,
+        wh.max_key(CUSTOMER.table) + 1,
+    )
+    rest = held.join(new, "customer_id", "left_anti")
+    wh.publish(CUSTOMER.table, rest.unionByName(rebuilt), run_id, key=CUSTOMER.key)
 
 
 def stream_customer_changes(
-    ctx: RunContext, changes: DataFrame, checkpoint: str, initial: DataFrame | None = None
+    ctx: RunContext, changes: DataFrame, path: str, initial: DataFrame | None = None
 ) -> None:
     """Run the change stream to its end, starting from the dimension for ``ctx.as_of``."""
     start_from(ctx, initial)
+    store = BatchStore(ctx.spark, f"{path}/changes", SOURCE_SCHEMAS["policyholder_update"])
     query = (
-        changes.writeStream.foreachBatch(lambda df, batch_id: apply_batch(ctx, df, batch_id))
-        .option("checkpointLocation", checkpoint)
+        changes.writeStream.foreachBatch(lambda df, batch_id: apply_batch(ctx, store, df, batch_id))
+        .option("checkpointLocation", f"{path}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )

@@ -26,7 +26,7 @@ def policyholder_update_stream_scd2(
     customer_changes.stream_customer_changes(
         ctx,
         changes,
-        _state(spark, "customer_changes", source_dir) + "/checkpoint",
+        _state(spark, "customer_changes", source_dir),
         initial=jobs.business_date_customers(spark, source_dir),
     )
     return ctx.warehouse.read("dim_customer").select(*columns("dim_customer"))
@@ -39,10 +39,10 @@ def service_stream_fact_load(
     ctx = jobs.run_context(spark, source_dir)
     jobs.ensure_loaded(ctx, ("dim_time", "dim_customer", "dim_employee", "dim_policy"))
     base = _state(spark, "service_facts", source_dir)
-    target = service_facts.BatchTable(spark, base + "/table")
+    store = service_facts.fact_store(ctx, base + "/table")
     stream = table_stream(spark, source_dir, "service_interaction", max_files_per_trigger)
-    service_facts.stream_service_facts(ctx, stream, target, base + "/checkpoint")
-    return target.read()
+    service_facts.stream_service_facts(ctx, stream, store, base + "/checkpoint")
+    return service_facts.loaded_facts(store)
 
 
 def service_stream_hourly_volume(
@@ -52,8 +52,7 @@ def service_stream_hourly_volume(
     base = _state(spark, "hourly_volume", source_dir)
     wh = Warehouse(spark, base + "/tables")
     stream = table_stream(spark, source_dir, "service_interaction", max_files_per_trigger)
-    agg = aggregates.hourly_channel_volume(stream)
-    aggregates.stream_upserts(agg, wh, "hourly_channel_volume", ["channel", "window_start"], base + "/checkpoint")
+    aggregates.stream_hourly_volume(stream, wh, base)
     return wh.read("hourly_channel_volume")
 
 

@@ -1,80 +1,50 @@
 """Customer service interactions streamed into the service fact table.
 
-Repeated interactions are dropped by Spark's streaming deduplication, whose state lives in the
-query checkpoint, so a restart neither loses nor repeats rows. The watermark on the interaction
-time trails the newest row by more than the lateness the source allows, so late rows still load
-while old deduplication state is released. Each micro-batch is appended as its own folder, written
-in full for its batch id, so a replayed batch replaces its own output instead of adding to it.
+Each micro-batch keeps the interactions that no earlier batch had and adds their fact rows, so late and
+repeated rows load exactly as they would in one batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from lumbung.plans.context import RunContext
 from lumbung.plans.facts import FACT_SPECS, keyed_fact, service_rows_from
-from lumbung.schemas import columns
-from lumbung.sources import files
+from lumbung.schemas import WAREHOUSE_SCHEMAS, columns
 from lumbung.sources.warehouse import RESOLVED
-from lumbung.streaming.sources import run_to_end, use_disk_state_store
+from lumbung.streaming.batch_store import BatchStore
+from lumbung.streaming.sources import run_to_end
 
-# Rows may arrive this long after newer ones; the watermark waits a day longer.
-LATENESS = "11 days"
 # Each batch numbers its rows from its own block of keys, so batches never collide.
 KEYS_PER_BATCH = 2**40
 
 TABLE = "fact_customer_service"
 
 
-class BatchTable:
-    """A table made of one folder per streaming batch: ``<path>/batch=<id>/resolved=...``."""
+def fact_store(ctx: RunContext, path: str) -> BatchStore:
+    """Fact rows of all batches, those that miss a required key included."""
+    return BatchStore(ctx.spark, path, StructType([*WAREHOUSE_SCHEMAS[TABLE].fields]).add(RESOLVED, BooleanType()))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").partitionBy(RESOLVED).parquet(f"{self.path}/batch={batch_id}")
+def loaded_facts(store: BatchStore) -> DataFrame:
+    return store.read().where(F.col(RESOLVED)).select(*columns(TABLE))
 
-    def read(self, resolved: bool = True) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            from lumbung.schemas import WAREHOUSE_SCHEMAS
 
-            return self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[TABLE])
-        rows = self.spark.read.option("basePath", self.path).parquet(self.path)
-        flag = F.lower(F.col(RESOLVED).cast("string")) == ("true" if resolved else "false")
-        return rows.where(flag).select(*columns(TABLE))
+def load_batch(ctx: RunContext, store: BatchStore, batch: DataFrame, batch_id: int) -> None:
+    batch = batch.persist()
+    try:
+        rows = store.new_rows(service_rows_from(ctx, batch), batch_id, "service_id", "time_key_interaction")
+        store.write(keyed_fact(rows, FACT_SPECS[TABLE], start=(batch_id + 1) * KEYS_PER_BATCH), batch_id)
+    finally:
+        batch.unpersist()
 
 
-def event_time(df: DataFrame, column: str) -> DataFrame:
-    """Add ``__event_time``: the local timestamp as an instant in the session time zone, the type
-    watermarks and windows need."""
-    return df.withColumn("__event_time", F.col(column).cast("timestamp"))
-
-
-def deduplicated(interactions: DataFrame) -> DataFrame:
-    """Interactions once per service id (copies share their interaction time)."""
-    return (
-        event_time(interactions, "interaction_date")
-        .withWatermark("__event_time", LATENESS)
-        .dropDuplicates(["service_id", "__event_time"])
-        .drop("__event_time")
-    )
-
-
-def load_batch(ctx: RunContext, target: BatchTable, batch: DataFrame, batch_id: int) -> None:
-    rows = service_rows_from(ctx, batch)
-    keyed = keyed_fact(rows, FACT_SPECS[TABLE], start=(batch_id + 1) * KEYS_PER_BATCH)
-    target.write_batch(keyed, batch_id)
-
-
-def stream_service_facts(ctx: RunContext, interactions: DataFrame, target: BatchTable, checkpoint: str) -> None:
-    """Run the interaction stream to its end, appending fact rows per micro-batch."""
-    use_disk_state_store(ctx.spark)
+def stream_service_facts(ctx: RunContext, interactions: DataFrame, store: BatchStore, checkpoint: str) -> None:
+    """Run the interaction stream to its end, adding fact rows per micro-batch."""
     query = (
-        deduplicated(interactions)
-        .writeStream.foreachBatch(lambda df, batch_id: load_batch(ctx, target, df, batch_id))
+        interactions.writeStream.foreachBatch(lambda df, batch_id: load_batch(ctx, store, df, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -115,7 +115,9 @@ def test_rejection_model_learns_rule_on_held_out_claims(spark):
 
 def test_scoring_covers_every_open_claim(spark, sf0001):
     scored = jobs.claim_rejection_scoring(spark, sf0001)
-    claims = SourceTables(spark, sf0001).read("claim").dropDuplicates()
-    open_ids = claims.where(F.col("status").isin("Submitted", "Under Review")).select("claim_id")
-    assert scored.count() == open_ids.count()
-    assert scored.where((F.col("rejection_score") < 0) | (F.col("rejection_score") > 1)).isEmpty()
+    claims = SourceTables(spark, sf0001).read("claim")
+    open_now = F.col("status").isin("Submitted", "Under Review")
+    decided = claims.where(~open_now).select("claim_id")
+    open_ids = claims.where(open_now).select("claim_id").distinct().join(decided, "claim_id", "left_anti")
+    assert sorted(r.claim_id for r in scored.collect()) == sorted(r.claim_id for r in open_ids.collect())
+    assert scored.where("rejection_probability is null or rejection_probability not between 0 and 1").isEmpty()

@@ -7,7 +7,6 @@ import shutil
 import tempfile
 from pathlib import Path
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,10 +22,8 @@ PIECES = 4
 def landed(sf0001) -> str:
     """A copy of the sample where the streamed tables land as several files, oldest first.
 
-    Activities go round-robin, so copies of one row land in different files. Interactions are
-    cut into consecutive slices of their file order, which keeps their lateness within what the
-    source allows; change extracts are split in (extract date, sequence) order, the order they are
-    delivered in.
+    Activities go round-robin, so copies of one row land in different files. Interactions and change
+    extracts are cut into slices that land newest first, so most rows arrive late and out of order.
     """
     folder = Path(tempfile.mkdtemp(prefix="landed-", dir="/tmp"))
     streamed = {"service_interaction", "sales_activity", "policyholder_update"}
@@ -36,10 +33,8 @@ def landed(sf0001) -> str:
     for table in sorted(streamed):
         rows = pq.read_table(Path(sf0001) / f"{table}.parquet")
         if table != "sales_activity":
-            if table == "policyholder_update":
-                rows = rows.take(pc.sort_indices(rows, [("extract_date", "ascending"), ("seq", "ascending")]))
             bounds = [len(rows) * i // PIECES for i in range(PIECES + 1)]
-            parts = [rows.slice(bounds[i], bounds[i + 1] - bounds[i]) for i in range(PIECES)]
+            parts = [rows.slice(bounds[i], bounds[i + 1] - bounds[i]) for i in reversed(range(PIECES))]
         else:
             idx = list(range(len(rows)))
             parts = [rows.take(idx[i::PIECES]) for i in range(PIECES)]
