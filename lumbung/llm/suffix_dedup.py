@@ -50,7 +50,7 @@ class Sums:
     """Fingerprints of any byte spans of a text buffer, from running sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(23, int(len(data) + 1).bit_length())
+        size = 1 << max(21, int(len(data)).bit_length())
         power, self.back = _powers(size)
         self.total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_CODES[data] * power[: len(data)], out=self.total[1:])
@@ -243,7 +243,7 @@ def equal_strings(table: pa.Table, size: int, anchor: int) -> tuple[np.ndarray,
     doc, shared = np.array(doc), np.array(shared) - 8
     right_size, left_size = np.array([len(s) for s in right]) - 8, np.array([len(s) for s in left])
     route = np.frombuffer(b"".join(s[:8] for s in right), ">u8").astype(np.uint64) & _ROUTE
-    power, _ = _powers(1 << 23)
+    power, _ = _powers(1 << 21)
     after = np.cumsum(_CODES[_rows([s[8:] for s in right], size)] * power[:size], axis=1, dtype=np.uint64)
     before = _CODES[_rows([s[::-1] for s in left], size - anchor + 1)]
     left_name = np.zeros(len(doc), np.uint64)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; a longer document is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2_000_000
 #: Bytes hashed at once.
 HASH_BYTES = 1 << 20
 
