@@ -22,6 +22,13 @@ from lumbung.sources.warehouse import Version
 START = "dim_customer_start"
 
 
+def apply_customer_changes(prior: DataFrame, updates: DataFrame, run_ts: datetime, next_key: int) -> DataFrame:
+    """The customer dimension after applying change rows (each effective on its extract date)."""
+    changes = updates.dropDuplicates(["seq"])
+    valid_from = F.col("extract_date")
+    return apply_changes(prior, changes, CUSTOMER, run_ts, valid_from=valid_from, order=["seq"], next_key=next_key)
+
+
 def rebuild_customers(
     start: DataFrame, held: DataFrame, changes: DataFrame, run_ts: datetime, next_key: int
 ) -> DataFrame:
@@ -30,10 +37,7 @@ def rebuild_customers(
     Versions that ``held``, the published history, has already keep its keys; others get keys from
     ``next_key`` on, which is above all held keys.
     """
-    once = changes.dropDuplicates(["seq"])
-    full = apply_changes(
-        start, once, CUSTOMER, run_ts, valid_from=F.col("extract_date"), order=["seq"], next_key=next_key
-    )
+    full = apply_customer_changes(start, changes, run_ts, next_key)
     # Versions are the same if customer, start and content are; equal ones are interchangeable.
     content = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in CUSTOMER.tracked])
     same = Window.partitionBy("customer_id", "valid_from", "__content").orderBy(CUSTOMER.key)
