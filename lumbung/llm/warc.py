@@ -34,9 +34,9 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def readable_text(page: str) -> str:
-    """Visible text of a page, a line for each block."""
-    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", page))))
+def readable_text(shown: str) -> str:
+    """Text of a page without its hidden parts, a line for each block."""
+    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", shown)))
     return "\n".join(line for line in (" ".join(line.split()) for line in text.split("\n")) if line)
 
 
@@ -79,8 +79,9 @@ def derive(record_id: str | None, uri: str | None, date: str | None, message: by
     out = []
     for kind, content, block in (
         ("metadata", "application/warc-fields", metadata.encode("utf-8", "replace")),
-        ("conversion", "text/plain; charset=utf-8", readable_text(page).encode("utf-8", "replace")),
+        ("conversion", "text/plain; charset=utf-8", readable_text(shown).encode("utf-8", "replace")),
     ):
+        own_digest = digest(block)
         own = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {record_id or source} {uri}').urn}>"
         head = {
             "WARC-Type": kind,
@@ -89,7 +90,7 @@ def derive(record_id: str | None, uri: str | None, date: str | None, message: by
             "WARC-Target-URI": uri and _one_line(uri),
             "WARC-Date": date,
             "WARC-Refers-To-Payload-Digest": source,
-            "WARC-Block-Digest": digest(block),
+            "WARC-Block-Digest": own_digest,
             "Content-Type": content,
             "Content-Length": len(block),
         }
@@ -103,7 +104,7 @@ def derive(record_id: str | None, uri: str | None, date: str | None, message: by
                 "date": date,
                 "content_type": content,
                 "content_length": len(block),
-                "block_digest": digest(block),
+                "block_digest": own_digest,
                 "source_digest": source,
                 "record": f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n",
             }
