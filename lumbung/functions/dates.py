@@ -44,8 +44,11 @@ def to_day(c: Column | str) -> Column:
     return F.to_date(_col(c))
 
 
-def resolution_hours(opened: Column | str, resolved: Column | str) -> Column:
-    """24 times the days between the two dates; the time of day is ignored on purpose."""
+def resolution_hours(opened: Column | str, resolved: Column | str, exact: bool = False) -> Column:
+    """24 times the days between the two dates, ignoring the time of day on purpose; with ``exact``
+    the whole hours between the two timestamps."""
+    if exact:
+        return F.timestamp_diff("HOUR", _col(opened), _col(resolved)).cast("int")
     return (F.datediff(to_day(resolved), to_day(opened)) * F.lit(24)).cast("int")
 
 

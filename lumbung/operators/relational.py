@@ -1,22 +1,10 @@
-"""Set-based building blocks: repeat handling, key lookups and size-checked broadcasts."""
+"""Set-based building blocks: repeat handling and key lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when its published row count proves it small; larger sides are
-# left to the planner (sort-merge join, or a broadcast chosen by adaptive execution at run time).
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def broadcast_if_small(df: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``rows`` (a known bound on the side's size) is within ``limit``."""
-    if rows is not None and rows <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def split_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Collapse exact repeats and separate keys whose rows disagree.
 
@@ -45,13 +33,14 @@ def key_lookup(
     *,
     alias: str | None = None,
     extra: dict[str, str] | None = None,
-    dim_rows: int | None = None,
+    spread_nulls: str | None = None,
 ) -> DataFrame:
     """Left join to the current dimension version of each business key.
 
     ``business_key`` is the shared column name, or ``(fact column, dimension column)``.
     ``extra`` maps further dimension columns to output names (taken together with the key).
-    A NULL or unknown business key gives NULL outputs.
+    A NULL or unknown business key gives NULL outputs. Where many business keys are NULL, name a
+    column with varied values in ``spread_nulls``: those rows then spread over all tasks by it.
     """
     fact_col, dim_col = (business_key, business_key) if isinstance(business_key, str) else business_key
     out_key = alias or key
@@ -61,24 +50,17 @@ def key_lookup(
         F.col(key).alias(out_key),
         *[F.col(src).alias(dst) for src, dst in extra.items()],
     )
-    lookup = broadcast_if_small(lookup, dim_rows)
-    return df.join(lookup, F.col(fact_col) == F.col("__bk"), "left").drop("__bk")
+    match = F.col(fact_col) == F.col("__bk")
+    if spread_nulls:
+        stand_in = F.xxhash64(spread_nulls).cast(df.schema[fact_col].dataType)
+        match = F.col(fact_col).isNotNull() & (F.coalesce(fact_col, stand_in) == F.col("__bk"))
+    return df.join(lookup, match, "left").drop("__bk")
 
 
-def date_key_lookup(
-    df: DataFrame,
-    calendar: DataFrame,
-    date_col: str | Column,
-    out: str,
-    calendar_rows: int | None = None,
-) -> DataFrame:
-    """Calendar key of a date or timestamp column; NULL for NULL or uncovered dates.
-
-    The calendar has one row per day of the years it covers, so its size is known in advance.
-    """
+def date_key_lookup(df: DataFrame, calendar: DataFrame, date_col: str | Column, out: str) -> DataFrame:
+    """Calendar key of a date or timestamp column; NULL for NULL or uncovered dates."""
     d = F.to_date(F.col(date_col) if isinstance(date_col, str) else date_col)
     cal = calendar.select(F.col("date_actual").alias(f"__d_{out}"), F.col("time_key").alias(out))
-    cal = broadcast_if_small(cal, calendar_rows)
     return df.join(cal, d == F.col(f"__d_{out}"), "left").drop(f"__d_{out}")
 
 

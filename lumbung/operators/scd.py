@@ -80,7 +80,8 @@ def apply_changes(
     ``changes`` carries ``spec.payload``; ``valid_from`` is the date each change takes effect and
     ``order`` the columns that sequence changes of one member on the same date. New versions get
     keys from ``next_key`` upwards. With ``null_safe=False`` a change to or from NULL is not a
-    change (plain ``!=``), for loads that must reproduce that older rule.
+    change (plain ``!=``), for loads that must reproduce that older rule; it gathers the changes of
+    each member in an array.
     """
     order = order or []
     schema = WAREHOUSE_SCHEMAS[spec.table]
@@ -106,17 +107,19 @@ def apply_changes(
     chain = current.unionByName(incoming)
 
     w = Window.partitionBy(bk).orderBy("__src", "__at", *order)
-    differs = F.lit(False)
-    for c in spec.tracked:
-        v = F.nullif(F.col(c), F.lit("")) if c in spec.empty_is_null else F.col(c)
-        before = F.lag(v).over(w)
-        differs = differs | (~v.eqNullSafe(before) if null_safe else F.coalesce(v != before, F.lit(False)))
-    first = F.lag("__src").over(w).isNull()
-    kept = (
-        chain.withColumn("__keep", (F.col("__src") == 0) | first | differs)
-        .where("__keep")
-        .drop("__keep")
-    )
+    if null_safe:
+        differs = F.lit(False)
+        for c in spec.tracked:
+            v = F.nullif(F.col(c), F.lit("")) if c in spec.empty_is_null else F.col(c)
+            differs = differs | ~v.eqNullSafe(F.lag(v).over(w))
+        first = F.lag("__src").over(w).isNull()
+        kept = (
+            chain.withColumn("__keep", (F.col("__src") == 0) | first | differs)
+            .where("__keep")
+            .drop("__keep")
+        )
+    else:
+        kept = _plainly_different(chain, spec, ["__src", "__at", *order])
 
     next_at = F.lead("__at").over(w)
     kept = kept.withColumn("__next", next_at)
@@ -155,6 +158,28 @@ def apply_changes(
     return history.unionByName(existing).unionByName(fresh)
 
 
+def _plainly_different(chain: DataFrame, spec: Scd2Spec, order: list[str]) -> DataFrame:
+    """Rows of each member that differ, by plain ``!=``, from the last row kept before them.
+
+    A row with a NULL may be passed over, so what a row is compared with depends on all rows before it.
+    """
+
+    def add(kept: Column, row: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        differs = last.isNull() | (row["__src"] == 0)
+        for c in spec.tracked:
+            a, b = row[c], last[c]
+            if c in spec.empty_is_null:
+                a, b = F.nullif(a, F.lit("")), F.nullif(b, F.lit(""))
+            differs = differs | F.coalesce(a != b, F.lit(False))
+        return F.when(differs, F.concat(kept, F.array(row))).otherwise(kept)
+
+    row = F.struct(*order, *[c for c in chain.columns if c not in order])
+    rows = chain.groupBy(spec.business_key).agg(F.sort_array(F.collect_list(row)).alias("__rows"))
+    kept = F.aggregate("__rows", F.slice("__rows", 1, 0), add)
+    return rows.select(F.inline(kept)).select(*chain.columns)
+
+
 def member_exists(source: DataFrame, dim: DataFrame, business_key: str) -> tuple[DataFrame, DataFrame]:
     """Source rows split into members the dimension already holds a current version of, and new
     members (semi and anti joins, so the dimension is never multiplied in)."""

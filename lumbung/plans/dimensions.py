@@ -105,28 +105,21 @@ def policy_changes(ctx: RunContext, policies: DataFrame) -> DataFrame:
     """Policy rows with the keys of the current customer and product versions (looked up once,
     when a version is inserted)."""
     wh = ctx.warehouse
-    cust, prod = wh.head("dim_customer"), wh.head("dim_product")
-    rows = key_lookup(
-        policies,
-        current_rows(wh.read("dim_customer")),
-        "customer_id",
-        "customer_key",
-        dim_rows=cust.rows if cust else 0,
-    )
-    rows = key_lookup(
-        rows,
-        current_rows(wh.read("dim_product")),
-        "product_id",
-        "product_key",
-        dim_rows=prod.rows if prod else 0,
-    )
+    rows = key_lookup(policies, current_rows(wh.read("dim_customer")), "customer_id", "customer_key")
+    rows = key_lookup(rows, current_rows(wh.read("dim_product")), "product_id", "product_key")
     return rows.withColumn("status", F.lit(None).cast("string"))
 
 
 def load_dimension(ctx: RunContext, table: str) -> DimensionLoad:
-    """Load one dimension from its source snapshot and publish the complete new version."""
+    """Load one dimension from its source snapshot and publish the complete new version.
+
+    Snapshots are loaded in date order: one from before the newest version is refused.
+    """
     spec = SPECS[table]
     wh = ctx.warehouse
+    newest = wh.read(table).agg(F.max("valid_from")).first()[0] if wh.exists(table) else None
+    if newest and ctx.as_of < newest:
+        raise ValueError(f"{table} holds versions from {newest}; a snapshot of {ctx.as_of} is too old")
     snapshot = ctx.sources.read(SOURCE_OF[table])
     clean, conflicts = split_conflicts(snapshot, spec.business_key)
     if table == "dim_policy":

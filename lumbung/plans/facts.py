@@ -30,7 +30,6 @@ class FactSpec:
     required: tuple[str, ...]
     order: tuple[str, ...]
     batch_prefix: str
-    date_key: str
 
 
 FACT_SPECS = {
@@ -42,7 +41,6 @@ FACT_SPECS = {
             ("customer_key", "product_key", "policy_key", "time_key"),
             ("policy_id",),
             "REG_FACT",
-            "time_key",
         ),
         FactSpec(
             "fact_claim",
@@ -60,7 +58,6 @@ FACT_SPECS = {
                 "status",
             ),
             "CLAIM_FACT",
-            "time_key_submitted",
         ),
         FactSpec(
             "fact_sales_activity",
@@ -68,7 +65,6 @@ FACT_SPECS = {
             ("employee_key", "customer_key", "product_key", "time_key"),
             ("activity_id",),
             "SALES_FACT",
-            "time_key",
         ),
         FactSpec(
             "fact_investment",
@@ -76,7 +72,6 @@ FACT_SPECS = {
             ("policy_key", "customer_key", "time_key_investment"),
             ("investment_id",),
             "INVEST_FACT",
-            "time_key_investment",
         ),
         FactSpec(
             "fact_customer_service",
@@ -84,31 +79,26 @@ FACT_SPECS = {
             ("customer_key", "employee_key", "time_key_interaction"),
             ("service_id",),
             "CS_FACT",
-            "time_key_interaction",
         ),
     )
 }
 
 
 class Lookups:
-    """Current dimension versions and the calendar, with their published sizes."""
+    """Current dimension versions and the calendar."""
 
     def __init__(self, ctx: RunContext):
         self.ctx = ctx
         self.wh = ctx.warehouse
 
-    def _rows(self, table: str) -> int:
-        head = self.wh.head(table)
-        return head.rows if head else 0
-
     def current(self, table: str) -> DataFrame:
         return current_rows(self.wh.read(table))
 
     def key(self, df: DataFrame, table: str, business_key, key: str, **kw) -> DataFrame:
-        return key_lookup(df, self.current(table), business_key, key, dim_rows=self._rows(table), **kw)
+        return key_lookup(df, self.current(table), business_key, key, **kw)
 
     def date_key(self, df: DataFrame, date_col: str, out: str) -> DataFrame:
-        return date_key_lookup(df, self.wh.read("dim_time"), date_col, out, self._rows("dim_time"))
+        return date_key_lookup(df, self.wh.read("dim_time"), date_col, out)
 
 
 def _audit(ctx: RunContext, prefix: str) -> list:
@@ -116,15 +106,16 @@ def _audit(ctx: RunContext, prefix: str) -> list:
     return [batch_id(prefix, ctx.run_ts).alias("batch_id"), ts.alias("created_at")]
 
 
-def registration_input(ctx: RunContext) -> DataFrame:
-    """Policies (copies once) that have a policyholder row, with the holder's referral flag."""
+def policyholders(ctx: RunContext) -> DataFrame:
+    """One row per policyholder, with the referral flag."""
+    flag = F.max(F.col("referral_code").isNotNull()).alias("referral_flag")
+    return ctx.sources.read("policyholder").groupBy("customer_id").agg(flag)
+
+
+def registration_input(ctx: RunContext, holders: DataFrame | None = None) -> DataFrame:
+    """Policies (copies once) that have a policyholder row, with what ``holders`` tells of it."""
     policies = ctx.sources.read("insurance_policy").select(*POLICY_COLUMNS).dropDuplicates(["policy_id"])
-    holders = (
-        ctx.sources.read("policyholder")
-        .groupBy("customer_id")
-        .agg(F.max(F.col("referral_code").isNotNull()).alias("referral_flag"))
-    )
-    return policies.join(holders, "customer_id", "inner")
+    return policies.join(holders if holders is not None else policyholders(ctx), "customer_id", "inner")
 
 
 def claim_input(ctx: RunContext) -> DataFrame:
@@ -160,9 +151,14 @@ def customer_service_input(ctx: RunContext) -> DataFrame:
 
 
 def registration_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFrame:
-    """One row per policy that has a policyholder row, with its keys (possibly missing)."""
+    """One row per policy that has a policyholder row, with its keys (possibly missing).
+
+    Flag and key of a customer are brought together first, so policies join customers once and a
+    customer with very many policies can be split over tasks.
+    """
     lk = lookups or Lookups(ctx)
-    rows = lk.key(registration_input(ctx), "dim_customer", "customer_id", "customer_key")
+    holders = lk.key(policyholders(ctx), "dim_customer", "customer_id", "customer_key")
+    rows = registration_input(ctx, holders)
     rows = lk.key(rows, "dim_product", "product_id", "product_key")
     rows = lk.key(rows, "dim_policy", "policy_id", "policy_key")
     rows = lk.date_key(rows, "tanggal_mulai", "time_key")
@@ -232,11 +228,26 @@ def sales_activity_rows(ctx: RunContext, lookups: Lookups | None = None) -> Data
     )
 
 
-def investment_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFrame:
-    """One row per investment with policy, customer and date keys, age and maturity status."""
+def latest_returns(returns: DataFrame) -> DataFrame:
+    """The return since inception that each investment reported last."""
+    last = F.max_by("ytd_return", F.struct("return_date", "return_id"))
+    return returns.groupBy("investment_id").agg(last.try_cast("decimal(5,2)").alias("return_percentage"))
+
+
+def investment_rows(
+    ctx: RunContext, lookups: Lookups | None = None, returns: DataFrame | None = None
+) -> DataFrame:
+    """One row per investment with policy, customer and date keys, age and maturity status.
+
+    The return stays NULL unless ``returns``, the table of periodic returns, is given.
+    """
     lk = lookups or Lookups(ctx)
     rows = lk.key(investment_input(ctx), "dim_policy", "policy_id", "policy_key", extra={"customer_key": "customer_key"})
     rows = lk.date_key(rows, "investment_date", "time_key_investment")
+    if returns is None:
+        rows = rows.withColumn("return_percentage", F.lit(None).cast("decimal(5,2)"))
+    else:
+        rows = rows.join(latest_returns(returns), "investment_id", "left")
     age = days_between("investment_date", ctx.as_of)
     ts = F.lit(ctx.run_ts).cast("timestamp_ntz")
     return rows.select(
@@ -250,7 +261,7 @@ def investment_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFram
         "initial_nav",
         "units_purchased",
         "amount",
-        F.lit(None).cast("decimal(5,2)").alias("return_percentage"),
+        "return_percentage",
         age.alias("days_since_investment"),
         maturity_status(age).alias("investment_status"),
         batch_id("INVEST_FACT", ctx.run_ts).alias("batch_id"),
@@ -259,12 +270,18 @@ def investment_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFram
     )
 
 
-def service_rows_from(ctx: RunContext, interactions: DataFrame, lookups: Lookups | None = None) -> DataFrame:
-    """Service fact rows for the given interaction rows (already free of repeats)."""
+def service_rows_from(
+    ctx: RunContext, interactions: DataFrame, lookups: Lookups | None = None, exact_hours: bool = False
+) -> DataFrame:
+    """Service fact rows for the given interaction rows (already free of repeats).
+
+    ``exact_hours`` measures resolution times between timestamps instead of dates.
+    """
     lk = lookups or Lookups(ctx)
     rows = lk.key(interactions, "dim_customer", "customer_id", "customer_key")
     rows = lk.key(rows, "dim_employee", "employee_id", "employee_key")
-    rows = lk.key(rows, "dim_policy", "policy_id", "policy_key")
+    # Many interactions concern no policy.
+    rows = lk.key(rows, "dim_policy", "policy_id", "policy_key", spread_nulls="service_id")
     rows = lk.date_key(rows, "interaction_date", "time_key_interaction")
     rows = lk.date_key(rows, "resolution_time", "time_key_resolution")
     return rows.select(
@@ -281,13 +298,15 @@ def service_rows_from(ctx: RunContext, interactions: DataFrame, lookups: Lookups
         "status",
         "satisfaction_rating",
         F.coalesce(F.col("follow_up_required"), F.lit(False)).alias("follow_up_required"),
-        resolution_hours("interaction_date", "resolution_time").alias("resolution_time_hours"),
+        resolution_hours("interaction_date", "resolution_time", exact_hours).alias("resolution_time_hours"),
         *_audit(ctx, "CS_FACT"),
     )
 
 
-def customer_service_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFrame:
-    return service_rows_from(ctx, customer_service_input(ctx), lookups)
+def customer_service_rows(
+    ctx: RunContext, lookups: Lookups | None = None, exact_hours: bool = False
+) -> DataFrame:
+    return service_rows_from(ctx, customer_service_input(ctx), lookups, exact_hours)
 
 
 INPUTS = {
@@ -325,18 +344,17 @@ def load_fact(ctx: RunContext, table: str, rows: DataFrame | None = None) -> Ver
         key=spec.key,
         split_resolved=True,
         keep_previous_if_empty=True,
-        sort_within=[spec.date_key],
     )
 
 
 def lookup_audit(ctx: RunContext, tables: tuple[str, ...] = tuple(FACT_SPECS)) -> DataFrame:
-    """Per published fact load and required key: rows in, rows missing that key, rows kept."""
+    """Per last fact load and required key: rows in, rows missing that key, rows kept."""
     spark, wh = ctx.spark, ctx.warehouse
     parts = []
     for table in tables:
         spec = FACT_SPECS[table]
-        head = wh.head(table)
-        kept = head.rows if head else 0
+        load = wh.last_load(table)
+        kept = load.rows if load else 0
         rejected = wh.read_rejected(table)
         stats = rejected.agg(
             F.count(F.lit(1)).alias("__rejected"),
@@ -369,9 +387,9 @@ def row_count_reconcile(ctx: RunContext, tables: tuple[str, ...] = tuple(FACT_SP
     spark, wh = ctx.spark, ctx.warehouse
     parts = []
     for table in tables:
-        head = wh.head(table)
-        loaded = head.rows if head else 0
-        dropped = head.rejected if head and head.rejected is not None else 0
+        load = wh.last_load(table)
+        loaded = load.rows if load else 0
+        dropped = load.rejected if load and load.rejected is not None else 0
         parts.append(
             INPUTS[table](ctx).agg(
                 F.lit(table).alias("table_name"),

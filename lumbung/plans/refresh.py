@@ -42,8 +42,8 @@ def warehouse_init(ctx: RunContext) -> list[str]:
 
 
 def _done_by_this_run(ctx: RunContext, table: str) -> bool:
-    head = ctx.warehouse.head(table)
-    return head is not None and head.run_id == ctx.run_id
+    load = ctx.warehouse.last_load(table)
+    return load is not None and load.run_id == ctx.run_id
 
 
 # Tables of one wave depend only on earlier waves, so each wave's loads run as concurrent Spark

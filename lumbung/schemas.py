@@ -163,13 +163,15 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 DIMENSIONS = ("dim_customer", "dim_product", "dim_employee", "dim_marketing_program", "dim_policy")
-FACTS = (
-    "fact_registration",
-    "fact_claim",
-    "fact_sales_activity",
-    "fact_investment",
-    "fact_customer_service",
-)
+# Each fact table and its date key (yyyymmdd), by whose months the table is stored.
+FACT_DATES = {
+    "fact_registration": "time_key",
+    "fact_claim": "time_key_submitted",
+    "fact_sales_activity": "time_key",
+    "fact_investment": "time_key_investment",
+    "fact_customer_service": "time_key_interaction",
+}
+FACTS = tuple(FACT_DATES)
 # Load order of one daily run: calendar, independent dimensions, the policy dimension, facts.
 WAREHOUSE_TABLES = ("dim_time",) + DIMENSIONS + FACTS
 

@@ -7,10 +7,12 @@ version readable and unchanged, and a version is never overwritten while a plan
 
 Layout below the warehouse root::
 
-    <table>/v/<seq>-<run id>/                  parquet data of one version
-    <table>/v/<seq>-<run id>/resolved=true     fact rows that found every required key
-    <table>/v/<seq>-<run id>/resolved=false    fact rows rejected for a missing key
-    <table>/_log/<seq>__<run id>__<rows>__<max key>__<rejected>
+    <table>/v/<seq>-<run id>-<attempt>/        parquet data of one version
+        resolved=true/month=<yyyymm>/          fact rows that found every required key, by month
+        resolved=false/month=<yyyymm>/         fact rows rejected for a missing key
+    <table>/_claims/<seq>                      taken by the one load that may publish this version
+    <table>/_log/<seq>__<run id>__<attempt>__<rows>__<max key>__<rejected>
+    <table>/_rejected/<same name>              loads of which no row was kept; the table stays as it was
 
 The pointer name carries the row count, the largest surrogate key (so the next load can hand out
 new keys without scanning the table) and the number of rejected rows.
@@ -18,15 +20,19 @@ new keys without scanning the table) and the number of rejected rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
-from lumbung.schemas import WAREHOUSE_SCHEMAS
+from lumbung.schemas import FACT_DATES, WAREHOUSE_SCHEMAS
 from lumbung.sources import files
 
 RESOLVED = "resolved"
+MONTH = "month"
 
 
 @dataclass(frozen=True)
@@ -55,58 +61,72 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log(self, table: str) -> str:
-        return f"{self.root}/{table}/_log"
-
-    def _folder(self, table: str, seq: int, run_id: str) -> str:
-        return f"{self.root}/{table}/v/{seq:08d}-{run_id}"
+    def _versions(self, table: str, log: str) -> list[Version]:
+        """What the pointers in one log of ``table`` say, oldest first."""
+        found = []
+        for name in sorted(files.list_names(self.spark, f"{self.root}/{table}/{log}")):
+            parts = name.split("__")
+            if len(parts) != 6:
+                continue
+            seq, run_id, attempt, rows, max_key, rejected = parts
+            found.append(
+                Version(
+                    table=table,
+                    seq=int(seq),
+                    run_id=run_id,
+                    rows=int(rows),
+                    max_key=None if max_key == "-" else int(max_key),
+                    rejected=None if rejected == "-" else int(rejected),
+                    folder=f"{self.root}/{table}/v/{seq}-{run_id}-{attempt}",
+                )
+            )
+        return found
 
     def head(self, table: str) -> Version | None:
         """The published version of ``table``, or None if it was never published."""
-        best = None
-        for name in files.list_names(self.spark, self._log(table)):
-            parts = name.split("__")
-            if len(parts) != 5 or not parts[0].isdigit():
-                continue
-            seq = int(parts[0])
-            if best is None or seq > best[0]:
-                best = (seq, parts)
-        if best is None:
-            return None
-        seq, (_, run_id, rows, max_key, rejected) = best
-        return Version(
-            table=table,
-            seq=seq,
-            run_id=run_id,
-            rows=int(rows),
-            max_key=None if max_key == "-" else int(max_key),
-            rejected=None if rejected == "-" else int(rejected),
-            folder=self._folder(table, seq, run_id),
-        )
+        return next(reversed(self._versions(table, "_log")), None)
+
+    def last_load(self, table: str) -> Version | None:
+        """The newest load of ``table``, even if all its rows were rejected and the table stayed."""
+        loads = self._versions(table, "_log")[-1:] + self._versions(table, "_rejected")[-1:]
+        return max(loads, key=lambda v: v.seq, default=None)
+
+    def superseded(self, table: str, keep: int = 1) -> list[str]:
+        """Folders of versions older than the newest ``keep``, for the storage's clean-up to remove
+        once no running query reads them."""
+        return [v.folder for v in self._versions(table, "_log")[:-keep]]
 
     def exists(self, table: str) -> bool:
         return self.head(table) is not None
 
-    def _read_path(self, table: str, path: str | None) -> DataFrame:
+    def _read_path(self, table: str, path: str | None, since: date | None = None) -> DataFrame:
         schema = WAREHOUSE_SCHEMAS.get(table)
         if path is None or not files.exists(self.spark, path):
             if schema is None:
                 raise ValueError(f"{table} has no published rows and no declared schema")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-
-    def read(self, table: str) -> DataFrame:
-        """The published rows of ``table``; an empty frame with its schema if never published."""
+        if schema is None:
+            return self.spark.read.parquet(path)
+        if table not in FACT_DATES:
+            return self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(StructType([*schema.fields]).add(MONTH, IntegerType())).parquet(path)
+        if since:
+            day = since.year * 10000 + since.month * 100 + since.day
+            rows = rows.where((F.col(MONTH) >= day // 100) & (F.col(FACT_DATES[table]) >= day))
+        return rows.select(*schema.fieldNames())
+
+    def read(self, table: str, since: date | None = None) -> DataFrame:
+        """The published rows of ``table``; an empty frame with its schema if never published.
+
+        ``since`` leaves out fact rows of earlier days, whose months are then not read.
+        """
         head = self.head(table)
-        return self._read_path(table, head.path if head else None)
+        return self._read_path(table, head.path if head else None, since)
 
     def read_rejected(self, table: str) -> DataFrame:
-        """Rows of the published fact load that were rejected for a missing required key."""
-        head = self.head(table)
-        return self._read_path(table, head.rejected_path if head else None)
+        """Rows of the last fact load that were rejected for a missing required key."""
+        load = self.last_load(table)
+        return self._read_path(table, load.rejected_path if load else None)
 
     def max_key(self, table: str) -> int:
         head = self.head(table)
@@ -115,14 +135,14 @@ class Warehouse:
     def _written_stats(self, folder: str, key: str | None, split: bool) -> tuple[int, int | None, list[int]]:
         """Rows (kept and rejected) and the largest key of a written version, read back from
         its files (counts come from parquet footers; only the key column is scanned)."""
+        if all(n.startswith("_") for n in files.list_names(self.spark, folder)):
+            return 0, 0 if split else None, []  # partitioned writes of no rows leave no files
         aggs = [F.count(F.lit(1)).alias("rows")]
         aggs.append(F.max(key).alias("max_key") if key else F.lit(None).cast("long").alias("max_key"))
         if not split:
             row = self.spark.read.parquet(folder).agg(*aggs).collect()[0]
             return row["rows"], None, [row["max_key"]] if row["max_key"] is not None else []
         counts, max_keys = {"true": 0, "false": 0}, []
-        if not any(n.startswith(f"{RESOLVED}=") for n in files.list_names(self.spark, folder)):
-            return 0, 0, []  # an empty input writes no partition folder at all
         # Partition values may come back as booleans or strings, depending on type inference.
         for row in self.spark.read.parquet(folder).groupBy(RESOLVED).agg(*aggs).collect():
             counts[str(row[RESOLVED]).lower()] = row["rows"]
@@ -139,43 +159,47 @@ class Warehouse:
         key: str | None = None,
         split_resolved: bool = False,
         keep_previous_if_empty: bool = False,
-        sort_within: list[str] | None = None,
     ) -> Version | None:
         """Write ``df`` as the next version of ``table`` and publish it.
 
         With ``split_resolved`` the frame must carry a boolean ``resolved`` column: resolved rows
         become the table, the others are kept beside it as the rejected rows of this load.
-        With ``keep_previous_if_empty`` a load without (resolved) rows publishes nothing, so the
-        previous version stays in place. Returns the published version, or None if skipped.
+        With ``keep_previous_if_empty`` a load without (resolved) rows leaves the previous version in
+        place. Returns the published version, or None if there is none. Of loads that overlap, the
+        first to finish is published and the others fail, since they did not see its rows.
         """
-        head = self.head(table)
-        seq = head.seq + 1 if head else 1
-        folder = self._folder(table, seq, run_id)
-        writer_df = df
-        if sort_within:
-            order = ([RESOLVED] if split_resolved else []) + sort_within
-            writer_df = writer_df.sortWithinPartitions(*order)
-        writer = writer_df.write.mode("overwrite")
-        if split_resolved:
-            writer = writer.partitionBy(RESOLVED)
-        # The folder name is new to this attempt, so overwriting only replaces leftovers of an
-        # earlier attempt of the same run that never got published.
-        writer.parquet(folder)
+        before, head = self.last_load(table), self.head(table)
+        claims = f"{self.root}/{table}/_claims"
+        seq = max(map(int, files.list_names(self.spark, claims)), default=0) + 1
+        attempt = uuid.uuid4().hex[:8]
+        folder = f"{self.root}/{table}/v/{seq:08d}-{run_id}-{attempt}"
+        parts = [RESOLVED] if split_resolved else []
+        if table in FACT_DATES:
+            day = FACT_DATES[table]
+            df = df.withColumn(MONTH, F.floor(F.col(day) / 100).cast("int"))
+            parts.append(MONTH)
+            # Rows of a month come together, in as many tasks as their size asks for: few, full files.
+            df = df.hint("rebalance", *[F.col(c) for c in parts]).sortWithinPartitions(*parts, day)
+        df.write.partitionBy(*parts).parquet(folder)
         kept, rejected, max_keys = self._written_stats(folder, key, split_resolved)
-        if keep_previous_if_empty and kept == 0:
+        keeps_previous = keep_previous_if_empty and kept == 0
+        if keeps_previous and not rejected:
             files.delete_own(self.spark, folder)
             return None
-        prior_max = head.max_key if head and head.max_key is not None else None
-        new_max = max(max_keys + ([prior_max] if prior_max is not None else []), default=None)
+        if head and head.max_key is not None:
+            max_keys.append(head.max_key)
         name = "__".join(
             [
                 f"{seq:08d}",
                 run_id,
+                attempt,
                 str(kept),
-                "-" if new_max is None or key is None else str(new_max),
+                str(max(max_keys)) if key and max_keys else "-",
                 "-" if rejected is None else str(rejected),
             ]
         )
-        if not files.create_marker(self.spark, f"{self._log(table)}/{name}"):
-            raise RuntimeError(f"another load published {table} version {seq} first")
-        return self.head(table)
+        if not files.create_marker(self.spark, f"{claims}/{seq:08d}") or self.last_load(table) != before:
+            files.delete_own(self.spark, folder)
+            raise RuntimeError(f"another load of {table} was published while this one ran")
+        files.create_marker(self.spark, f"{self.root}/{table}/{'_rejected' if keeps_previous else '_log'}/{name}")
+        return None if keeps_previous else self.head(table)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from lumbung.plans import jobs, marts
+from lumbung.plans import facts, jobs, marts
+from lumbung.schemas import FACTS
 from lumbung.sources.tables import SourceTables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -44,3 +47,26 @@ def test_lookback_and_column_pruning_reach_the_calendar_scan(spark, sf0001):
 def test_source_scan_reads_only_needed_columns(spark, sf0001):
     df = jobs.campaign_budget_check(spark, sf0001)
     assert "ReadSchema: struct<program_id:bigint,start_date:date,end_date:date,budget:decimal(15,2)>" in plan_text(df)
+
+
+@pytest.mark.parametrize("name", [m for m in marts.MART_NAMES if m != "customer"])
+def test_monthly_marts_read_only_their_months(spark, sf0001, name):
+    ctx = jobs.run_context(spark, sf0001)
+    jobs.ensure_loaded(ctx, FACTS)
+    text = plan_text(marts.build_mart(name, ctx.warehouse, ctx.as_of))
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 202407", text), text
+
+
+def test_policies_join_customers_once_and_null_policies_spread(spark, sf0001):
+    ctx = jobs.run_context(spark, sf0001)
+    jobs.ensure_loaded(ctx, FACTS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        registrations = plan_text(facts.registration_rows(ctx))
+        services = plan_text(facts.customer_service_rows(ctx))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One join brings flag and key of each customer together, one joins policies to them.
+    assert len(re.findall(r"SortMergeJoin \[customer_id", registrations)) == 2, registrations
+    assert re.search(r"SortMergeJoin \[coalesce\(policy_id", services), services

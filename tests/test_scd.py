@@ -155,3 +155,12 @@ def test_plain_inequality_misses_changes_from_null(spark):
     src = spark.createDataFrame([holder(1, nama="Sari")], SOURCE_SCHEMAS["policyholder"])
     out = apply_changes(first, src, CUSTOMER, RUN_TS, valid_from=F.lit(date(2025, 7, 10)), next_key=10, null_safe=False)
     assert out.count() == 1
+
+
+def test_plain_inequality_compares_with_the_last_kept_version(spark):
+    rows = [(*holder(1, alamat=a)[:3], a, None, date(2020, 1, 1), D0, i) for i, a in enumerate(["A", None, "B", None, "B"])]
+    changes = spark.createDataFrame(rows, SOURCE_SCHEMAS["policyholder_update"])
+    how = {"valid_from": F.col("extract_date"), "order": ["seq"]}
+    plain = apply_changes(empty(spark), changes, CUSTOMER, RUN_TS, null_safe=False, **how)
+    assert sorted((r.alamat, r.is_current) for r in plain.collect()) == [("A", False), ("B", True)]
+    assert apply_changes(empty(spark), changes, CUSTOMER, RUN_TS, **how).count() == 5

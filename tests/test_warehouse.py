@@ -61,3 +61,30 @@ def test_warehouse_init_creates_missing_typed_tables(spark, wh):
     assert warehouse_init(ctx) == list(WAREHOUSE_TABLES)
     assert warehouse_init(ctx) == []
     assert wh.read("fact_claim").schema == WAREHOUSE_SCHEMAS["fact_claim"] and wh.read("fact_claim").count() == 0
+
+
+def test_of_two_overlapping_loads_one_is_published(spark, wh, monkeypatch):
+    rows = spark.range(3).withColumnRenamed("id", "k")
+    stats = Warehouse._written_stats
+
+    def another_finishes_first(self, *args):
+        monkeypatch.setattr(Warehouse, "_written_stats", stats)
+        wh.publish("t", rows, "other", key="k")
+        return stats(self, *args)
+
+    monkeypatch.setattr(Warehouse, "_written_stats", another_finishes_first)
+    with pytest.raises(RuntimeError, match="another load"):
+        wh.publish("t", rows, "slow", key="k")
+    assert wh.head("t").run_id == "other"
+    wh.publish("t", rows, "next", key="k")
+    assert wh.head("t").run_id == "next" and len(wh.superseded("t")) == 1
+
+
+def test_load_of_rejected_rows_keeps_the_table_and_their_count(spark, wh):
+    rows = spark.range(4).select(F.col("id").alias("k"), (F.col("id") > 0).alias("resolved"))
+    how = {"key": "k", "split_resolved": True, "keep_previous_if_empty": True}
+    first = wh.publish("f", rows, "r1", **how)
+    assert wh.publish("f", rows.withColumn("resolved", F.lit(False)), "r2", **how) is None
+    assert wh.head("f") == first and wh.read("f").count() == 3
+    assert (wh.last_load("f").run_id, wh.last_load("f").rows, wh.last_load("f").rejected) == ("r2", 0, 4)
+    assert wh.publish("f", rows, "r3", **how).run_id == "r3" == wh.last_load("f").run_id
