@@ -46,9 +46,9 @@ def to_day(c: Column | str) -> Column:
 
 def resolution_hours(opened: Column | str, resolved: Column | str, exact: bool = False) -> Column:
     """24 times the days between the two dates, ignoring the time of day on purpose; with ``exact``
-    the whole hours between the two timestamps."""
+    the hours between the two timestamps as a double (90 minutes are 1.5)."""
     if exact:
-        return F.timestamp_diff("HOUR", _col(opened), _col(resolved)).cast("int")
+        return F.timestamp_diff("MICROSECOND", _col(opened), _col(resolved)) / F.lit(3.6e9)
     return (F.datediff(to_day(resolved), to_day(opened)) * F.lit(24)).cast("int")
 
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumbung.functions.business import flag_count
+from lumbung.functions.business import flag_count, safe_ratio
 
 DEFAULT_FIRST_MONTH = date(2015, 1, 1)
 COMPLAINT = "Keluhan"
@@ -221,3 +221,45 @@ def approx_monthly_distinct_customers(interactions: DataFrame, lg_config_k: int
         F.count(F.lit(1)).alias("interactions"),
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_customers"),
     )
+
+
+def claim_development_triangle(policies: DataFrame, claims: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """Approved claims against premium for each product type and year of policy start, cumulated over
+    the years since. Claims from before the start of their policy or after ``as_of`` don't count."""
+    cohort = ["jenis_product", "start_year"]
+    policy = (
+        policies.where(F.col("tanggal_mulai") <= F.lit(as_of))
+        .dropDuplicates(["policy_id"])
+        .join(products.select("product_id", "jenis_product"), "product_id", "left")
+        .select("policy_id", "jenis_product", "premium", "tanggal_mulai", F.year("tanggal_mulai").alias("start_year"))
+    )
+    sold = (
+        policy.groupBy(*cohort)
+        .agg(F.count("*").alias("policies"), F.sum("premium").alias("total_premium"))
+        .withColumn("development_year", F.explode(F.sequence(F.lit(0), F.lit(as_of.year) - F.col("start_year"))))
+    )
+    approved = (
+        claims.where(F.col("claim_date") <= F.lit(as_of))
+        .groupBy("claim_id", "policy_id", "claim_date")
+        .agg(F.max("approved_amount").alias("approved"))
+        .join(policy, "policy_id")
+        .where(F.col("claim_date") >= F.col("tanggal_mulai"))
+        .groupBy(*cohort, (F.year("claim_date") - F.col("start_year")).alias("development_year"))
+        .agg(F.count("*").alias("claims"), F.sum("approved").alias("approved"))
+    )
+    years = (
+        sold.unionByName(approved, allowMissingColumns=True)
+        .groupBy(*cohort, "development_year")
+        .agg(*[F.max(c).alias(c) for c in ("policies", "total_premium", "claims", "approved")])
+    )
+    so_far = Window.partitionBy(*cohort).orderBy("development_year")
+    total = F.coalesce(F.sum("approved").over(so_far), F.lit(0)).cast("decimal(25,2)")
+    return years.select(
+        *cohort,
+        "development_year",
+        "policies",
+        F.col("total_premium").cast("decimal(22,2)").alias("total_premium"),
+        F.coalesce(F.sum("claims").over(so_far), F.lit(0)).alias("cumulative_claims"),
+        total.alias("cumulative_approved"),
+        safe_ratio(total, "total_premium").alias("loss_ratio"),
+    )

@@ -9,6 +9,7 @@ without any kept row leaves the previous table in place.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -228,10 +229,11 @@ def sales_activity_rows(ctx: RunContext, lookups: Lookups | None = None) -> Data
     )
 
 
-def latest_returns(returns: DataFrame) -> DataFrame:
-    """The return since inception that each investment reported last."""
+def latest_returns(returns: DataFrame, as_of: date) -> DataFrame:
+    """The return since inception that each investment reported last, up to ``as_of``."""
     last = F.max_by("ytd_return", F.struct("return_date", "return_id"))
-    return returns.groupBy("investment_id").agg(last.try_cast("decimal(5,2)").alias("return_percentage"))
+    known = returns.where(F.col("return_date") <= F.lit(as_of))
+    return known.groupBy("investment_id").agg(last.try_cast("decimal(5,2)").alias("return_percentage"))
 
 
 def investment_rows(
@@ -247,7 +249,7 @@ def investment_rows(
     if returns is None:
         rows = rows.withColumn("return_percentage", F.lit(None).cast("decimal(5,2)"))
     else:
-        rows = rows.join(latest_returns(returns), "investment_id", "left")
+        rows = rows.join(latest_returns(returns, ctx.as_of), "investment_id", "left")
     age = days_between("investment_date", ctx.as_of)
     ts = F.lit(ctx.run_ts).cast("timestamp_ntz")
     return rows.select(

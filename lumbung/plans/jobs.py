@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from lumbung import config
 from lumbung.operators.scd import version_as_of
-from lumbung.plans import analytics, data_quality, dimensions, facts, kpis, marts, replay, rules, scoring
+from lumbung.plans import analytics, customer_events, data_quality, dimensions, facts, kpis, marts, replay, rules, scoring
 from lumbung.plans import calendar as cal
 from lumbung.plans.context import RunContext
 from lumbung.plans.refresh import DIMENSION_WAVES, FACT_WAVES, load_tables, refresh, table_counts
 from lumbung.schemas import DIMENSIONS, FACTS, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS, columns
 from lumbung.sources import files
-from lumbung.sources.csv import csv_roundtrip
+from lumbung.sources.csv import csv_roundtrip, dated_export
 from lumbung.sources.tables import SourceTables
 
 
@@ -36,7 +36,7 @@ def run_context(
     d = config.as_date(as_of)
     ts = config.as_timestamp(run_ts, d)
     # A warehouse belongs to the files it was loaded from; streams and replays go on as files arrive.
-    state = files.folder_state(spark, source_dir) if purpose == "warehouse" else ""
+    state = files.folder_state(spark, source_dir) if purpose.startswith("warehouse") else ""
     root = config.scratch_path(spark, purpose, config.fingerprint(source_dir, d, ts, state))
     return RunContext.create(spark, source_dir, root, d, ts)
 
@@ -195,6 +195,24 @@ def mart_investment_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return _mart(spark, source_dir, "investment")
 
 
+def mart_investment_performance_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The investment dashboard with realised returns, from an investment fact that holds them.
+
+    The fact is kept apart from the nightly one, whose returns stay empty.
+    """
+    nightly = run_context(spark, source_dir)
+    ensure_loaded(nightly, ("dim_time", "dim_policy"))
+    ctx = run_context(spark, source_dir, purpose="warehouse_with_returns")
+    if ctx.warehouse.head("dim_time") is None:
+        ctx.warehouse.publish("dim_time", nightly.warehouse.read("dim_time"), ctx.run_id)
+    if ctx.warehouse.head("fact_investment") is None:
+        returns = ctx.sources.read("investment_return")
+        facts.load_fact(ctx, "fact_investment", facts.investment_rows(nightly, returns=returns))
+    mart = marts.build_mart("investment", ctx.warehouse, ctx.as_of)
+    dated_export(mart, f"{ctx.warehouse.root}/exports", "investment", ctx.as_of)
+    return mart
+
+
 # KPIs
 
 
@@ -244,6 +262,15 @@ def kpi_channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.kpi_channel_performance(_full(spark, source_dir).warehouse)
 
 
+def kpi_service_agent_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer service employee: workload, escalations, exact resolution hours and satisfaction."""
+    ctx = run_context(spark, source_dir)
+    ensure_loaded(ctx, ("dim_time", *DIMENSIONS))
+    rows = facts.customer_service_rows(ctx, exact_hours=True)
+    loaded = rows.dropna(subset=list(facts.FACT_SPECS["fact_customer_service"].required))
+    return kpis.kpi_service_agent_performance(ctx.warehouse, loaded)
+
+
 # Customer history from the daily change extracts
 
 
@@ -389,6 +416,26 @@ def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def claim_development_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative approved claims against premium by product type, start year and years since."""
+    src = SourceTables(spark, source_dir)
+    tables = [src.read(t) for t in ("insurance_policy", "claim", "insurance_product")]
+    return analytics.claim_development_triangle(*tables, config.DEFAULT_AS_OF)
+
+
+def customer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's policies, claims, sales contacts, investments and service contacts in order."""
+    src = SourceTables(spark, source_dir)
+    tables = ("insurance_policy", "claim", "sales_activity", "investment", "service_interaction")
+    return customer_events.customer_timeline(*[src.read(t) for t in tables])
+
+
+def policy_sales_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every policy with the completed sales contact that is credited with it."""
+    src = SourceTables(spark, source_dir)
+    return customer_events.policy_sales_attribution(src.read("insurance_policy"), src.read("sales_activity"))
+
+
 def claim_rejection_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejection probability of open claims, learned from the archive of decided claims."""
     src = SourceTables(spark, source_dir)
@@ -398,6 +445,16 @@ def claim_rejection_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def claim_rejection_scoring_eval(
+    spark: SparkSession, source_dir: str, split_date: date | str = date(2023, 1, 1)
+) -> DataFrame:
+    """How well the rejection model ranks decided claims that it has not learned from."""
+    src = SourceTables(spark, source_dir)
+    archive = spark.read.schema(SOURCE_SCHEMAS["claim"]).parquet(src.path("claim_archive"))
+    tables = (archive, src.read("insurance_policy"), src.read("insurance_product"))
+    return scoring.evaluate_rejection_model(*tables, config.DEFAULT_AS_OF, config.as_date(split_date))
+
+
 # Source formats
 
 

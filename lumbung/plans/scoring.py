@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -90,3 +91,29 @@ def score_open_claims(
     learned = claim_features(decided.where(F.col("status").isin(*DECIDED)), policies, products, as_of)
     model = train_rejection_model(learned.checkpoint(eager=True))
     return score(model, claim_features(open_claims(claims), policies, products, as_of))
+
+
+def evaluate_rejection_model(
+    decided: DataFrame, policies: DataFrame, products: DataFrame, as_of: date, split_date: date
+) -> DataFrame:
+    """Score claims made from ``split_date`` on with a model that learned only from earlier ones.
+
+    ``auc`` is the share of pairs of a rejected and an accepted claim that the scores put in the right
+    order, ties counting half; NULL when the held-out claims are all rejected or all accepted.
+    """
+    checkpoint_root(decided.sparkSession)
+    claims = decided.where(F.col("status").isin(*DECIDED)).dropDuplicates(["claim_id"])
+    later = F.col("claim_date") >= F.lit(split_date)
+    model = train_rejection_model(claim_features(claims.where(~later), policies, products, as_of).checkpoint())
+    held_out = claim_features(claims.where(later), policies, products, as_of)
+    scores = score(model, held_out).join(held_out.select("claim_id", "label"), "claim_id").checkpoint()
+    auc = None
+    if scores.select("label").distinct().count() == 2:
+        # Without bins every distinct score is a point of the curve.
+        auc = BinaryClassificationEvaluator(rawPredictionCol="rejection_probability", numBins=0).evaluate(scores)
+    return scores.select(
+        "claim_id",
+        (F.col("label") == 1).alias("rejected"),
+        "rejection_probability",
+        F.lit(auc).cast("double").alias("auc"),
+    )

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from lumbung.plans import facts, kpis, marts, rules
+from lumbung.plans import facts, kpis, marts, rules, scoring
 from lumbung.plans.context import RunContext
 from lumbung.plans.refresh import DIMENSION_WAVES, FACT_WAVES, load_tables
 from lumbung.schemas import SOURCE_SCHEMAS
@@ -140,6 +140,44 @@ def test_claim_status_shares(ctx):
     assert found == {"Paid": 50.0, "Rejected": 50.0}
 
 
+def test_service_agent_performance(ctx):
+    hours = facts.customer_service_rows(ctx, exact_hours=True)
+    # One interaction took 27 hours, the other is open; only one was rated.
+    assert rows(kpis.kpi_service_agent_performance(ctx.warehouse, hours), "*") == [(100, 2, 1, 0, 27.0, 27.0, 4.0)]
+
+
+def test_ninetieth_percentile_is_a_time_that_occurred(ctx):
+    # Made-up durations of 1 to 11 hours: ten of eleven are the first to reach 90 %.
+    times = [(1, float(h), "Escalated", None) for h in range(1, 12)]
+    keys = ctx.warehouse.read("dim_employee").select("employee_key")
+    made = ctx.spark.createDataFrame(times, "n int, resolution_time_hours double, status string, satisfaction_rating int")
+    found = kpis.kpi_service_agent_performance(ctx.warehouse, made.join(keys))
+    assert rows(found, "*") == [(100, 11, 0, 11, 6.0, 10.0, None)]
+
+
+def test_returns_after_the_business_date_are_unknown(ctx):
+    returns = ctx.sources.read("investment_return")
+    assert rows(facts.latest_returns(returns, date(2025, 7, 4)), "*") == [("I1", D("10.00"))]
+
+
+def test_held_out_claims_are_ranked(ctx):
+    # Made-up claims: before 2025 those above the sum assured were rejected.
+    def claim(i, day, amount, status):
+        return (f"C{i}", "P1", day, "Medical", "text", D(amount), status, None, None, None)
+
+    earlier = [claim(i, date(2024, 2, 1), *((90000, "Rejected") if i % 2 else (100, "Paid"))) for i in range(20)]
+    later = [
+        claim(20, date(2025, 2, 1), 90000, "Rejected"),
+        claim(21, date(2025, 2, 1), 100, "Rejected"),
+        claim(22, date(2025, 2, 1), 100, "Paid"),
+    ]
+    claims = ctx.spark.createDataFrame(earlier + later, SOURCE_SCHEMAS["claim"])
+    tables = [ctx.sources.read(t) for t in ("insurance_policy", "insurance_product")]
+    found = scoring.evaluate_rejection_model(claims, *tables, ctx.as_of, date(2025, 1, 1))
+    # One pair is in order, the other is a tie.
+    assert rows(found, "claim_id", "rejected", "auc") == [("C20", True, 0.75), ("C21", True, 0.75), ("C22", False, 0.75)]
+
+
 def test_unit_prices_compound(ctx):
     found = rules.investment_nav_reconcile(ctx.sources.read("investment"), ctx.sources.read("investment_return"))
     assert rows(found, "return_id", "period", "expected_current_nav", "expected_return_amount", "expected_ytd_return", "matches") == [
