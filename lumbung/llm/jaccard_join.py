@@ -69,22 +69,24 @@ def gram_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], np.searchsorted(of[new], np.arange(len(texts) + 1))
 
 
-def _write_sets(docs: DataFrame, gram: int, folder: str) -> None:
-    """One row per document: n grams, the name of the set and, packed, the grams."""
+def _named_sets(texts: Texts, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' sets as ``gram_sets`` gives them, and a name for each that equal sets share."""
+    grams, first = gram_sets(texts, gram)
+    total = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)]
+    return grams, first, combine(total[first[1:]] - total[first[:-1]], np.diff(first).astype(np.uint64))
+
+
+def _write_names(docs: DataFrame, gram: int, folder: str) -> None:
+    """One row per document: n grams and the name of the set."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch, "text"):
-                grams, first = gram_sets(texts, gram)
-                total = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)]
-                n = np.diff(first)
-                name = combine(total[first[1:]] - total[first[:-1]], n.astype(np.uint64)).view(np.int64)
-                packed = pa.array([grams[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(name), packed], ["doc_id", "n", "name", "grams"]
-                )
+                _, first, name = _named_sets(texts, gram)
+                columns = [part.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(name.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "name"])
 
-    docs.mapInArrow(make, "doc_id long, n long, name long, grams binary").write.parquet(folder)
+    docs.mapInArrow(make, "doc_id long, n long, name long").write.parquet(folder)
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,15 +109,18 @@ def _distinct(keys: np.ndarray, *rest: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(c[order] for c in columns)
 
 
-def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Names, sizes and joined grams of the sets in a batch, a few at a time and equal sets once."""
-    names = batch.column("name").to_numpy().view(np.uint64)
-    for at in range(0, len(names), 512):
-        own, index = np.unique(names[at : at + 512], return_index=True)
-        grams = batch.column("grams").slice(at, 512).take(pa.array(index)).to_pylist()
-        size = np.array([len(g) // 8 for g in grams])
+def _sets(batch: pa.RecordBatch, gram: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Names, sizes and joined grams of the sets of a batch of texts, a slice at a time and equal sets once.
+
+    Grams take more room than the texts they come from, so each pass makes them anew.
+    """
+    for _, texts in slices(batch, "text"):
+        grams, first, name = _named_sets(texts, gram)
+        own, index = np.unique(name, return_index=True)
+        size = np.diff(first)[index]
         full = size > 0
-        yield own[full], size[full], np.frombuffer(b"".join(grams), np.uint64)
+        own, index, size = own[full], index[full], size[full]
+        yield own, size, grams[np.repeat(first[index] - np.cumsum(size) + size, size) + np.arange(int(size.sum()))]
 
 
 def _in_order(grams: np.ndarray, size: np.ndarray, common: Table) -> np.ndarray:
@@ -221,12 +226,13 @@ def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> Data
     Two documents are linked when their sets of distinct ``gram``-word sequences, with A-Z in lower case,
     have at least ``percent`` hundredths of their union in common. component_id is the smallest id that
     links lead to, the document's own included. A document without words is linked with nothing. Rows
-    without an id link others but get no component of their own unless they reach one with an id.
+    without an id link others but get no component of their own unless they reach one with an id. ``docs``
+    is read several times, so it should be a table rather than the result of long work.
     """
     spark = docs.sparkSession
     shards = shard_count(spark)
     folder = new_folder(spark, "gram-sets")
-    _write_sets(docs.selectExpr("cast(doc_id as long) doc_id", "text"), gram, f"{folder}/sets")
+    _write_names(docs.selectExpr("cast(doc_id as long) doc_id", "text"), gram, f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +247,7 @@ def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> Data
             yield from blocks.add(keys[edge[:-1][n > 2]], n[n > 2].astype(np.uint32))
 
         for batch in batches:
-            for _, _, grams in _unpacked(batch):
+            for _, _, grams in _sets(batch, gram):
                 held.append(grams)
                 size += len(grams)
                 if size > 6_000_000:
@@ -250,14 +256,14 @@ def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> Data
         yield from repeated()
         yield from blocks.flush()
 
-    part = sets.select("name", "grams")
+    part = docs.select("text")
     build_table(part.mapInArrow(count, Blocks.schema(_COUNTS)), _COUNTS, {"n": "u4"}, _summed, f"{folder}/common")
     common = Table(f"{folder}/common", shards, {"n": "u4"})
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(_PREFIX, shards, _distinct)
         for batch in batches:
-            for name, size, grams in _unpacked(batch):
+            for name, size, grams in _sets(batch, gram):
                 keys = _in_order(grams, size, common)
                 most = size - -(-percent * size // 100) + 1
                 first = np.repeat(np.cumsum(size) - size, most)
@@ -298,7 +304,7 @@ def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> Data
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, size, grams in _unpacked(batch):
+            for name, size, grams in _sets(batch, gram):
                 hit = wanted.find(name)[0]
                 name, grams, size = name[hit], grams[np.repeat(hit, size)], size[hit]
                 if not len(name):
