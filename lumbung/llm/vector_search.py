@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by largest inner product, over balanced posting lists.
 
 Vectors are grouped around centroids; a vector near the border of several groups is filed in each of
-them. A query walks a small graph of the centroids to the closest ones and reads the lists whose distance
-is within a ratio of the best. Lists too long for one task are cut into chunks, so one very common vector
-cannot hold a task up.
+them. A query reads every list whose distance is within a ratio of the best, and all lists as close as those
+of the best vectors of a sample, so that it never comes back with fewer neighbours than there are. What
+scores below the best of the sample is dropped where it is read. Lists too long for one task are cut into
+chunks, so one very common vector cannot hold a task up.
 
 One component more turns the largest inner product into the smallest distance: vectors are scaled to at
 most unit length and filled up to it.
@@ -11,17 +12,16 @@ most unit length and filled up to it.
 
 from __future__ import annotations
 
-import heapq
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumbung.llm.shared_tables import new_folder
+from lumbung.llm.shared_tables import map_file, new_folder, write_file
 from lumbung.sources.files import delete_own
 
 #: Vectors that the centroids are fitted to at most, and vectors of a list that one task reads.
@@ -32,8 +32,8 @@ LIST_SIZE, MOST_LISTS = 400, 4_096
 BORDER_RATIO, COPIES = 1.04, 3
 #: Lists are read up to this many times as far as the closest centroid.
 SEARCH_RATIO = 1.3
-#: Neighbours of a centroid in the graph, and centroids that a search keeps in view.
-LINKS, VIEW = 24, 160
+#: Queries that are sent together, and pairs of a query and a vector that are scored at once.
+BLOCK, PAIRS = 2_048, 1 << 16
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -57,41 +57,10 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 12) -> np.ndarra
 
 @dataclass
 class Centroids:
-    """Centres of the lists and a graph that links each to its closest and to a few far ones."""
+    """Centres of the lists."""
 
     centres: np.ndarray
 
-    @cached_property
-    def links(self) -> np.ndarray:
-        count = len(self.centres)
-        near = np.argsort(_distances(self.centres, self.centres), axis=1)[:, 1 : LINKS + 1]
-        far = np.random.default_rng(11).integers(0, count, (count, 4))
-        return np.concatenate([near, far], 1)
-
-    def search(self, query: np.ndarray, ratio: float) -> list[int]:
-        """Centroids within ``ratio`` of the closest that a best-first walk of the graph comes by."""
-        starts = np.unique(np.linspace(0, len(self.centres) - 1, 8).astype(int))
-        away = np.linalg.norm(self.centres[starts] - query, axis=1)
-        seen = np.zeros(len(self.centres), bool)
-        seen[starts] = True
-        todo = list(zip(away.tolist(), starts.tolist(), strict=True))
-        view = [(-d, i) for d, i in todo]
-        heapq.heapify(todo)
-        heapq.heapify(view)
-        while todo:
-            distance, at = heapq.heappop(todo)
-            if len(view) >= VIEW and distance > -view[0][0]:
-                break
-            new = np.unique(self.links[at])
-            new = new[~seen[new]]
-            seen[new] = True
-            for d, i in zip(np.linalg.norm(self.centres[new] - query, axis=1).tolist(), new.tolist(), strict=True):
-                if len(view) < VIEW or d < -view[0][0]:
-                    heapq.heappush(todo, (d, i))
-                    (heapq.heappush if len(view) < VIEW else heapq.heappushpop)(view, (-d, i))
-        least = -max(view)[0]
-        return [i for d, i in view if -d <= ratio * least + 1e-12]
-
     def nearest(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The lists that each vector is filed in."""
         away = _distances(vectors, self.centres)
@@ -100,6 +69,34 @@ class Centroids:
         return [o[a <= BORDER_RATIO * a[0] + 1e-12] for o, a in zip(order, away, strict=True)]
 
 
+@dataclass
+class Sample:
+    """Some of the vectors, one for each id in the order of ids, and the list closest to each."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    lists: np.ndarray
+
+    def floor(self, ids: np.ndarray, queries: np.ndarray, away: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """A score that ``k`` vectors other than the query reach, and how far away their lists are.
+
+        ``away`` has each query's distance from every list.
+        """
+        score, reach = np.full(len(ids), -np.inf), np.full(len(ids), np.inf)
+        if len(self.ids) <= k:
+            return score, reach
+        step = max(1, (1 << 22) // len(self.ids))
+        for i in range(0, len(ids), step):
+            found = queries[i : i + step] @ self.vectors.T
+            own = np.minimum(np.searchsorted(self.ids, ids[i : i + step]), len(self.ids) - 1)
+            same = np.flatnonzero(self.ids[own] == ids[i : i + step])
+            found[same, own[same]] = -np.inf
+            best = np.argpartition(found, -k, axis=1)[:, -k:]
+            score[i : i + step] = np.take_along_axis(found, best, 1).min(1)
+            reach[i : i + step] = np.take_along_axis(away[i : i + step], self.lists[best], 1).max(1)
+        return score, reach
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -111,6 +108,18 @@ def _filled(x: np.ndarray, longest: float) -> np.ndarray:
     return np.c_[x, np.sqrt(np.maximum(1 - (x * x).sum(1), 0))]
 
 
+def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best ids of each query, each with its best score."""
+    order = np.lexsort((-score, ids, query))
+    query, ids, score = query[order], ids[order], score[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (query[1:] != query[:-1]) | (ids[1:] != ids[:-1])
+    query, ids, score = query[new], ids[new], score[new]
+    order = np.lexsort((ids, -score, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return query[order], ids[order], score[order]
+
+
 def nearest_vectors(
     vectors: DataFrame, queries: DataFrame, k: int = 20, ratio: float = SEARCH_RATIO, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -138,7 +147,11 @@ def nearest_vectors(
     asked = usable(queries).where(F.size("v") == length["n"]).select("id", "v")
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
     count = max(1, min(length["rows"] // LIST_SIZE, MOST_LISTS, sample.num_rows // 8))
-    centroids = Centroids(fit_centroids(_filled(_matrix(sample["v"]), longest), count))
+    drawn = _matrix(sample["v"])
+    centroids = Centroids(fit_centroids(_filled(drawn, longest), count))
+    known, once = np.unique(sample["id"].to_numpy(), return_index=True)
+    closest = [x[0] for i in range(0, len(once), 2048) for x in centroids.nearest(_filled(drawn[once[i : i + 2048]], longest))]
+    known = Sample(known, drawn[once], np.array(closest))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (b.slice(i, 2048) for b in batches for i in range(0, b.num_rows, 2048)):
@@ -155,13 +168,22 @@ def nearest_vectors(
         chunks[row["list"]] = -(-row["count"] // CHUNK)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
-            x = _matrix(part.column("v"))
-            x = np.c_[x / np.linalg.norm(x, axis=1)[:, None], np.zeros(len(x))]
-            found = [(i, c, n) for i, q in enumerate(x) for c in centroids.search(q, ratio) for n in range(chunks[c])]
-            owner, own, chunk = (np.array(f) for f in zip(*found, strict=True))
-            owner = pa.array(owner)
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(chunk, pa.int32()), part.column("id").take(owner), part.column("v").take(owner)], ["list", "chunk", "id", "v"])
+        # Most queries read many lists, so vectors are written once and lists get places in that file.
+        for part in (b.slice(i, BLOCK) for b in batches for i in range(0, b.num_rows, BLOCK)):
+            ids, x = part.column("id").to_numpy(), _matrix(part.column("v"))
+            size = np.linalg.norm(x, axis=1)
+            away = _distances(np.c_[x / size[:, None], np.zeros(len(x))], centroids.centres)
+            floor, reach = known.floor(ids, x, away, k)
+            block = f"{folder}/queries/{uuid.uuid4().hex}"
+            # A little less, as sums of products differ in their last digits with the order of adding.
+            write_file(block, ids, floor - 1e-9 * longest * size, x)
+            reach = np.maximum(reach, ratio * away.min(1)) + 1e-6
+            own, who = np.nonzero((away <= reach[:, None]).T)
+            own, first = np.unique(own, return_index=True)
+            who = [w.tobytes() for w in np.split(who.astype(np.uint16), first[1:])]
+            found = [(c, n, block, w) for c, w in zip(own.tolist(), who, strict=True) for n in range(chunks[c])]
+            kinds = (pa.int32(), pa.int32(), pa.string(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(f, t) for f, t in zip(zip(*found, strict=True), kinds, strict=True)], ["list", "chunk", "block", "who"])
 
     wide = F.element_at(F.lit(chunks.tolist()), F.col("list") + 1)
     lists = lists.withColumn("chunk", F.pmod(F.xxhash64("id"), wide).cast("int"))
@@ -170,19 +192,23 @@ def nearest_vectors(
         out: list[list] = [[], [], []]
         if own.num_rows and asked.num_rows:
             ids, x = own["id"].to_numpy(), _matrix(own["v"])
-            for query, q in zip(asked["id"].to_pylist(), _matrix(asked["v"]), strict=True):
-                # Multiplied and added in one order for every row, so that equal vectors tie.
-                score = (x * q).sum(1)
-                score[ids == query] = -np.inf
-                near = np.flatnonzero(score >= np.partition(score, -k)[-k]) if len(score) > k else np.arange(len(score))
-                near = near[np.lexsort((ids[near], -score[near]))][:k]
-                near = near[score[near] > -np.inf]
-                for o, v in zip(out, (np.full(len(near), query), ids[near], score[near]), strict=True):
-                    o.append(v)
+            step = max(1, PAIRS // len(ids))
+            for block, who in zip(asked["block"].to_pylist(), asked["who"].to_pylist(), strict=True):
+                data, who = map_file(block, np.float64), np.frombuffer(who, np.uint16)
+                n = len(data) // (x.shape[1] + 2)
+                query, floor, q = data[:n].view(np.int64)[who], data[n : 2 * n][who], data[2 * n :].reshape(n, -1)[who]
+                for i in range(0, len(who), step):
+                    near = (q[i : i + step] @ x.T >= floor[i : i + step, None]) & (query[i : i + step, None] != ids)
+                    of, at = np.nonzero(near)
+                    of += i
+                    # Multiplied and added in one order for every row, so that equal vectors tie.
+                    score = (x[at] * q[of]).sum(1)
+                    for v, o in zip(_best(query[of], ids[at], score, k), out, strict=True):
+                        o.append(v)
         kinds = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.table({n: pa.array(np.concatenate(o) if o else [], t) for (n, t), o in zip(kinds.items(), out, strict=True)})
 
-    wanted = asked.mapInArrow(select, "list int, chunk int, id long, v array<double>")
+    wanted = asked.mapInArrow(select, "list int, chunk int, block string, who binary")
     pairs = lists.groupBy("list", "chunk").cogroup(wanted.groupBy("list", "chunk")).applyInArrow(compare, "query_id long, vec_id long, score double")
     best = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from lumbung.llm import vector_search
 from lumbung.llm.vector_search import nearest_vectors
 from lumbung.llm.warc import derive_records, digest
 
@@ -29,6 +30,20 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(vectors.limit(0), vectors).count() == 0
 
 
+def test_every_list_within_the_ratio_is_read(spark, monkeypatch):
+    """With hundreds of lists and a ratio that takes in all, the answer is that of brute force."""
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 12)
+    monkeypatch.setattr(vector_search, "SAMPLE", 2400)
+    x = np.random.default_rng(2).normal(size=(3600, 48))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), ratio=9.0).toPandas()
+    score = x[::20] @ x.T
+    score[np.arange(180), np.arange(0, 3600, 20)] = -np.inf
+    want = {(20 * q, int(v)) for q, row in enumerate(np.argsort(-score, axis=1)[:, :20]) for v in row}
+    assert set(zip(found.query_id, found.vec_id)) == want
+
+
 def test_derived_records(spark):
     body = "<title>A &amp; B</title><script>x()</script><p>One<br>two</p><a href='/next'>more</a>".encode()
     message = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Own: 1\r\n\r\n" + body
