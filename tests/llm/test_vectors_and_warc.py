@@ -44,6 +44,18 @@ def test_every_list_within_the_ratio_is_read(spark, monkeypatch):
     assert set(zip(found.query_id, found.vec_id)) == want
 
 
+def test_query_in_a_small_remote_group_gets_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 12)
+    x = np.random.default_rng(4).normal(size=(1200, 8))
+    x[:, 0] = np.abs(x[:, 0]) + 4
+    x[:6] = [-9.0, *[0.0] * 7]  # six copies, far from all others
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(vectors, vectors.where("vec_id = 0")).toPandas().sort_values("rank")
+    score = x @ x[0]
+    score[0] = -np.inf
+    assert found.vec_id.tolist() == np.lexsort((np.arange(1200), -score))[:20].tolist()
+
+
 def test_derived_records(spark):
     body = "<title>A &amp; B</title><script>x()</script><p>One<br>two</p><a href='/next'>more</a>".encode()
     message = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Own: 1\r\n\r\n" + body
