@@ -1,8 +1,9 @@
-"""Word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""Language model of word n-grams with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the distinct word pairs of the training texts. Everything else follows from them: how often
-a word occurs, after how many different words, and what follows it once, twice or more often. Pairs and
-words are kept as sorted hash tables in the shared folder, which workers map into memory to score texts.
+Spark counts the distinct n-grams of the training texts. Everything else follows from them, one word
+less at a time: after how many different words a shorter gram occurs, and what follows it once, twice
+or more often. Grams of each length are kept as sorted hash tables in the shared folder, which workers
+map into memory to score texts.
 
 A text's tokens are its words, with A-Z in lower case, and one end. Words are known by 48-bit
 fingerprints. Words that training never saw share one place in the vocabulary.
@@ -12,62 +13,77 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lumbung.llm.shared_tables import Blocks, Table, new_folder, shard_count, shard_of, unpack, write_file
+from lumbung.llm.shared_tables import Blocks, Table, map_file, new_folder, shard_count, shard_of, unpack, write_file
 from lumbung.llm.words import Texts, combine, hash_spans, mix, slices, split_words
 
 START, END = np.uint64(1), np.uint64(2)
-#: A pair in two pieces for each word, so that six bytes are sent and not eight.
-_PAIRS = {"a_high": "u4", "a_low": "u2", "b_high": "u4", "b_low": "u2", "n": "u4"}
-#: Of a word: occurrences, different words before it, words after it, and the pairs it begins that
-#: occur once, twice, three times, four times and more often.
-_WORDS = {"key": "u8", "count": "i8", "before": "i8", "after": "i8", "n1": "u4", "n2": "u4", "n3": "u4", "n4": "u4", "n5": "u4"}
-_KEPT = {"count": "i8", "before": "i8", "after": "i8", "n1": "u4", "n2": "u4", "n3": "u4"}
-_STATS = ["tokens", "words", "pairs", *(f"pairs_{k}" for k in range(1, 5)), *(f"words_{k}" for k in range(1, 5))]
+#: Of a gram shorter than the longest: occurrences, different words before it, what it is followed by
+#: in all, and the grams one word longer that it begins and that count once, twice and more often.
+_SHORTER = {"count": "i8", "before": "i8", "after": "i8", "n1": "u4", "n2": "u4", "n3": "u4"}
+_KEPT = {"n": "u4", "after": "u4", "n1": "u4", "n2": "u4", "n3": "u4"}
 
 
-def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token, the one before it, and where each text's tokens begin."""
+def tokens(texts: Texts, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The gram of ``order`` words that ends with each token, word by word, and where each text's tokens begin."""
     texts = texts.lower()
     words = split_words(texts)
     names = np.maximum(hash_spans(texts.data, words.starts, words.ends) >> np.uint64(16), np.uint64(3))
-    names = np.insert(names, words.first[1:], END)
+    gram = [np.insert(names, words.first[1:], END)]
     first = words.first + np.arange(len(words.first))
-    before = np.r_[START, names[:-1]]
-    before[first[:-1]] = START
-    return names, before, first
+    while len(gram) < order:
+        before = np.r_[START, gram[0][:-1]]
+        before[first[:-1]] = START
+        gram.insert(0, before)
+    return gram, first
 
 
-def _starts(keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+def gram_key(gram: list[np.ndarray]) -> np.ndarray:
+    return reduce(combine, gram) if len(gram) > 1 else mix(gram[0])
 
 
-def _join(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return (high.astype(np.uint64) << np.uint64(16)) | low
+def _columns(size: int, order: int) -> dict[str, str]:
+    """A gram as it is sent: each word in two pieces, so that six bytes are sent and not eight, and counts."""
+    pieces = {f"{piece}{i}": kind for i in range(size) for piece, kind in (("high", "u4"), ("low", "u2"))}
+    if size == order:
+        return pieces | {"count": "u4"}
+    return pieces | (_SHORTER if size == 1 else dict.fromkeys(_SHORTER, "u4"))
 
 
-def _sum_pairs(shards: int):
-    def reduce(key, a_high, a_low, b_high, b_low, n):
-        order = np.argsort(key)
-        first = _starts(key[order])
-        one = order[first]
-        n = np.add.reduceat(n[order], first) if len(first) else n
-        # Equal first words stand together, which makes them cheap to send.
-        order = np.lexsort((a_low[one], a_high[one], shard_of(key[one], shards)))
-        one = one[order]
-        return key[one], a_high[one], a_low[one], b_high[one], b_low[one], n[order]
+def _pieces(gram: list[np.ndarray]) -> list[np.ndarray]:
+    return [x for w in gram for x in ((w >> np.uint64(16)).astype(np.uint32), (w & np.uint64(0xFFFF)).astype(np.uint16))]
+
 
-    return reduce
+def _words(pieces: list[np.ndarray]) -> list[np.ndarray]:
+    return [(h.astype(np.uint64) << np.uint64(16)) | low for h, low in zip(pieces[::2], pieces[1::2], strict=True)]
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
 
 
-def _sum_words(key: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _added(size: int, key: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """Each gram of ``size`` words once, by key, with the sums of its counts."""
     order = np.argsort(key)
     first = _starts(key[order])
-    return key[order][first], *(np.add.reduceat(c[order], first) if len(first) else c for c in counts)
+    one = order[first]
+    sums = (np.add.reduceat(c[order], first, dtype=c.dtype) if len(first) else c for c in columns[2 * size :])
+    return [key[one], *(c[one] for c in columns[: 2 * size]), *sums]
+
+
+def _sum_grams(size: int, shards: int):
+    def merge(*columns):
+        columns = _added(size, *columns)
+        # Equal first words stand together, which makes them cheap to send.
+        order = np.lexsort((columns[2], columns[1], shard_of(columns[0], shards)))
+        return tuple(c[order] for c in columns)
+
+    return merge
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -80,100 +96,115 @@ def _discounts(n: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    pairs: Table
-    words: Table
+    """Tables of grams by their number of words, from one up, and how many of each count 1, 2, 3, 4 and at all."""
+
+    grams: list[Table]
+    sizes: list[np.ndarray]
     stats: dict[str, int]
 
     def __post_init__(self):
-        self.pair_discount = _discounts(np.array([self.stats[f"pairs_{k}"] for k in range(1, 5)]))
-        self.word_discount = _discounts(np.array([self.stats[f"words_{k}"] for k in range(1, 5)]))
+        self.discounts = [_discounts(n[:4]) for n in self.sizes]
+
+    def token_scores(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token: log10 probability, that of the word alone, whether training saw it; and where texts begin."""
+        order = len(self.grams)
+        gram, first = tokens(texts, order)
+        seen, place = np.unique(gram[-1], return_inverse=True)
+        _, count, follows, *_ = self.grams[0].find(mix(seen))
+        total, size, pairs = self.stats["tokens"], self.stats["words"] + 1, self.sizes[1][4]
+        d, (n1, n2, _, _, n) = self.discounts[0], self.sizes[0]
+        spared = (d[1] * n1 + d[2] * n2 + d[3] * (n - n1 - n2)) / pairs if pairs else 1.0
+        chance = ((follows - d[np.minimum(follows, 3)]) / max(pairs, 1) + spared / size)[place]
+        for length in range(2, order + 1):
+            d = self.discounts[length - 1]
+            context, where = np.unique(gram_key(gram[-length:-1]), return_inverse=True)
+            after, n1, n2, n3 = self.grams[length - 2].find(context)[-4:]
+            rest = np.where(after > 0, (d[1] * n1 + d[2] * n2 + d[3] * n3) / np.maximum(after, 1), 1.0)
+            own, at = np.unique(gram_key(gram[-length:]), return_inverse=True)
+            times = self.grams[length - 1].find(own)[1][at].astype(np.int64)
+            chance = (times - d[np.minimum(times, 3)]) / np.maximum(after, 1)[where] + rest[where] * chance
+        return np.log10(chance), np.log10((count + 1) / (total + size))[place], (count > 0)[place], first
 
     def score(self, texts: Texts) -> dict[str, np.ndarray]:
         """For each text: n_tokens, n_known, base_score and score, both log10 probabilities."""
-        names, before, first = tokens(texts)
-        seen, place = np.unique(np.r_[names, before], return_inverse=True)
-        _, count, follows, after, n1, n2, n3 = self.words.find(mix(seen))
-        word, context = place[: len(names)], place[len(names) :]
-        total, size, all_pairs = self.stats["tokens"], self.stats["words"] + 1, max(self.stats["pairs"], 1)
-
-        d = self.word_discount
-        spared = sum(d[k] * self.stats[f"words_{k}"] for k in (1, 2))
-        spared += d[3] * (self.stats["words"] - self.stats["words_1"] - self.stats["words_2"])
-        spared = spared / all_pairs if self.stats["pairs"] else 1.0
-        low = (follows - d[np.minimum(follows, 3)]) / all_pairs + spared / size
-
-        d = self.pair_discount
-        rest = np.where(after > 0, (d[1] * n1 + d[2] * n2 + d[3] * n3) / np.maximum(after, 1), 1.0)
-        pair, place = np.unique(combine(before, names), return_inverse=True)
-        times = self.pairs.find(pair)[1][place].astype(np.int64)
-        own = (times - d[np.minimum(times, 3)]) / np.maximum(after[context], 1)
-        score = np.log10(own + rest[context] * low[word])
-        base = np.log10((count + 1) / (total + size))[word]
+        score, base, known, first = self.token_scores(texts)
         return {
             "n_tokens": np.diff(first),
-            "n_known": np.add.reduceat((count > 0)[word].astype(np.int64), first[:-1]),
+            "n_known": np.add.reduceat(known.astype(np.int64), first[:-1]),
             "base_score": np.add.reduceat(base, first[:-1]),
             "score": np.add.reduceat(score, first[:-1]),
         }
 
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Count a model from all texts; NULL and empty texts are an end alone."""
+def train(docs: DataFrame, order: int = 3) -> LanguageModel:
+    """Count a model of grams of up to ``order`` words, at least two, from all texts.
+
+    NULL and empty texts are an end alone.
+    """
+    if order < 2:
+        raise ValueError("a model needs grams of two words or more")
     spark = docs.sparkSession
-    shards, folder = shard_count(spark), new_folder(spark, "language-model")
+    # More shards than partitions: a task merges them one by one, in less memory.
+    shards, folder = 2 * shard_count(spark), new_folder(spark, "language-model")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = Blocks(_PAIRS, shards, _sum_pairs(shards))
+        blocks = Blocks(_columns(order, order), shards, _sum_grams(order, shards))
         for batch in batches:
             for _, texts in slices(batch, "text"):
-                names, before, _ = tokens(texts)
-                parts = [(x >> np.uint64(16)).astype(np.uint32) for x in (before, names)]
-                lows = [(x & np.uint64(0xFFFF)).astype(np.uint16) for x in (before, names)]
-                key, n = combine(before, names), np.ones(len(names), np.uint32)
-                yield from blocks.add(key, parts[0], lows[0], parts[1], lows[1], n)
+                gram, _ = tokens(texts, order)
+                yield from blocks.add(gram_key(gram), *_pieces(gram), np.ones(len(gram[0]), np.uint32))
         yield from blocks.flush()
 
-    def merge(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        a_high, a_low, b_high, b_low, n = unpack(table, _PAIRS)
-        a, b = _join(a_high, a_low), _join(b_high, b_low)
-        key = combine(a, b)
-        order = np.argsort(key)
-        first = _starts(key[order])
-        n, one = np.add.reduceat(n[order], first), order[first]
-        key, a, b = key[one], a[one], b[one]
-        write_file(f"{folder}/pairs/{shard}.keys", key)
-        write_file(f"{folder}/pairs/{shard}.n", n.astype(np.uint32))
-        # The pairs' share in what is known of their words.
-        order = np.argsort(a)
-        first = _starts(a[order])
-        sizes = [np.add.reduceat(x[order].astype(np.int64), first) for x in (n, n == 1, n == 2, n == 3, n == 4, n > 4)]
-        none = np.zeros(len(first), np.int64)
-        begun = [mix(a[order][first]), none, none, *sizes]
-        order = np.argsort(b)
-        first = _starts(b[order])
-        none = np.zeros(len(first), np.int64)
-        ended = [mix(b[order][first]), np.add.reduceat(n[order].astype(np.int64), first), np.diff(np.r_[first, len(b)]), *[none] * 6]
-        blocks = Blocks(_WORDS, shards, _sum_words, most=1 << 62)
-        list(blocks.add(*begun))
-        list(blocks.add(*ended))
-        return pa.Table.from_batches(blocks.flush())
+    def merge(size: int):
+        def write(table: pa.Table) -> pa.Table:
+            """Write a shard's grams; returns what they tell of grams one word shorter."""
+            shard = table.column("shard")[0].as_py()
+            columns = unpack(table, _columns(size, order))
+            key, *columns = _added(size, gram_key(_words(columns[: 2 * size])), *columns)
+            gram, (n, *rest) = _words(columns[: 2 * size]), columns[2 * size :]
+            times = n
+            if size < order:
+                # Only a start comes before a start, so there occurrences count.
+                n = np.where(gram[0] == START, times, rest[0])
+            write_file(f"{folder}/{size}/{shard}.keys", key)
+            for name, values in zip(_KEPT, (n, *rest[1:]), strict=False):
+                write_file(f"{folder}/{size}/{shard}.{name}", values.astype(_KEPT[name]))
+            write_file(f"{folder}/{size}/{shard}.sizes", np.array([*((n == k).sum() for k in range(1, 5)), (n > 0).sum()], np.int64))
+            del key, columns, rest
+            # Starts alone are a context, but never follow one.
+            real = n > 0
+            gram, n, times = [w[real] for w in gram], n[real].astype(np.int64), times[real].astype(np.int64)
+            none, few = np.zeros(len(n), np.int64), np.zeros(len(n), np.uint32)
+            blocks = Blocks(_columns(size - 1, order), shards, _sum_grams(size - 1, shards), most=1 << 62)
+            begun = (none, none, n, *(x.astype(np.uint32) for x in (n == 1, n == 2, n > 2)))
+            list(blocks.add(*_added(size - 1, gram_key(gram[:-1]), *_pieces(gram[:-1]), *begun)))
+            list(blocks.add(*_added(size - 1, gram_key(gram[1:]), *_pieces(gram[1:]), times, none + 1, none, few, few, few)))
+            return pa.Table.from_batches(blocks.flush(), pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in blocks.columns)]))
+
+        return write
 
     def finish(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        key, count, before, after, n1, n2, n3, n4, n5 = _sum_words(*(c.astype(np.int64) if i else c for i, c in enumerate(unpack(table, _WORDS))))
-        write_file(f"{folder}/words/{shard}.keys", key)
-        kept = zip(_KEPT.items(), (count, before, after, n1, n2, n3 + n4 + n5), strict=True)
-        for (name, kind), values in kept:
-            write_file(f"{folder}/words/{shard}.{name}", values.astype(kind))
-        found = [count.sum(), (count > 0).sum(), before.sum(), n1.sum(), n2.sum(), n3.sum(), n4.sum()]
-        found += [(before == k).sum() for k in range(1, 5)]
-        return pa.table({s: pa.array([int(x)], pa.int64()) for s, x in zip(_STATS, found, strict=True)})
-
-    pairs = docs.select("text").mapInArrow(count, Blocks.schema(_PAIRS)).groupBy("shard").applyInArrow(merge, Blocks.schema(_WORDS))
-    stats = pairs.groupBy("shard").applyInArrow(finish, ", ".join(f"{s} long" for s in _STATS)).groupBy().sum().first()
-    stats = {s: x or 0 for s, x in zip(_STATS, stats, strict=True)}
-    return LanguageModel(Table(f"{folder}/pairs", shards, {"n": "u4"}), Table(f"{folder}/words", shards, _KEPT), stats)
+        columns = unpack(table, _columns(1, order))
+        key, _, _, *counts = _added(1, gram_key(_words(columns[:2])), *columns)
+        write_file(f"{folder}/1/{shard}.keys", key)
+        for (name, kind), values in zip(_SHORTER.items(), counts, strict=True):
+            write_file(f"{folder}/1/{shard}.{name}", values.astype(kind))
+        times, before = counts[:2]
+        write_file(f"{folder}/1/{shard}.sizes", np.array([*((before == k).sum() for k in range(1, 5)), (before > 0).sum()], np.int64))
+        return pa.table({"tokens": pa.array([int(times.sum())], pa.int64()), "words": pa.array([int((times > 0).sum())], pa.int64())})
+
+    grams = docs.select("text").mapInArrow(count, Blocks.schema(_columns(order, order)))
+    for size in range(order, 1, -1):
+        grams = grams.groupBy("shard").applyInArrow(merge(size), Blocks.schema(_columns(size - 1, order)))
+    found = grams.groupBy("shard").applyInArrow(finish, "tokens long, words long").groupBy().sum().first()
+    stats = {"tokens": found[0] or 0, "words": found[1] or 0}
+    sizes = [np.zeros(5, np.int64) for _ in range(order)]
+    for size, total in enumerate(sizes, 1):
+        for shard in range(shards):
+            total += map_file(f"{folder}/{size}/{shard}.sizes", np.int64).reshape(-1, 5).sum(0)
+    kept = [_SHORTER, *[_KEPT] * (order - 2), {"n": "u4"}]
+    return LanguageModel([Table(f"{folder}/{size}", shards, values) for size, values in enumerate(kept, 1)], sizes, stats)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:

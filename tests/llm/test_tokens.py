@@ -87,7 +87,7 @@ def test_language_model(docs, rows, no_docs):
 
 def test_probabilities_sum_to_one(docs, rows):
     """After any word, all known words and the place of unknown ones share a probability of one."""
-    model = train(docs)
+    model = train(docs, order=2)
     known = sorted({w for _, t, *_ in rows for w in re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))})
     for before in ("a", "the", "nowhere-seen"):
         texts = [f"{before} {w}".encode() for w in [*known, "never-seen-before"]]
@@ -99,15 +99,35 @@ def test_probabilities_sum_to_one(docs, rows):
         assert abs((10 ** (both - ends - start)).sum() + 10 ** _end_after(model, before) - 1) < 1e-6
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_probabilities_sum_to_one_after_several_words(docs, rows, order):
+    model = train(docs, order)
+    known = sorted({w for _, t, *_ in rows for w in re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))})
+    for before in ("", "a", "a a", "a a a a", "two words", "nowhere-seen a"):
+        texts = [before.encode(), *(f"{before} {w}".encode() for w in [*known, "never-seen-before"])]
+        score, *_, first = model.token_scores(Texts(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])))
+        # The end of the first text, and the last word of each other.
+        assert abs((10 ** score[np.r_[first[1] - 1, first[2:] - 2]]).sum() - 1) < 1e-6
+
+
+def test_context_beyond_one_word_counts(spark):
+    """What follows "b" depends on the word before it."""
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["a b c", "x b y"] * 20)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "a b c"), (2, "a b y")], "doc_id long, text string")
+    seen, other = (r.score for r in score_documents(asked, train(docs)).orderBy("doc_id").collect())
+    assert seen > other + 0.5
+
+
 def _end_after(model, word: str) -> float:
     """log10 probability of an end after a word: two texts differ by it alone."""
     found = np.maximum(_name(word), np.uint64(3))
-    pair = model.pairs.find(combine(found, np.array([END])))[1].astype(int)
-    hit, count, before, after, n1, n2, n3 = model.words.find(mix(np.r_[found, END]))
-    d, u = model.pair_discount, model.word_discount
-    spared = u[1] * model.stats["words_1"] + u[2] * model.stats["words_2"]
-    spared += u[3] * (model.stats["words"] - model.stats["words_1"] - model.stats["words_2"])
-    low = (before[1] - u[min(before[1], 3)] + spared / (model.stats["words"] + 1)) / model.stats["pairs"]
+    pair = model.grams[1].find(combine(found, np.array([END])))[1].astype(int)
+    hit, count, before, after, n1, n2, n3 = model.grams[0].find(mix(np.r_[found, END]))
+    u, d = model.discounts
+    words_1, words_2, *_ = model.sizes[0]
+    spared = u[1] * words_1 + u[2] * words_2
+    spared += u[3] * (model.stats["words"] - words_1 - words_2)
+    low = (before[1] - u[min(before[1], 3)] + spared / (model.stats["words"] + 1)) / model.sizes[1][4]
     rest = (d[1] * n1[0] + d[2] * n2[0] + d[3] * n3[0]) / after[0] if after[0] else 1.0
     return float(np.log10((pair[0] - d[min(pair[0], 3)]) / max(after[0], 1) + rest * low))
 
