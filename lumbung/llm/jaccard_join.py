@@ -7,7 +7,9 @@ between all sets below it, and leaves out a subtree when the grams that remain c
 overlap, or when the sets below are already linked to it.
 
 Sets that are equal are one node of the graph of links, however many documents have them. A group's
-links are sent as a star for each component, so a large group of copies never becomes pairs.
+links are sent as a star for each component, so a large group of copies never becomes pairs. A group too
+large for one tree is written once and cut into blocks by size; each two blocks that can have links meet in
+a tree of their own.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from lumbung.llm.shared_tables import (
 from lumbung.llm.words import Texts, combine, hash_spans, hash_windows, mix, slices, split_words, windows
 from lumbung.sources.files import delete_own
 
-#: Sets of one group that a task checks against the whole group.
+#: Sets of a block; a tree has at most two blocks.
 PROBES = 2048
 #: Groups that a task remembers.
 RECENT_GROUPS = 16
@@ -220,6 +222,15 @@ def link_group(sets: list[np.ndarray], probes: np.ndarray, percent: int, known:
     return root[place]
 
 
+def block_pairs(size: np.ndarray, percent: int, most: int) -> list[tuple[int, int]]:
+    """Where blocks of up to ``most`` sets begin that can have links with each other; sizes ascend."""
+    starts = np.arange(0, len(size), most)
+    largest = size[np.minimum(starts + most, len(size)) - 1]
+    # The first block whose largest set is large enough for the smallest of this one.
+    least = np.searchsorted(100 * largest, percent * size[starts])
+    return [(p, t) for i, p in enumerate(starts.tolist()) for t in starts[least[i] : i + 1].tolist()]
+
+
 def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -284,22 +295,35 @@ def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> Data
         # Groups of the same sets are one.
         group, once = np.unique(total[stop] - total[start], return_index=True)
         spans = zip(group.view(np.int64).tolist(), start[once].tolist(), stop[once].tolist(), strict=True)
-        rows = [(name[a:b].tobytes(), int(name[a:b].view(np.int64).min()), p, g) for g, a, b in spans for p in range(0, b - a, PROBES)]
-        members, least, probe, group = zip(*rows, strict=True) if rows else ((), (), (), ())
-        columns = {"least": least, "probe": probe, "id": group}
-        return pa.table({"members": pa.array(members, pa.binary())} | {c: pa.array(v, pa.int64()) for c, v in columns.items()})
+        rows = []
+        for g, a, b in spans:
+            least = int(name[a:b].view(np.int64).min())
+            if b - a <= PROBES:
+                rows.append((name[a:b].tobytes(), least, 0, 0, g))
+            else:
+                write_file(f"{folder}/large/{g}", name[a:b])
+                rows += [(None, least, p, t, g) for p, t in block_pairs(size[a:b], percent, PROBES)]
+        members, *columns = zip(*rows, strict=True) if rows else [()] * 5
+        columns = zip(("least", "probe", "tree", "id"), columns, strict=True)
+        return pa.table({"members": pa.array(members, pa.binary())} | {c: pa.array(v, pa.int64()) for c, v in columns})
 
     met = part.mapInArrow(prefixes, Blocks.schema(_PREFIX)).groupBy("shard")
-    met.applyInArrow(groups, "members binary, least long, probe long, id long").dropDuplicates(["id", "probe"]).write.parquet(f"{folder}/groups")
+    met.applyInArrow(groups, "members binary, least long, probe long, tree long, id long").dropDuplicates(["id", "probe", "tree"]).write.parquet(f"{folder}/groups")
     met = spark.read.parquet(f"{folder}/groups")
 
+    def block(members: bytes | None, group: int, start: int) -> np.ndarray:
+        if members is not None:
+            return np.frombuffer(members, np.uint64)
+        return np.array(map_file(f"{folder}/large/{group}", np.uint64)[start : start + PROBES])
+
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(_NAMES, shards, _distinct)
         for batch in batches:
-            yield from blocks.add(np.frombuffer(b"".join(batch.column("members").to_pylist()), np.uint64))
+            rows = zip(*(batch.column(c).to_pylist() for c in ("members", "id", "probe")), strict=True)
+            yield from blocks.add(np.concatenate([block(*row) for row in rows] or [np.zeros(0, np.uint64)]))
         yield from blocks.flush()
 
-    build_table(met.where("probe = 0").mapInArrow(names, Blocks.schema(_NAMES)), _NAMES, {}, _distinct, f"{folder}/names")
+    build_table(met.where("probe = tree").mapInArrow(names, Blocks.schema(_NAMES)), _NAMES, {}, _distinct, f"{folder}/names")
     wanted = Table(f"{folder}/names", shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -351,15 +375,18 @@ def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> Data
 
         grams: dict[int, np.ndarray] = {}
         for batch in batches:
-            for packed, probe in zip(batch.column("members").to_pylist(), batch.column("probe").to_pylist(), strict=True):
-                name = np.frombuffer(packed, np.uint64)
+            for packed, group, probe, tree in zip(*(batch.column(c).to_pylist() for c in ("members", "id", "probe", "tree")), strict=True):
+                name = block(packed, group, probe)
+                probes = np.arange(len(name))
+                if tree != probe:
+                    name = np.r_[name, block(packed, group, tree)]
                 known = np.array([top(x) for x in name.tolist()], np.uint64)
                 if (known == known[0]).all():
                     continue
-                probes = np.arange(probe, min(probe + PROBES, len(name)))
-                if met_before := [m for m in (~np.isin(name[probes], d) for d in done)]:
-                    probes = probes[min(met_before, key=np.count_nonzero)]
-                if len(name) <= PROBES:
+                # Of two blocks, only one is compared with all sets, so there every set of it counts.
+                if tree == probe:
+                    if met_before := [m for m in (~np.isin(name, d) for d in done)]:
+                        probes = probes[min(met_before, key=np.count_nonzero)]
                     done.append(name)
                 if not len(probes):
                     continue
@@ -375,8 +402,8 @@ def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> Data
         pairs = np.array([(x, top(x)) for x in parent], np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    spread = met.repartition(4 * shards, "least", "probe").sortWithinPartitions(F.octet_length("members").desc())
-    found = components(spread.select("members", "probe").mapInArrow(link, "a long, b long"))
+    spread = met.repartition(4 * shards, "least", "probe").sortWithinPartitions(F.octet_length("members").desc_nulls_first())
+    found = components(spread.select("members", "id", "probe", "tree").mapInArrow(link, "a long, b long"))
 
     # Each set's component, then the smallest document of each component.
     nodes = sets.where("n > 0").groupBy("name").agg({"doc_id": "min"}).toDF("name", "doc")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+from lumbung.llm import jaccard_join
 from lumbung.llm.jaccard_join import first_of_similar, similar_documents
 from lumbung.llm.recompression import remove_repeats
 from lumbung.llm.suffix_dedup import merge_runs, remove_earlier_strings
@@ -84,3 +85,31 @@ def test_one_of_each_group_stays(docs, rows):
     want = {i for i, _, least in _components(rows, 5, 80) if i is not None and i == least}
     assert sorted(i for i in kept if i is not None) == sorted(want)
     assert kept.count(None) == sum(r[0] is None for r in rows)
+
+
+def test_large_groups_meet_in_small_trees(spark, monkeypatch):
+    """Near copies with an edit each, and texts that grow, link as in one tree, though no tree holds them all."""
+    link = jaccard_join.link_group
+
+    def small(sets, *rest):
+        assert len(sets) <= 8
+        return link(sets, *rest)
+
+    monkeypatch.setattr(jaccard_join, "PROBES", 4)
+    monkeypatch.setattr(jaccard_join, "link_group", small)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join([*base[: 3 * k], f"own{k}", *base[3 * k + 1 :]]) for k in range(30)]
+    texts += [" ".join(f"v{i}" for i in range(n)) for n in (10, 12, 20, 23, 26, 30, 34, 50, 57, 65, 75, 100, 101)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 4, 85).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter({(i, c): 1 for i, c in _linked(texts)})
+
+
+def _linked(texts: list[str]) -> list[tuple[int, int]]:
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    root = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    return list(enumerate(root))
