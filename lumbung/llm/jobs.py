@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm.additive_model import fit_quality, quality_score
+from lumbung.llm.binary_packing import decompose_documents
 from lumbung.llm.bpe import encode_documents
 from lumbung.llm.jaccard_join import similar_documents
 from lumbung.llm.kneser_ney import score_documents, train
@@ -68,6 +69,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
 
 
+def sequences_of_binary_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into sequences of up to 2,048 tokens whose lengths are powers of two."""
+    return decompose_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing passages of 35 words found twice or more leaves of every document."""
     cleaned = remove_repeats(documents(spark, folder).select("doc_id", "text"))

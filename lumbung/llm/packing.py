@@ -65,7 +65,7 @@ class OpenSequences:
         return sequence, self.size - room
 
 
-class _Encoder:
+class ByteEncoder:
     """Packed ids of texts by a byte-level BPE vocabulary file of the ``tokenizers`` library."""
 
     def __init__(self, path: str):
@@ -91,8 +91,8 @@ class _Encoder:
 
 
 @cache
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+def byte_encoder(path: str) -> ByteEncoder:
+    return ByteEncoder(path)
 
 
 def pack_documents(
@@ -117,7 +117,7 @@ def pack_documents(
     kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequences = _encoder(tokenizer), OpenSequences(size, open_sequences)
+        encoder, sequences = byte_encoder(tokenizer), OpenSequences(size, open_sequences)
         task = TaskContext.get().partitionId() << 36
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             owner, rows, pieces = [], [], []
