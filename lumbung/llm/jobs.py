@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lumbung.llm.additive_model import fit_quality, quality_score
 from lumbung.llm.binary_packing import decompose_documents
 from lumbung.llm.bpe import encode_documents
+from lumbung.llm.centroid_clusters import cluster_vectors
 from lumbung.llm.jaccard_join import similar_documents
 from lumbung.llm.kneser_ney import score_documents, train
 from lumbung.llm.packing import pack_documents
@@ -113,3 +114,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, out of eight found in ten rounds."""
+    return cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))

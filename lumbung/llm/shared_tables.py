@@ -71,6 +71,15 @@ def map_file(uri: str, dtype: np.dtype | type | str) -> np.ndarray:
     return np.memmap(path, dtype, "r")
 
 
+def read_file(uri: str, dtype: np.dtype | type | str) -> np.ndarray:
+    """The file's content in memory; empty if there is none. For small files that are read once."""
+    store, path = _store(uri)
+    if store.get_file_info(path).type != fs.FileType.File:
+        return np.zeros(0, dtype)
+    with store.open_input_stream(path) as src:
+        return np.frombuffer(src.read(), dtype)
+
+
 def _copy(store: fs.FileSystem, path: str) -> str:
     if not hasattr(_copy, "folder"):
         _copy.folder = tempfile.mkdtemp(prefix="lumbung-tables-")
