@@ -15,6 +15,7 @@ from lumbung.llm.jaccard_join import similar_documents
 from lumbung.llm.kneser_ney import score_documents, train
 from lumbung.llm.packing import pack_documents
 from lumbung.llm.quality_trees import fit_rules, judge
+from lumbung.llm.ranked_search import rank_documents
 from lumbung.llm.recompression import remove_repeats
 from lumbung.llm.statistics import COUNTS
 from lumbung.llm.suffix_dedup import remove_earlier_strings
@@ -119,3 +120,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every embedding, out of eight found in ten rounds."""
     return cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the terms of each benchmark item best."""
+    return rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
