@@ -38,14 +38,17 @@ def apply_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its 5-word sequences.
 
-    Of rows that repeat this id one stays; documents without an id all stay.
+    Different texts that share an id all stay, as do documents without an id.
     """
     return first_of_similar(docs, gram=5, percent=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages of 35 words that documents share, and documents of which nothing is left."""
-    cleaned = remove_repeats(docs).where("text <> ''")
+    """Leave one copy of every passage of 35 words or more, and drop documents of which no word is left.
+
+    Nothing else of a text changes, so lines and program code keep their form.
+    """
+    cleaned = remove_repeats(docs, first_stays=True).where("n_removed < n_words")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

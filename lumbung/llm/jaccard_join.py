@@ -440,8 +440,9 @@ def similar_documents(docs: DataFrame, gram: int = 4, percent: int = 85) -> Data
 def first_of_similar(docs: DataFrame, gram: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that lead to a similar one with a smaller id.
 
-    Of rows that repeat an id one stays; documents without an id all stay. Texts are not shuffled: each
-    task looks its ids up in a table of the ones that stay.
+    Rows with one id and different texts are documents of their own, of which all stay if one does; of equal
+    rows one stays. Documents without an id all stay. Only texts whose id repeats are shuffled: each task
+    looks its ids up in a table of the ones that stay.
     """
     spark = docs.sparkSession
     shards, folder = shard_count(spark), new_folder(spark, "first-documents")
@@ -463,4 +464,4 @@ def first_of_similar(docs: DataFrame, gram: int = 5, percent: int = 80) -> DataF
 
     rows.__annotations__ = {"ids": pa.Array, "return": pa.Array}
     count = F.arrow_udf(rows, "long")(F.col("doc_id").cast("long"))
-    return docs.where(count == 1).unionByName(docs.where(count > 1).dropDuplicates(["doc_id"]))
+    return docs.where(count == 1).unionByName(docs.where(count > 1).dropDuplicates(["doc_id", "text"]))

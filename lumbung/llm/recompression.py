@@ -166,13 +166,77 @@ def keep_words(texts: Texts, words: Words, kept: np.ndarray) -> pa.Array:
     return pa.array([out[a : max(a, b - 1)].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()).cast(pa.string())
 
 
-def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, rounds: int = ROUNDS) -> DataFrame:
+def cut_words(texts: Texts, words: Words, kept: np.ndarray) -> pa.Array:
+    """Texts without the words that are not kept; all else stays as it is, byte for byte.
+
+    Of the white space around a cut one side stays: the one after it if that holds a line break, else the
+    one before it.
+    """
+    owner, gone = words.owner(), ~kept
+    inner = np.r_[False, owner[1:] == owner[:-1]]
+    first = np.flatnonzero(gone & ~(np.r_[False, gone[:-1]] & inner))
+    last = np.flatnonzero(gone & ~(np.r_[gone[1:], False] & np.r_[inner[1:], False]))
+    before = np.where(inner[first], words.ends[first - 1], texts.offsets[owner[first]])
+    ends = np.r_[words.starts, len(texts.data)]
+    after = np.where(np.r_[inner[1:], False][last], ends[last + 1], texts.offsets[owner[last] + 1])
+    feeds = np.flatnonzero(texts.data == 10)
+    breaks = np.searchsorted(feeds, after) > np.searchsorted(feeds, words.ends[last])
+    marks = np.zeros(len(texts.data) + 1, np.int64)
+    np.add.at(marks, np.where(breaks, before, words.starts[first]), 1)
+    np.add.at(marks, np.where(breaks, words.ends[last], after), -1)
+    stays = np.cumsum(marks)[:-1] == 0
+    ends = np.r_[0, np.cumsum(stays)][texts.offsets]
+    out = texts.data[stays]
+    return pa.array([out[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary()).cast(pa.string())
+
+
+def _places(names: np.ndarray, words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows start: a fingerprint of the text, which puts texts in order, and the word in it."""
+    total = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(names), dtype=np.uint64)]
+    text = mix(total[words.first[1:]] - total[words.first[:-1]])
+    owner = np.searchsorted(words.first, at, "right") - 1
+    return text[owner], (at - words.first[owner]).astype(np.uint32)
+
+
+def _earliest(keys: np.ndarray, text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    order = np.lexsort((word, text, keys))
+    keys, text, word = keys[order], text[order], word[order]
+    one = np.r_[True, keys[1:] != keys[:-1]] if len(keys) else np.zeros(0, bool)
+    return keys[one], text[one], word[one]
+
+
+def _first_places(docs: DataFrame, found_in, name: str) -> Table:
+    """A table of the first place of each repeated passage; ``found_in`` gives names and starts in texts."""
+    shards, folder = shard_count(docs.sparkSession), new_folder(docs.sparkSession, name)
+    columns = {"key": "u8", "text": "u8", "word": "u4"}
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = Blocks(columns, shards, _earliest)
+        for batch in batches:
+            for _, texts in slices(batch, "text"):
+                names, words = _named(texts)
+                keys, at = found_in(names, words)
+                yield from blocks.add(keys, *_places(names, words, at))
+        yield from blocks.flush()
+
+    values = {"text": "u8", "word": "u4"}
+    build_table(docs.select("text").mapInArrow(gather, Blocks.schema(columns)), columns, values, _earliest, folder)
+    return Table(folder, shards, values)
+
+
+def remove_repeats(
+    docs: DataFrame, size: int = PASSAGE_WORDS, rounds: int = ROUNDS, first_stays: bool = False
+) -> DataFrame:
     """The documents with two columns more, n_words and n_removed, and ``text`` without repeated passages.
 
     A word goes if some window of ``size`` words around it also starts anywhere else in the corpus, the
     same document included; so of two copies, both go. Windows are judged on the input. The words that
     stay are joined by single blanks. NULL and empty texts become empty; other columns stay as they are.
     Repeated rows are copies of each other.
+
+    With ``first_stays`` one copy of every passage stays where it is, in the text that comes first in an
+    order of fingerprints, and what is left of a text keeps its white space. Texts that are equal as a
+    whole then keep their passages.
     """
     symbols = _count(docs, lambda t: high_symbols(*_named(t), rounds, size).name, "symbols")
 
@@ -182,19 +246,29 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, rounds: int = ROU
 
     repeated = _count(docs, passages, "passages")
 
+    def found_in(names: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        at = candidates(names, words, symbols, size, rounds)
+        keys = name_windows(names, at, size)
+        found = repeated.find(keys)[0]
+        return keys[found], at[found]
+
+    firsts = _first_places(docs, found_in, "first-places") if first_stays else None
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch, "text"):
                 names, words = _named(texts)
-                at = candidates(names, words, symbols, size, rounds)
-                found = at[repeated.find(name_windows(names, at, size))[0]]
+                keys, found = found_in(names, words)
+                if firsts:
+                    own, first = _places(names, words, found), firsts.find(keys)[1:]
+                    found = found[(own[0] != first[0]) | (own[1] != first[1])]
                 marks = np.zeros(len(names) + 1, np.int64)
                 marks[found] += 1
                 marks[found + size] -= 1
                 kept = np.cumsum(marks)[:-1] == 0
                 removed = np.bincount(words.owner()[~kept], minlength=len(texts))
                 columns = {n: c for n, c in zip(part.schema.names, part.columns, strict=True)}
-                columns["text"] = keep_words(texts, words, kept)
+                columns["text"] = (cut_words if first_stays else keep_words)(texts, words, kept)
                 columns["n_words"] = pa.array(np.diff(words.first), pa.int64())
                 columns["n_removed"] = pa.array(removed, pa.int64())
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))

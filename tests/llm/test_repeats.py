@@ -81,10 +81,10 @@ def test_similar_documents(docs, rows, no_docs):
 
 
 def test_one_of_each_group_stays(docs, rows):
-    kept = [r.doc_id for r in first_of_similar(docs).collect()]
+    kept = Counter((r.doc_id, r.text) for r in first_of_similar(docs).collect())
     want = {i for i, _, least in _components(rows, 5, 80) if i is not None and i == least}
-    assert sorted(i for i in kept if i is not None) == sorted(want)
-    assert kept.count(None) == sum(r[0] is None for r in rows)
+    # Equal rows count once, different texts with one id each for themselves.
+    assert kept == Counter({(r[0], r[1]) for r in rows if r[0] in want}) + Counter((None, r[1]) for r in rows if r[0] is None)
 
 
 def test_large_groups_meet_in_small_trees(spark, monkeypatch):
