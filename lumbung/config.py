@@ -13,7 +13,7 @@ DEFAULT_AS_OF = date(2025, 7, 9)
 
 
 # Part of every path that outlives a session; a new layout of stored tables takes a new name.
-LAYOUT = "layout3"
+LAYOUT = "layout4"
 
 
 def as_date(value: date | str | None, default: date = DEFAULT_AS_OF) -> date:

@@ -17,22 +17,28 @@ from pyspark.sql import functions as F
 KEY_BUCKETS = 2**20
 
 
+def key_bucket(*columns: str | Column) -> Column:
+    """The bucket of a row by a hash of its columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(KEY_BUCKETS))
+
+
+def bucket_key(start: int, number: Column, bucket: Column) -> Column:
+    """The key of the ``number``-th row (from 1) of a bucket."""
+    return (F.lit(start) + (number - 1) * F.lit(KEY_BUCKETS) + bucket).cast("long")
+
+
 def assign_surrogate_keys(
     df: DataFrame,
     key: str,
     order: list[str | Column],
     start: int,
-    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Add (or replace) column ``key`` with stable unique keys, all >= ``start``.
 
     ``order`` should identify a row; rows that tie on it are interchangeable copies.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    bucket = F.pmod(F.xxhash64(*cols), F.lit(buckets))
-    numbered = df.withColumn("__bucket", bucket).withColumn(
+    numbered = df.withColumn("__bucket", key_bucket(*cols)).withColumn(
         "__n", F.row_number().over(Window.partitionBy("__bucket").orderBy(*cols))
     )
-    return numbered.withColumn(
-        key, (F.lit(start) + (F.col("__n") - 1) * F.lit(buckets) + F.col("__bucket")).cast("long")
-    ).drop("__bucket", "__n")
+    return numbered.withColumn(key, bucket_key(start, F.col("__n"), F.col("__bucket"))).drop("__bucket", "__n")

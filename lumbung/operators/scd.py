@@ -5,8 +5,8 @@ arrival order. A change row that equals its predecessor on every tracked column
 every other one opens a new version that lasts until the next one opens. The current version is
 closed when the first real change arrives. This one rule covers a daily snapshot (at most one
 change row per member) and ordered change extracts (several rows per member, applied one at a
-time), and it is two window passes over the members that have changes or a current version;
-closed history is carried over without being shuffled.
+time). Rows are shuffled and sorted once, by bucket and member: the passes that find changes, close
+versions and number new ones all follow that order. Closed history takes no part.
 
 Members absent from the changes keep their rows untouched, derived columns included, and existing
 surrogate keys never change. New versions get keys above the prior largest key.
@@ -22,7 +22,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumbung.operators.keys import assign_surrogate_keys
+from lumbung.operators.keys import bucket_key, key_bucket
 from lumbung.schemas import WAREHOUSE_SCHEMAS
 
 AUDIT_COLUMNS = ("valid_from", "valid_to", "is_current", "batch_id", "created_at", "updated_at")
@@ -64,8 +64,15 @@ class Scd2Spec:
         return [c for c in self.columns if c not in skip]
 
 
-def apply_changes(
-    prior: DataFrame,
+def apply_changes(prior: DataFrame, changes: DataFrame, spec: Scd2Spec, run_ts: datetime, **how) -> DataFrame:
+    """The complete next version of a dimension after applying ``changes`` to ``prior``: its closed
+    history and what ``changed_versions``, which takes the same options, makes of the rest."""
+    history = prior.where(~F.col("is_current")).select(*spec.columns)
+    return history.unionByName(changed_versions(current_rows(prior), changes, spec, run_ts, **how))
+
+
+def changed_versions(
+    current: DataFrame,
     changes: DataFrame,
     spec: Scd2Spec,
     run_ts: datetime,
@@ -75,7 +82,7 @@ def apply_changes(
     next_key: int = 1,
     null_safe: bool = True,
 ) -> DataFrame:
-    """The complete next version of a dimension after applying ``changes`` to ``prior``.
+    """The current versions of a dimension's members after ``changes``, and the versions closed by them.
 
     ``changes`` carries ``spec.payload``; ``valid_from`` is the date each change takes effect and
     ``order`` the columns that sequence changes of one member on the same date. New versions get
@@ -84,14 +91,12 @@ def apply_changes(
     each member in an array.
     """
     order = order or []
-    schema = WAREHOUSE_SCHEMAS[spec.table]
-    types = {f.name: f.dataType for f in schema.fields}
+    types = {f.name: f.dataType for f in WAREHOUSE_SCHEMAS[spec.table].fields}
     cols = spec.columns
     bk = spec.business_key
     order_types = {c: changes.schema[c].dataType for c in order}
 
-    history = prior.where(~F.col("is_current")).select(*cols)
-    current = prior.where(F.col("is_current")).select(
+    current = current.select(
         *cols,
         F.lit(0).alias("__src"),
         F.col("valid_from").alias("__at"),
@@ -104,58 +109,36 @@ def apply_changes(
         valid_from.cast("date").alias("__at"),
         *[F.col(c) for c in order if c not in cols],
     )
-    chain = current.unionByName(incoming)
-
-    w = Window.partitionBy(bk).orderBy("__src", "__at", *order)
+    sequence = ["__src", "__at", *order]
+    chain = current.unionByName(incoming).withColumn("__bucket", key_bucket(bk))
+    if not null_safe:
+        chain = _plainly_different(chain, spec, sequence)
+    chain = chain.repartition("__bucket")
+    w = Window.partitionBy("__bucket", bk).orderBy(*sequence)
     if null_safe:
-        differs = F.lit(False)
+        differs = F.lag("__src").over(w).isNull() | (F.col("__src") == 0)
         for c in spec.tracked:
             v = F.nullif(F.col(c), F.lit("")) if c in spec.empty_is_null else F.col(c)
             differs = differs | ~v.eqNullSafe(F.lag(v).over(w))
-        first = F.lag("__src").over(w).isNull()
-        kept = (
-            chain.withColumn("__keep", (F.col("__src") == 0) | first | differs)
-            .where("__keep")
-            .drop("__keep")
-        )
-    else:
-        kept = _plainly_different(chain, spec, ["__src", "__at", *order])
-
-    next_at = F.lead("__at").over(w)
-    kept = kept.withColumn("__next", next_at)
+        chain = chain.withColumn("__keep", differs).where("__keep").drop("__keep")
+
     is_new = F.col("__src") == 1
+    so_far = Window.partitionBy("__bucket").orderBy(bk, *sequence).rowsBetween(Window.unboundedPreceding, 0)
+    kept = chain.withColumn("__next", F.lead("__at").over(w)).withColumn("__n", F.count_if(is_new).over(so_far))
     closes = (F.col("__src") == 0) & F.col("__next").isNotNull()
+    changed = is_new | closes
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    derived = spec.derive(F.col("__at"))
-    out = kept.select(
-        *[
-            (
-                F.when(is_new, derived[c]).otherwise(F.col(c)).cast(types[c]).alias(c)
-                if c in derived
-                else F.col(c)
-            )
-            for c in cols
-            if c not in AUDIT_COLUMNS
-        ],
-        F.when(is_new, F.col("__at")).otherwise(F.col("valid_from")).alias("valid_from"),
-        F.when(is_new | closes, F.col("__next")).otherwise(F.col("valid_to")).alias("valid_to"),
-        F.when(is_new | closes, F.col("__next").isNull())
-        .otherwise(F.col("is_current"))
-        .alias("is_current"),
-        F.when(is_new, batch_id(spec.batch_prefix, run_ts))
-        .otherwise(F.col("batch_id"))
-        .alias("batch_id"),
-        F.when(is_new, ts).otherwise(F.col("created_at")).alias("created_at"),
-        F.when(is_new | closes, ts).otherwise(F.col("updated_at")).alias("updated_at"),
-        *[F.col(c) for c in order if c not in cols],
-        F.col("__at"),
-    )
-
-    existing = out.where(F.col(spec.key).isNotNull()).select(*cols)
-    fresh = assign_surrogate_keys(
-        out.where(F.col(spec.key).isNull()), spec.key, [bk, "__at", *order], start=next_key
-    ).select(*cols)
-    return history.unionByName(existing).unionByName(fresh)
+    made = {
+        **spec.derive(F.col("__at")),
+        spec.key: bucket_key(next_key, F.col("__n"), F.col("__bucket")),
+        "valid_from": F.col("__at"),
+        "batch_id": batch_id(spec.batch_prefix, run_ts),
+        "created_at": ts,
+    }
+    ended = {"valid_to": F.col("__next"), "is_current": F.col("__next").isNull(), "updated_at": ts}
+    values = {c: F.when(is_new, v).otherwise(F.col(c)) for c, v in made.items()}
+    values |= {c: F.when(changed, v).otherwise(F.col(c)) for c, v in ended.items()}
+    return kept.select(*[values.get(c, F.col(c)).cast(types[c]).alias(c) for c in cols])
 
 
 def _plainly_different(chain: DataFrame, spec: Scd2Spec, order: list[str]) -> DataFrame:

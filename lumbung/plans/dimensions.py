@@ -14,7 +14,7 @@ from lumbung.functions.business import (
 )
 from lumbung.functions.dates import age_years, days_between
 from lumbung.operators.relational import key_lookup, split_conflicts
-from lumbung.operators.scd import Scd2Spec, apply_changes, current_rows
+from lumbung.operators.scd import Scd2Spec, changed_versions
 from lumbung.plans import calendar as cal
 from lumbung.plans.context import RunContext
 from lumbung.sources.warehouse import Version
@@ -105,27 +105,28 @@ def policy_changes(ctx: RunContext, policies: DataFrame) -> DataFrame:
     """Policy rows with the keys of the current customer and product versions (looked up once,
     when a version is inserted)."""
     wh = ctx.warehouse
-    rows = key_lookup(policies, current_rows(wh.read("dim_customer")), "customer_id", "customer_key")
-    rows = key_lookup(rows, current_rows(wh.read("dim_product")), "product_id", "product_key")
+    rows = key_lookup(policies, wh.read_current("dim_customer"), "customer_id", "customer_key")
+    rows = key_lookup(rows, wh.read_current("dim_product"), "product_id", "product_key")
     return rows.withColumn("status", F.lit(None).cast("string"))
 
 
 def load_dimension(ctx: RunContext, table: str) -> DimensionLoad:
-    """Load one dimension from its source snapshot and publish the complete new version.
+    """Load one dimension from its source snapshot and publish the new version.
 
-    Snapshots are loaded in date order: one from before the newest version is refused.
+    Only current rows are read and written, with those that the load closes; older closed versions stay in
+    their files. Snapshots are loaded in date order: one from before the newest version is refused.
     """
     spec = SPECS[table]
     wh = ctx.warehouse
-    newest = wh.read(table).agg(F.max("valid_from")).first()[0] if wh.exists(table) else None
+    newest = wh.read_current(table).agg(F.max("valid_from")).first()[0] if wh.exists(table) else None
     if newest and ctx.as_of < newest:
         raise ValueError(f"{table} holds versions from {newest}; a snapshot of {ctx.as_of} is too old")
     snapshot = ctx.sources.read(SOURCE_OF[table])
     clean, conflicts = split_conflicts(snapshot, spec.business_key)
     if table == "dim_policy":
         clean = policy_changes(ctx, clean)
-    dim = apply_changes(
-        wh.read(table),
+    dim = changed_versions(
+        wh.read_current(table),
         clean,
         spec,
         ctx.run_ts,
@@ -134,7 +135,7 @@ def load_dimension(ctx: RunContext, table: str) -> DimensionLoad:
     )
     # The quarantine list goes first: a published dimension marks the load as done.
     quarantine = wh.publish(f"{table}__quarantine", conflicts, ctx.run_id)
-    version = wh.publish(table, dim, ctx.run_id, key=spec.key)
+    version = wh.publish(table, dim, ctx.run_id, key=spec.key, keep_closed=True, until=ctx.as_of)
     return DimensionLoad(version, quarantine.rows if quarantine else 0)
 
 

@@ -18,7 +18,7 @@ from lumbung.functions.business import is_status, maturity_status
 from lumbung.functions.dates import days_between, resolution_hours, year_diff
 from lumbung.operators.keys import assign_surrogate_keys
 from lumbung.operators.relational import all_present, date_key_lookup, key_lookup
-from lumbung.operators.scd import batch_id, current_rows
+from lumbung.operators.scd import batch_id
 from lumbung.plans.context import RunContext
 from lumbung.schemas import columns
 from lumbung.sources.warehouse import RESOLVED, Version
@@ -93,7 +93,7 @@ class Lookups:
         self.wh = ctx.warehouse
 
     def current(self, table: str) -> DataFrame:
-        return current_rows(self.wh.read(table))
+        return self.wh.read_current(table)
 
     def key(self, df: DataFrame, table: str, business_key, key: str, **kw) -> DataFrame:
         return key_lookup(df, self.current(table), business_key, key, **kw)

@@ -1,11 +1,15 @@
 """Small file-system operations through Hadoop's FileSystem, so they work on any store Spark reads.
 
-Only metadata work happens here (list, exists, create an empty marker, rename, delete a folder this
+Only metadata work happens here (list, exists, read or create a small file, rename, delete a folder this
 library wrote itself). Table data is always read and written by Spark.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,13 +39,52 @@ def folder_state(spark: SparkSession, path: str) -> str:
     return repr(sorted(found))
 
 
-def create_marker(spark: SparkSession, path: str) -> bool:
-    """Create an empty file; False when it already exists (so two writers never both win)."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file as text."""
     fs, p = _fs(spark, path)
-    if fs.exists(p):
-        return False
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_whole(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file; False when it already exists.
+
+    The file appears with all its text, and of several writers only one gets True.
+    """
+    passing = f"{path}.{uuid.uuid4().hex}.tmp"
+    fs, p = _fs(spark, passing)
     out = fs.create(p, False)
-    out.close()
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    try:
+        return _move_new(spark, passing, path)
+    finally:
+        fs.delete(p, False)
+
+
+def _move_new(spark: SparkSession, src: str, dst: str) -> bool:
+    """Give a file its name unless that is taken, in one step."""
+    jvm, (fs, s), (_, d) = spark.sparkContext._jvm, _fs(spark, src), _fs(spark, dst)
+    if fs.getUri().getScheme() == "file":
+        # Renaming would replace a local file; linking does not.
+        try:
+            os.link(s.toUri().getPath(), d.toUri().getPath())
+        except FileExistsError:
+            return False
+        return True
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(s, d, options)
+    except Py4JJavaError as failed:
+        if "FileAlreadyExists" in failed.java_exception.getClass().getName():
+            return False
+        raise
     return True
 
 
