@@ -9,6 +9,7 @@ not loaded again, so jobs of one session share one warehouse build.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lumbung import config
 from lumbung.operators.scd import version_as_of
-from lumbung.plans import analytics, customer_events, data_quality, dimensions, facts, kpis, marts, replay, rules, scoring
+from lumbung.plans import analytics, catch_up, customer_events, data_quality, dimensions, facts, kpis, marts, replay, rules, scoring
 from lumbung.plans import calendar as cal
 from lumbung.plans.context import RunContext
 from lumbung.plans.refresh import DIMENSION_WAVES, FACT_WAVES, load_tables, refresh, table_counts
@@ -301,6 +302,43 @@ def customer_history_as_of(
     )
 
 
+def dim_policy_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy dimension after the business-date load and every later extract, with the start dates of the
+    customer and product versions that each policy version refers to."""
+    ctx = run_context(spark, source_dir)
+    ensure_loaded(ctx, ("dim_policy",))
+    # The nightly tables stay as they are for the jobs that read them.
+    ctx = replace(ctx, warehouse=ctx.warehouse.draft("daily_extracts"))
+    catch_up.catch_up_dimensions(ctx)
+    return catch_up.policy_history(ctx)
+
+
+def warehouse_catch_up_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A warehouse of the business date brought up to the last change extract, with all facts reloaded and all
+    dashboards exported; returns the registration and claims dashboards in one table."""
+    ctx = run_context(spark, source_dir, purpose="warehouse_catch_up")
+    refresh(ctx, "full", exports=())
+    ctx, _ = catch_up.catch_up(ctx)
+    parts = [
+        marts.build_mart(mart, ctx.warehouse, ctx.as_of).select(
+            F.lit(mart).alias("mart"),
+            "year_actual",
+            "month_name",
+            "nama_product",
+            "jenis_product",
+            (F.col("kategori_premi") if mart == "registration" else F.lit(None).cast("string")).alias("kategori_premi"),
+            (F.col("claim_type") if mart == "claims" else F.lit(None).cast("string")).alias("claim_type"),
+            F.col(count).alias("row_count"),
+            F.col(amount).cast("decimal(25,2)").alias("total_amount"),
+        )
+        for mart, count, amount in (
+            ("registration", "total_registrations", "total_premium"),
+            ("claims", "total_claims", "total_claim_amount"),
+        )
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 # Data quality
 
 

@@ -47,6 +47,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         "product_id long, nama_product string, jenis_product string, manfaat string, "
         "premi_dasar decimal(12,2)"
     ),
+    "product_update": _schema(
+        "product_id long, nama_product string, jenis_product string, manfaat string, "
+        "premi_dasar decimal(12,2), extract_date date"
+    ),
     "employee": _schema(
         "employee_id long, nama string, tanggal_lahir date, alamat string, jabatan string, "
         "department string, tanggal_masuk date"
@@ -60,6 +64,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         "tanggal_berakhir date, status string, premium decimal(12,2), payment_frequency string, "
         "payment_method string, sum_assured decimal(15,2)"
     ),
+    "policy_update": _schema(
+        "policy_id string, customer_id long, product_id long, tanggal_mulai date, "
+        "tanggal_berakhir date, status string, premium decimal(12,2), payment_frequency string, "
+        "payment_method string, sum_assured decimal(15,2), extract_date date, seq long"
+    ),
     "claim": _schema(
         "claim_id string, policy_id string, claim_date date, claim_type string, "
         "claim_description string, claim_amount decimal(15,2), status string, "
