@@ -59,25 +59,32 @@ def key_lookup(
 
 
 def key_lookup_as_of(
-    df: DataFrame, versions: DataFrame, business_key: str, on_date: str, key: str
+    df: DataFrame,
+    versions: DataFrame,
+    business_key: str,
+    on_date: str,
+    key: str,
+    extra: dict[str, str] | None = None,
 ) -> DataFrame:
     """Left join to the dimension version that was in force at the end of each row's date.
 
     ``versions`` is a whole type 2 dimension. The version of a member is looked up once for each date that
     its rows name, in one ordered pass that carries the last version forward. Rows then meet the result by
     plain equality, so those of a member with very many rows can be split over tasks. Rows with a NULL
-    or unknown member, or a date before its first version, get a NULL key.
+    or unknown member, or a date before its first version, get a NULL key. ``extra`` maps further
+    dimension columns to output names.
     """
+    taken = {key: key, **(extra or {})}
     # Versions that end on the day they begin are never in force at its end.
     held = versions.where("valid_to is null or valid_to > valid_from").select(
-        F.col(business_key).alias("__bk"), F.col("valid_from").alias("__on"), F.struct(key, "valid_to").alias("__held")
+        F.col(business_key).alias("__bk"), F.col("valid_from").alias("__on"), F.struct("valid_to", *taken).alias("__held")
     )
     asked = df.where(F.col(business_key).isNotNull()).select(F.col(business_key).alias("__bk"), F.col(on_date).alias("__on"))
     steps = held.unionByName(asked.distinct(), allowMissingColumns=True)
     so_far = Window.partitionBy("__bk").orderBy("__on", F.col("__held").isNull()).rowsBetween(Window.unboundedPreceding, 0)
     found = steps.withColumn("__last", F.last("__held", ignorenulls=True).over(so_far)).where("__held is null")
     in_force = F.col("__last.valid_to").isNull() | (F.col("__on") < F.col("__last.valid_to"))
-    found = found.select("__bk", "__on", F.when(in_force, F.col(f"__last.{key}")).alias(key))
+    found = found.select("__bk", "__on", *[F.when(in_force, F.col(f"__last.{c}")).alias(n) for c, n in taken.items()])
     return df.join(found, (F.col(business_key) == F.col("__bk")) & (F.col(on_date) == F.col("__on")), "left").drop("__bk", "__on")
 
 

@@ -2,7 +2,7 @@
 
 Every load builds its rows lazily, marks rows that lack a required key as unresolved, numbers all
 rows with stable keys and writes kept and rejected rows in one pass (the rejected ones beside the
-table, for auditing). The new version is published only after the write completes, and a load
+table with the source values they came from, for auditing and for another try once a member arrives). The new version is published only after the write completes, and a load
 without any kept row leaves the previous table in place.
 """
 
@@ -11,13 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.functions.business import is_status, maturity_status
 from lumbung.functions.dates import days_between, resolution_hours, year_diff
 from lumbung.operators.keys import assign_surrogate_keys
-from lumbung.operators.relational import all_present, date_key_lookup, key_lookup
+from lumbung.operators.relational import all_present, date_key_lookup, key_lookup, key_lookup_as_of
 from lumbung.operators.scd import batch_id
 from lumbung.plans.context import RunContext
 from lumbung.schemas import columns
@@ -85,6 +85,14 @@ FACT_SPECS = {
 }
 
 
+#: Input values of a fact row, as a struct; stored for rejected rows alone.
+SOURCE = "source"
+
+
+def source_values(rows: DataFrame) -> Column:
+    return F.struct(*rows.columns).alias(SOURCE)
+
+
 class Lookups:
     """Current dimension versions and the calendar."""
 
@@ -102,6 +110,17 @@ class Lookups:
         return date_key_lookup(df, self.wh.read("dim_time"), date_col, out)
 
 
+class LookupsAsOf(Lookups):
+    """Dimension versions in force at the end of the day that column ``on_date`` of each row names."""
+
+    def __init__(self, ctx: RunContext, on_date: str):
+        super().__init__(ctx)
+        self.on_date = on_date
+
+    def key(self, df: DataFrame, table: str, business_key, key: str, *, extra=None, spread_nulls=None) -> DataFrame:
+        return key_lookup_as_of(df, self.wh.read(table), business_key, self.on_date, key, extra)
+
+
 def _audit(ctx: RunContext, prefix: str) -> list:
     ts = F.lit(ctx.run_ts).cast("timestamp_ntz")
     return [batch_id(prefix, ctx.run_ts).alias("batch_id"), ts.alias("created_at")]
@@ -120,8 +139,12 @@ def registration_input(ctx: RunContext, holders: DataFrame | None = None) -> Dat
 
 
 def claim_input(ctx: RunContext) -> DataFrame:
-    """Claim rows, exact repeats once; differing rows of one claim_id are all kept."""
-    return ctx.sources.read("claim").dropDuplicates()
+    """Claim rows, exact repeats once; differing rows of one claim_id are all kept.
+
+    A digest stands for the long description, so that free text is compared but never shuffled.
+    """
+    claims = ctx.sources.read("claim")
+    return claims.withColumn("claim_description", F.unhex(F.sha2("claim_description", 256))).dropDuplicates()
 
 
 # Source columns each fact needs. Rows sharing an id are copies, so dropping the free-text columns
@@ -151,15 +174,24 @@ def customer_service_input(ctx: RunContext) -> DataFrame:
     return ctx.sources.read("service_interaction").select(*SERVICE_COLUMNS).dropDuplicates(["service_id"])
 
 
-def registration_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFrame:
+def registration_rows(
+    ctx: RunContext, lookups: Lookups | None = None, policies: DataFrame | None = None
+) -> DataFrame:
     """One row per policy that has a policyholder row, with its keys (possibly missing).
 
     Flag and key of a customer are brought together first, so policies join customers once and a
-    customer with very many policies can be split over tasks.
+    customer with very many policies can be split over tasks. ``policies`` names the policies to take,
+    with or without a policyholder row; their flag then comes from the customer dimension.
     """
     lk = lookups or Lookups(ctx)
-    holders = lk.key(policyholders(ctx), "dim_customer", "customer_id", "customer_key")
-    rows = registration_input(ctx, holders)
+    if policies is None:
+        holders = lk.key(policyholders(ctx), "dim_customer", "customer_id", "customer_key")
+        rows = registration_input(ctx, holders)
+        source = F.struct(*POLICY_COLUMNS).alias(SOURCE)
+    else:
+        rows = lk.key(policies, "dim_customer", "customer_id", "customer_key", extra={"referral_code": "__code"})
+        rows = rows.withColumn("referral_flag", F.col("__code").isNotNull())
+        source = source_values(policies)
     rows = lk.key(rows, "dim_product", "product_id", "product_key")
     rows = lk.key(rows, "dim_policy", "policy_id", "policy_key")
     rows = lk.date_key(rows, "tanggal_mulai", "time_key")
@@ -174,15 +206,15 @@ def registration_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFr
         year_diff("tanggal_mulai", "tanggal_berakhir").alias("policy_term"),
         "referral_flag",
         *_audit(ctx, "REG_FACT"),
+        source,
     )
 
 
-def claim_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFrame:
-    """Distinct claim rows with policy, customer and date keys."""
+def claim_rows(ctx: RunContext, lookups: Lookups | None = None, claims: DataFrame | None = None) -> DataFrame:
+    """Distinct claim rows (all, or those given) with policy, customer and date keys."""
     lk = lookups or Lookups(ctx)
-    rows = lk.key(
-        claim_input(ctx), "dim_policy", "policy_id", "policy_key", extra={"customer_key": "customer_key"}
-    )
+    claims = claims if claims is not None else claim_input(ctx)
+    rows = lk.key(claims, "dim_policy", "policy_id", "policy_key", extra={"customer_key": "customer_key"})
     rows = lk.date_key(rows, "claim_date", "time_key_submitted")
     rows = lk.date_key(rows, "decision_date", "time_key_decision")
     return rows.select(
@@ -199,13 +231,18 @@ def claim_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFrame:
         is_status("status", "Rejected").alias("rejection_flag"),
         is_status("status", "Paid").alias("paid_flag"),
         *_audit(ctx, "CLAIM_FACT"),
+        source_values(claims),
     )
 
 
-def sales_activity_rows(ctx: RunContext, lookups: Lookups | None = None) -> DataFrame:
-    """One row per activity with employee, customer, product, optional programme and date keys."""
+def sales_activity_rows(
+    ctx: RunContext, lookups: Lookups | None = None, activities: DataFrame | None = None
+) -> DataFrame:
+    """One row per activity (all, or those given) with employee, customer, product, optional programme and
+    date keys."""
     lk = lookups or Lookups(ctx)
-    rows = lk.key(sales_activity_input(ctx), "dim_employee", "employee_id", "employee_key")
+    activities = activities if activities is not None else sales_activity_input(ctx)
+    rows = lk.key(activities, "dim_employee", "employee_id", "employee_key")
     rows = lk.key(rows, "dim_customer", "customer_id", "customer_key")
     rows = lk.key(rows, "dim_product", "product_id", "product_key")
     rows = lk.key(rows, "dim_marketing_program", "program_id", "program_key")
@@ -226,6 +263,7 @@ def sales_activity_rows(ctx: RunContext, lookups: Lookups | None = None) -> Data
         batch_id("SALES_FACT", ctx.run_ts).alias("batch_id"),
         F.lit(ctx.as_of).alias("snapshot_date"),
         F.lit(ctx.run_ts).cast("timestamp_ntz").alias("created_at"),
+        source_values(activities),
     )
 
 
@@ -237,14 +275,18 @@ def latest_returns(returns: DataFrame, as_of: date) -> DataFrame:
 
 
 def investment_rows(
-    ctx: RunContext, lookups: Lookups | None = None, returns: DataFrame | None = None
+    ctx: RunContext,
+    lookups: Lookups | None = None,
+    investments: DataFrame | None = None,
+    returns: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per investment with policy, customer and date keys, age and maturity status.
+    """One row per investment (all, or those given) with policy, customer and date keys, age and maturity status.
 
     The return stays NULL unless ``returns``, the table of periodic returns, is given.
     """
     lk = lookups or Lookups(ctx)
-    rows = lk.key(investment_input(ctx), "dim_policy", "policy_id", "policy_key", extra={"customer_key": "customer_key"})
+    investments = investments if investments is not None else investment_input(ctx)
+    rows = lk.key(investments, "dim_policy", "policy_id", "policy_key", extra={"customer_key": "customer_key"})
     rows = lk.date_key(rows, "investment_date", "time_key_investment")
     if returns is None:
         rows = rows.withColumn("return_percentage", F.lit(None).cast("decimal(5,2)"))
@@ -269,6 +311,7 @@ def investment_rows(
         batch_id("INVEST_FACT", ctx.run_ts).alias("batch_id"),
         ts.alias("created_at"),
         ts.alias("updated_at"),
+        source_values(investments),
     )
 
 
@@ -302,13 +345,18 @@ def service_rows_from(
         F.coalesce(F.col("follow_up_required"), F.lit(False)).alias("follow_up_required"),
         resolution_hours("interaction_date", "resolution_time", exact_hours).alias("resolution_time_hours"),
         *_audit(ctx, "CS_FACT"),
+        source_values(interactions),
     )
 
 
 def customer_service_rows(
-    ctx: RunContext, lookups: Lookups | None = None, exact_hours: bool = False
+    ctx: RunContext,
+    lookups: Lookups | None = None,
+    interactions: DataFrame | None = None,
+    exact_hours: bool = False,
 ) -> DataFrame:
-    return service_rows_from(ctx, customer_service_input(ctx), lookups, exact_hours)
+    interactions = interactions if interactions is not None else customer_service_input(ctx)
+    return service_rows_from(ctx, interactions, lookups, exact_hours)
 
 
 INPUTS = {
@@ -331,8 +379,9 @@ ROW_BUILDERS = {
 def keyed_fact(rows: DataFrame, spec: FactSpec, start: int = 1) -> DataFrame:
     """Fact rows with a resolved flag and stable surrogate keys, in table column order."""
     flagged = rows.withColumn(RESOLVED, all_present(list(spec.required)))
+    flagged = flagged.withColumn(SOURCE, F.when(~F.col(RESOLVED), F.col(SOURCE)))
     keyed = assign_surrogate_keys(flagged, spec.key, list(spec.order), start=start)
-    return keyed.select(*columns(spec.table), RESOLVED)
+    return keyed.select(*columns(spec.table), RESOLVED, SOURCE)
 
 
 def load_fact(ctx: RunContext, table: str, rows: DataFrame | None = None) -> Version | None:

@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 
 from lumbung import config
 from lumbung.operators.scd import version_as_of
-from lumbung.plans import analytics, catch_up, customer_events, data_quality, dimensions, facts, kpis, marts, replay, rules, scoring
+from lumbung.plans import (
+    analytics,
+    catch_up,
+    customer_events,
+    data_quality,
+    facts,
+    kpis,
+    late_members,
+    marts,
+    replay,
+    rules,
+    scoring,
+)
 from lumbung.plans import calendar as cal
 from lumbung.plans.context import RunContext
 from lumbung.plans.refresh import DIMENSION_WAVES, FACT_WAVES, load_tables, refresh, table_counts
@@ -339,6 +351,18 @@ def warehouse_catch_up_refresh(spark: SparkSession, source_dir: str) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
+def fact_late_member_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row that the business-date fact loads dropped, the keys it lacked, and the day on which the change
+    extracts brought them."""
+    ctx = _full(spark, source_dir)
+    # The nightly tables stay as they are for the jobs that read them.
+    ctx = replace(ctx, warehouse=ctx.warehouse.draft("late_members"))
+    late_members.keep_all_rejects(ctx)
+    catch_up.catch_up_dimensions(ctx)
+    late_members.recover_rejects(ctx, catch_up.extract_days(ctx))
+    return late_members.reject_report(ctx)
+
+
 # Data quality
 
 

@@ -18,7 +18,8 @@ Layout below the warehouse root::
         current=true/, current=false/          current and closed versions of dimension members
 
 Closed versions never change again. A load may add those that it closes and leave earlier files alone, so
-a version of a dimension names one folder of current rows and any number of closed ones.
+a version of a dimension names one folder of current rows and any number of closed ones. In the same way
+rows can be added to a fact.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +55,14 @@ class Version:
     max_key: int | None
     rejected: int | None  # None for tables without a reject split
     folder: str
-    closed: tuple[str, ...] = ()  # folders of closed versions, in those of earlier loads too
+    closed: tuple[str, ...] = ()  # folders of rows that never change again, in those of earlier loads too
     closed_rows: int = 0
     until: str | None = None  # last day whose change extract is in (ISO date)
 
     @property
     def paths(self) -> list[str]:
         if self.rejected is not None:
-            return [f"{self.folder}/{RESOLVED}=true"]
+            return [f"{self.folder}/{RESOLVED}=true", *self.closed]
         if self.table in DIMENSIONS:
             return [f"{self.folder}/{CURRENT}=true", *self.closed]
         return [self.folder]
@@ -175,7 +177,9 @@ class Warehouse:
             return self.spark.read.parquet(*paths)
         if table not in FACT_DATES:
             return self.spark.read.schema(schema).parquet(*paths)
-        rows = self.spark.read.schema(StructType([*schema.fields]).add(MONTH, IntegerType())).parquet(*paths)
+        by_month = self.spark.read.schema(StructType([*schema.fields]).add(MONTH, IntegerType()))
+        # Each load has month folders of its own.
+        rows = reduce(DataFrame.unionByName, map(by_month.parquet, paths))
         if since:
             day = since.year * 10000 + since.month * 100 + since.day
             rows = rows.where((F.col(MONTH) >= day // 100) & (F.col(FACT_DATES[table]) >= day))
@@ -197,8 +201,39 @@ class Warehouse:
     def read_rejected(self, table: str) -> DataFrame:
         """Rows of the last fact load that were rejected for a missing required key."""
         load = self.last_load(table)
-        split = load is not None and load.rejected is not None
-        return self._read_paths(table, [f"{load.folder}/{RESOLVED}=false"] if split else [])
+        return self._read_paths(table, [f"{load.folder}/{RESOLVED}=false"] if load and load.rejected else [])
+
+    def rejected_as_written(self, table: str) -> DataFrame | None:
+        """Those rows with all columns that the load wrote; None if it rejected nothing."""
+        load = self.last_load(table)
+        return self.spark.read.parquet(f"{self.root}/{load.folder}/{RESOLVED}=false") if load and load.rejected else None
+
+    def add_rows(self, table: str, df: DataFrame, run_id: str, *, key: str) -> Version | None:
+        """Publish further rows of a fact; those it has stay in their files, and its last load in the books."""
+        before = self._entry(table)
+        folder = f"{table}/v/{run_id}-{uuid.uuid4().hex[:8]}"
+        month = F.floor(F.col(FACT_DATES[table]) / 100).cast("int")
+        df.withColumn(RESOLVED, F.lit(True)).withColumn(MONTH, month).write.partitionBy(RESOLVED, MONTH).parquet(f"{self.root}/{folder}")
+        rows, max_key = self._written_stats(f"{self.root}/{folder}", key, RESOLVED)
+        if not rows:
+            files.delete_own(self.spark, f"{self.root}/{folder}")
+            return before.head
+        held = before.head or Version(table, run_id, 0, None, 0, folder)
+        paths = held.paths if before.head else []
+        added = replace(held, rows=held.rows + rows["true"], max_key=max(max_key, held.max_key or 0), folder=folder, closed=tuple(paths))
+        self._publish_entry(table, before, Entry(added, before.last))
+        return added
+
+    def _publish_entry(self, table: str, before: Entry, after: Entry) -> None:
+        """Publish what a load made of a table that it found as ``before``."""
+
+        def change(tables: dict[str, Entry]) -> dict[str, Entry]:
+            if tables.get(table, Entry()) != before:
+                files.delete_own(self.spark, f"{self.root}/{(after.last if after.last != before.last else after.head).folder}")
+                raise RuntimeError(f"another load of {table} was published while this one ran")
+            return {table: after}
+
+        self._add_catalogue(change)
 
     def max_key(self, table: str) -> int:
         head = self.head(table)
@@ -271,12 +306,5 @@ class Warehouse:
         day = until.isoformat() if until else None
         load = Version(table, run_id, kept + closed_rows, largest, rejected, folder, closed, closed_rows, day)
         after = Entry(head if keeps_previous else load, load)
-
-        def change(tables: dict[str, Entry]) -> dict[str, Entry]:
-            if tables.get(table, Entry()) != before:
-                files.delete_own(self.spark, f"{self.root}/{folder}")
-                raise RuntimeError(f"another load of {table} was published while this one ran")
-            return {table: after}
-
-        self._add_catalogue(change)
+        self._publish_entry(table, before, after)
         return None if keeps_previous else load
