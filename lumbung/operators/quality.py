@@ -46,13 +46,28 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def compact(df: DataFrame, keep: Iterable[str] = ()) -> list[Column]:
+    """Columns that tell rows apart as well as all their columns do, with one digest for all texts.
+
+    Long free text is then compared without being shuffled. ``keep`` names texts to leave as they are.
+    """
+    keep = set(keep)
+    texts = [f.name for f in df.schema if f.dataType.typeName() == "string" and f.name not in keep]
+    others = [F.col(c) for c in df.columns if c not in texts]
+    if not texts:
+        return others
+    # With its length before it no text can run into the next one.
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in texts]
+    return [*others, F.unhex(F.sha2(F.concat(*parts), 256)).alias("__texts")]
+
+
 def key_profile(name: str, df: DataFrame, key: str) -> DataFrame:
     """Repeated keys, exact repeated rows and keys carried by differing rows, for one table.
 
     Rows are first collapsed to distinct rows with their multiplicity (map-side, so a heavily
     repeated row costs little), then to keys. NULL keys and NULL fields compare as equal.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    distinct_rows = df.groupBy(*compact(df, keep=[key])).agg(F.count(F.lit(1)).alias("__n"))
     per_key = distinct_rows.groupBy(key).agg(
         F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__variants")
     )
@@ -97,7 +112,8 @@ def foreign_keys(tables: dict[str, DataFrame], references: list[tuple[str, str,
 
 def rule_violations(name: str, df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Rows of a table (distinct rows once) breaking each rule; a NULL outcome is no violation."""
-    stats = df.dropDuplicates().agg(*[F.count_if(cond).alias(r) for r, cond in rules.items()])
+    broken = df.select(*compact(df), *[cond.alias(r) for r, cond in rules.items()]).dropDuplicates()
+    stats = broken.agg(*[F.count_if(r).alias(r) for r in rules])
     return stats.select(F.lit(name).alias("table_name"), _stack(list(rules), "rule", "violations")).select(
         "table_name", "rule", F.col("violations").cast("long")
     )

@@ -23,6 +23,7 @@ from lumbung.plans import (
     customer_events,
     data_quality,
     facts,
+    insights,
     kpis,
     late_members,
     marts,
@@ -174,8 +175,11 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     ctx = _full(spark, source_dir)
-    refresh(ctx, "full", exports=(name,))
-    return marts.build_mart(name, ctx.warehouse, ctx.as_of)
+    # The file and the answer come from one computation; a dashboard is small.
+    config.checkpoint_root(spark)
+    mart = marts.build_mart(name, ctx.warehouse, ctx.as_of).checkpoint()
+    dated_export(mart, f"{ctx.warehouse.root}/exports", name, ctx.as_of)
+    return mart
 
 
 def mart_registration_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -498,6 +502,28 @@ def policy_sales_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_events.policy_sales_attribution(src.read("insurance_policy"), src.read("sales_activity"))
 
 
+def cross_sell_recommendation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three products that fit each customer's own best."""
+    src = SourceTables(spark, source_dir)
+    return insights.cross_sell_recommendation(src.read("insurance_policy"), src.read("insurance_product"))
+
+
+def sales_funnel_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many first contacts of each marketing programme go on to each stage of a sale, and how fast."""
+    return insights.sales_funnel_conversion(SourceTables(spark, source_dir).read("sales_activity"))
+
+
+def service_contact_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service contacts grouped into cases that end after a week of silence."""
+    return insights.service_contact_cases(SourceTables(spark, source_dir).read("service_interaction"))
+
+
+def investment_portfolio_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value of the investments held at every month-end, by fund type."""
+    src = SourceTables(spark, source_dir)
+    return insights.investment_portfolio_monthly(src.read("investment"), src.read("investment_return"), config.DEFAULT_AS_OF)
+
+
 def claim_rejection_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejection probability of open claims, learned from the archive of decided claims."""
     src = SourceTables(spark, source_dir)
