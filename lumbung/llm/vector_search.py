@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by largest inner product, over balanced posting lists.
 
 Vectors are grouped around centroids; a vector near the border of several groups is filed in each of
-them. A query reads every list whose distance is within a ratio of the best, and all lists as close as those
-of the best vectors of a sample, so that it never comes back with fewer neighbours than there are. What
-scores below the best of the sample is dropped where it is read. Lists too long for one task are cut into
-chunks, so one very common vector cannot hold a task up.
+them. A graph in every worker's memory links each centroid to those around it. A query walks this graph to the
+closest centroid and on to every one within a ratio of that distance, and reads their lists. The ratio is learned
+from sampled vectors whose neighbours are known. A query whose lists hold fewer vectors than it asks for reads
+all lists as close as those of the best sampled vectors instead, so it never comes back with fewer neighbours
+than there are. What scores below the best of the sample is dropped where it is read. Lists too long for one
+task are cut into chunks, so one very common vector cannot hold a task up.
 
 One component more turns the largest inner product into the smallest distance: vectors are scaled to at
 most unit length and filled up to it.
@@ -30,10 +32,14 @@ SAMPLE, CHUNK = 40_000, 4_000
 LIST_SIZE, MOST_LISTS = 400, 4_096
 #: A vector is also filed with centroids up to this many times as far as its closest, at most so many.
 BORDER_RATIO, COPIES = 1.04, 3
-#: Lists are read up to this many times as far as the closest centroid.
-SEARCH_RATIO = 1.3
+#: Share of the sample's known neighbours whose lists the learned ratio takes in, and sampled vectors to learn from.
+AIM, ASKED = 0.96, 2_000
+#: Centroids that each one is linked to at least, and centroids from which every walk starts.
+LINKS, ENTRIES = 24, 128
 #: Queries that are sent together, and pairs of a query and a vector that are scored at once.
 BLOCK, PAIRS = 2_048, 1 << 16
+#: Queries that walk the graph together.
+WALKS = 256
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -55,11 +61,56 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 12) -> np.ndarra
     return centres
 
 
+def link_centres(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links both ways between each centre and the closest others, and the closest of those before it.
+
+    The latter make one graph of all. Returns where each centre's links begin, and the centres linked to.
+    """
+    pairs = []
+    for i in range(0, len(centres), 512):
+        away = _distances(centres[i : i + 512], centres)
+        own = np.arange(i, i + len(away))
+        away[own - i, own] = np.inf
+        near = np.argsort(away, axis=1)[:, :LINKS]
+        away[np.arange(len(centres)) >= own[:, None]] = np.inf
+        near = np.c_[near, away.argmin(1)]
+        pairs.append(np.stack([np.repeat(own, near.shape[1]), near.ravel()]))
+    a, b = np.concatenate(pairs, axis=1)
+    a, b = np.unique(np.stack([np.r_[a, b], np.r_[b, a]])[:, np.r_[a, b] != np.r_[b, a]], axis=1)
+    return np.searchsorted(a, np.arange(len(centres) + 1)), b
+
+
 @dataclass
 class Centroids:
-    """Centres of the lists."""
+    """Centres of the lists, and the graph that links them."""
 
     centres: np.ndarray
+    first: np.ndarray
+    links: np.ndarray
+
+    def within(self, queries: np.ndarray, ratio: float) -> np.ndarray:
+        """Which centres each query finds within ``ratio`` times the distance of the closest one.
+
+        Links are followed from every centre within that distance, and from the closest so far, until no
+        further one turns up.
+        """
+        away, passed = np.full((len(queries), len(self.centres)), np.inf), np.zeros((len(queries), len(self.centres)), bool)
+        start = np.unique(np.linspace(0, len(self.centres) - 1, ENTRIES).astype(int))
+        away[:, start] = _distances(queries, self.centres[start])
+        while True:
+            near = away <= ratio * away.min(1)[:, None] + 1e-9
+            who, at = np.nonzero(near & ~passed)
+            if not len(who):
+                return near
+            passed[who, at] = True
+            new = np.zeros_like(near)
+            size = self.first[at + 1] - self.first[at]
+            place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            new[np.repeat(who, size), self.links[np.repeat(self.first[at], size) + place]] = True
+            who, at = np.nonzero(new & np.isinf(away))
+            for i in range(0, len(who), PAIRS):
+                apart = queries[who[i : i + PAIRS]] - self.centres[at[i : i + PAIRS]]
+                away[who[i : i + PAIRS], at[i : i + PAIRS]] = np.sqrt(np.einsum("ij,ij->i", apart, apart))
 
     def nearest(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The lists that each vector is filed in."""
@@ -71,7 +122,10 @@ class Centroids:
 
 @dataclass
 class Sample:
-    """Some of the vectors, one for each id in the order of ids, and the list closest to each."""
+    """Some of the vectors, one for each id in the order of ids, and the lists that each is filed in.
+
+    The closest list comes first, and again where there are fewer than ``COPIES``.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -93,10 +147,37 @@ class Sample:
             found[same, own[same]] = -np.inf
             best = np.argpartition(found, -k, axis=1)[:, -k:]
             score[i : i + step] = np.take_along_axis(found, best, 1).min(1)
-            reach[i : i + step] = np.take_along_axis(away[i : i + step], self.lists[best], 1).max(1)
+            reach[i : i + step] = np.take_along_axis(away[i : i + step], self.lists[best, 0], 1).max(1)
         return score, reach
 
 
+def learn_ratio(sample: Sample, centroids: Centroids, k: int, total: int) -> float:
+    """How far lists must be read, as a multiple of the closest one's distance, to take in enough neighbours.
+
+    Of ``total`` vectors the k nearest to a query are about as close as the k * sample / total nearest of
+    the sample, so those are the neighbours to learn from.
+    """
+    asked = np.linspace(0, len(sample.ids) - 1, min(ASKED, len(sample.ids))).astype(int)
+    known = max(1, round(k * len(sample.ids) / max(total, 1)))
+    if len(sample.ids) <= known:
+        return np.inf
+    needed = []
+    for part in np.array_split(asked, max(1, len(asked) * len(sample.ids) >> 22)):
+        found = sample.vectors[part] @ sample.vectors.T
+        found[np.arange(len(part)), part] = -np.inf
+        best = np.argpartition(found, -known, axis=1)[:, -known:]
+        away = _distances(_asked(sample.vectors[part]), centroids.centres)
+        # One of a neighbour's lists is enough to find it.
+        closest = away[np.arange(len(part))[:, None, None], sample.lists[best]].min(2)
+        needed.append((closest / np.maximum(away.min(1), 1e-9)[:, None]).ravel())
+    return float(np.quantile(np.concatenate(needed), AIM))
+
+
+def _asked(x: np.ndarray) -> np.ndarray:
+    """Queries among the filled vectors: of unit length, with nothing in the component that fills up."""
+    return np.c_[x / np.linalg.norm(x, axis=1)[:, None], np.zeros(len(x))]
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -121,13 +202,14 @@ def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tupl
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, ratio: float = SEARCH_RATIO, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame, queries: DataFrame, k: int = 20, ratio: float | None = None, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
     """The ``k`` vectors found with the largest inner product for each query, other than itself.
 
     Returns query_id, rank from 1, vec_id and score, the inner product in double precision; ties go to
     the smaller id. Rows without an id or vector, with a zero vector, with a missing or non-finite
     component or with another length than most vectors take no part. Of a repeated id, the best row counts.
+    ``ratio`` says how many times as far as the closest centroid lists are read; it is learned if not given.
     """
     spark = vectors.sparkSession
 
@@ -148,10 +230,13 @@ def nearest_vectors(
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
     count = max(1, min(length["rows"] // LIST_SIZE, MOST_LISTS, sample.num_rows // 8))
     drawn = _matrix(sample["v"])
-    centroids = Centroids(fit_centroids(_filled(drawn, longest), count))
+    centres = fit_centroids(_filled(drawn, longest), count)
+    centroids = Centroids(centres, *link_centres(centres))
     known, once = np.unique(sample["id"].to_numpy(), return_index=True)
-    closest = [x[0] for i in range(0, len(once), 2048) for x in centroids.nearest(_filled(drawn[once[i : i + 2048]], longest))]
-    known = Sample(known, drawn[once], np.array(closest))
+    filed = [x for i in range(0, len(once), 2048) for x in centroids.nearest(_filled(drawn[once[i : i + 2048]], longest))]
+    filed = [np.r_[x, np.full(COPIES - len(x), x[0])] for x in filed]
+    known = Sample(known, drawn[once], np.array(filed))
+    ratio = ratio or learn_ratio(known, centroids, k, length["rows"])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (b.slice(i, 2048) for b in batches for i in range(0, b.num_rows, 2048)):
@@ -163,22 +248,26 @@ def nearest_vectors(
     rows.mapInArrow(file, "list int, id long, v array<double>").write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
     # At most one count for each centroid.
-    chunks = np.ones(count, np.int64)
+    held = np.zeros(count, np.int64)
     for row in lists.groupBy("list").count().collect():
-        chunks[row["list"]] = -(-row["count"] // CHUNK)
+        held[row["list"]] = row["count"]
+    chunks = np.maximum(-(-held // CHUNK), 1)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Most queries read many lists, so vectors are written once and lists get places in that file.
+        # A query reads many lists, so vectors are written once and lists get places in that file.
         for part in (b.slice(i, BLOCK) for b in batches for i in range(0, b.num_rows, BLOCK)):
             ids, x = part.column("id").to_numpy(), _matrix(part.column("v"))
-            size = np.linalg.norm(x, axis=1)
-            away = _distances(np.c_[x / size[:, None], np.zeros(len(x))], centroids.centres)
+            unit = _asked(x)
+            near = np.concatenate([centroids.within(unit[i : i + WALKS], ratio) for i in range(0, len(x), WALKS)])
+            away = _distances(unit, centroids.centres)
             floor, reach = known.floor(ids, x, away, k)
+            # A vector may be filed several times, and the query's own does not count.
+            few = near @ held <= COPIES * (k + 1)
+            near[few] |= away[few] <= np.maximum(reach, away.min(1))[few, None] + 1e-6
             block = f"{folder}/queries/{uuid.uuid4().hex}"
             # A little less, as sums of products differ in their last digits with the order of adding.
-            write_file(block, ids, floor - 1e-9 * longest * size, x)
-            reach = np.maximum(reach, ratio * away.min(1)) + 1e-6
-            own, who = np.nonzero((away <= reach[:, None]).T)
+            write_file(block, ids, floor - 1e-9 * longest * np.linalg.norm(x, axis=1), x)
+            own, who = np.nonzero(near.T)
             own, first = np.unique(own, return_index=True)
             who = [w.tobytes() for w in np.split(who.astype(np.uint16), first[1:])]
             found = [(c, n, block, w) for c, w in zip(own.tolist(), who, strict=True) for n in range(chunks[c])]

@@ -44,6 +44,19 @@ def test_every_list_within_the_ratio_is_read(spark, monkeypatch):
     assert set(zip(found.query_id, found.vec_id)) == want
 
 
+def test_walk_finds_the_lists_within_the_ratio_and_leaves_the_others():
+    """Hundreds of centres in groups: what the walk finds is what comparing with every centre would."""
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(600, 16)) + 6 * draw.normal(size=(12, 16))[np.arange(600) % 12]
+    graph = vector_search.Centroids(centres, *vector_search.link_centres(centres))
+    queries = centres[::7] + 0.3 * draw.normal(size=(86, 16))
+    away = np.linalg.norm(queries[:, None] - centres, axis=2)
+    near = away <= 1.5 * away.min(1)[:, None]
+    found = graph.within(queries, 1.5)
+    assert (found & near).sum() >= 0.98 * near.sum() and found.mean() < 0.1
+    assert graph.within(queries, 1e9).all()
+
+
 def test_query_in_a_small_remote_group_gets_all_neighbours(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LIST_SIZE", 12)
     x = np.random.default_rng(4).normal(size=(1200, 8))
