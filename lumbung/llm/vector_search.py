@@ -131,24 +131,29 @@ class Sample:
     vectors: np.ndarray
     lists: np.ndarray
 
-    def floor(self, ids: np.ndarray, queries: np.ndarray, away: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """A score that ``k`` vectors other than the query reach, and how far away their lists are.
+    def best(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, read: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A score that ``k`` vectors other than the query reach, and the lists closest to those vectors.
 
-        ``away`` has each query's distance from every list.
+        ``read`` says which lists each query reads; other vectors then do not count. The score is minus infinity
+        where there are fewer vectors.
         """
-        score, reach = np.full(len(ids), -np.inf), np.full(len(ids), np.inf)
+        score, lists = np.full(len(ids), -np.inf), np.zeros((len(ids), k), np.int64)
         if len(self.ids) <= k:
-            return score, reach
+            return score, lists
         step = max(1, (1 << 22) // len(self.ids))
         for i in range(0, len(ids), step):
             found = queries[i : i + step] @ self.vectors.T
             own = np.minimum(np.searchsorted(self.ids, ids[i : i + step]), len(self.ids) - 1)
             same = np.flatnonzero(self.ids[own] == ids[i : i + step])
             found[same, own[same]] = -np.inf
+            if read is not None:
+                found[~np.logical_or.reduce([read[i : i + step, c] for c in self.lists.T])] = -np.inf
             best = np.argpartition(found, -k, axis=1)[:, -k:]
             score[i : i + step] = np.take_along_axis(found, best, 1).min(1)
-            reach[i : i + step] = np.take_along_axis(away[i : i + step], self.lists[best, 0], 1).max(1)
-        return score, reach
+            lists[i : i + step] = self.lists[best, 0]
+        return score, lists
 
 
 def learn_ratio(sample: Sample, centroids: Centroids, k: int, total: int) -> float:
@@ -259,11 +264,14 @@ def nearest_vectors(
             ids, x = part.column("id").to_numpy(), _matrix(part.column("v"))
             unit = _asked(x)
             near = np.concatenate([centroids.within(unit[i : i + WALKS], ratio) for i in range(0, len(x), WALKS)])
-            away = _distances(unit, centroids.centres)
-            floor, reach = known.floor(ids, x, away, k)
             # A vector may be filed several times, and the query's own does not count.
-            few = near @ held <= COPIES * (k + 1)
-            near[few] |= away[few] <= np.maximum(reach, away.min(1))[few, None] + 1e-6
+            few = np.flatnonzero(near @ held <= COPIES * (k + 1))
+            if len(few):
+                away, (score, lists_of) = _distances(unit[few], centroids.centres), known.best(ids[few], x[few], k)
+                reach = np.where(np.isinf(score), np.inf, np.take_along_axis(away, lists_of, 1).max(1))
+                near[few] |= away <= reach[:, None] + 1e-6
+            # Only what is read counts here, so that at least k vectors pass wherever the sample has them.
+            floor = known.best(ids, x, k, near)[0]
             block = f"{folder}/queries/{uuid.uuid4().hex}"
             # A little less, as sums of products differ in their last digits with the order of adding.
             write_file(block, ids, floor - 1e-9 * longest * np.linalg.norm(x, axis=1), x)

@@ -21,6 +21,7 @@ def test_nearest_vectors(spark):
     assert sorted(found.query_id.unique()) == list(range(0, 1500, 20))
     for query, part in found.groupby("query_id"):
         part = part.sort_values("rank")
+        assert part["rank"].tolist() == list(range(1, 21))
         score = (wide * wide[query]).sum(1)
         assert np.allclose(part.score, score[part.vec_id]) and query not in set(part.vec_id)
         assert list(zip(-part.score, part.vec_id)) == sorted(zip(-part.score, part.vec_id))
@@ -57,6 +58,16 @@ def test_walk_finds_the_lists_within_the_ratio_and_leaves_the_others():
     assert graph.within(queries, 1e9).all()
 
 
+def test_queries_that_miss_some_neighbours_still_get_enough(spark, monkeypatch):
+    """With many small lists and a narrow ratio, vectors further away take the place of those not read."""
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 25)
+    x = np.random.default_rng(9).normal(size=(4000, 24))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), ratio=1.1).groupBy("query_id").count().toPandas()
+    assert len(found) == 200 and (found["count"] == 20).all()
+
+
 def test_query_in_a_small_remote_group_gets_all_neighbours(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LIST_SIZE", 12)
     x = np.random.default_rng(4).normal(size=(1200, 8))
