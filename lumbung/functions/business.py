@@ -68,12 +68,6 @@ def safe_ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double")).cast("double")
 
 
-def exact_avg(c: Column | str) -> Column:
-    """Average as a double: the exact sum (decimal or long) over the count of non-NULL values."""
-    x = _col(c)
-    return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double")).cast("double")
-
-
 def flag_count(flag: Column | str) -> Column:
     """Rows where the flag is true; NULL flags count as false."""
     return F.count_if(F.coalesce(_col(flag), F.lit(False))).cast("long")

@@ -177,7 +177,7 @@ def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     ctx = _full(spark, source_dir)
     # The file and the answer come from one computation; a dashboard is small.
     config.checkpoint_root(spark)
-    mart = marts.build_mart(name, ctx.warehouse, ctx.as_of).checkpoint()
+    mart = marts.build_mart(name, ctx.warehouse, ctx.as_of, stored=True).checkpoint()
     dated_export(mart, f"{ctx.warehouse.root}/exports", name, ctx.as_of)
     return mart
 

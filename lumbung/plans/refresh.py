@@ -131,7 +131,7 @@ def refresh(
     out_dir = export_dir or f"{ctx.warehouse.root}/exports"
 
     def export(name: str) -> str:
-        df = marts.build_mart(name, ctx.warehouse, ctx.as_of, months_lookback)
+        df = marts.build_mart(name, ctx.warehouse, ctx.as_of, months_lookback, stored=True)
         return dated_export(df, out_dir, name, ctx.as_of)
 
     paths = run_concurrently([lambda n=n: export(n) for n in exports]) if exports else []

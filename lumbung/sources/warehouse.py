@@ -166,7 +166,21 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.head(table) is not None
 
-    def _read_paths(self, table: str, paths: list[str], since: date | None = None) -> DataFrame:
+    def month_folders(self, table: str) -> dict[int, list[str]]:
+        """The folders that hold each month's rows of a fact; they change whenever its rows do."""
+        head, found = self.head(table), {}
+        for path in sorted(head.paths) if head else []:
+            for name in files.list_names(self.spark, f"{self.root}/{path}"):
+                if name.startswith(f"{MONTH}="):
+                    # Rows without a date lie in a folder that is not named for a number.
+                    month = name.removeprefix(f"{MONTH}=")
+                    if month.isdecimal():
+                        found.setdefault(int(month), []).append(path)
+        return found
+
+    def _read_paths(
+        self, table: str, paths: list[str], since: date | None = None, months: list[int] | None = None
+    ) -> DataFrame:
         schema = WAREHOUSE_SCHEMAS.get(table)
         paths = [p for p in (f"{self.root}/{p}" for p in paths) if files.exists(self.spark, p)]
         if not paths:
@@ -183,15 +197,18 @@ class Warehouse:
         if since:
             day = since.year * 10000 + since.month * 100 + since.day
             rows = rows.where((F.col(MONTH) >= day // 100) & (F.col(FACT_DATES[table]) >= day))
+        if months is not None:
+            rows = rows.where(F.col(MONTH).isin(months))
         return rows.select(*schema.fieldNames())
 
-    def read(self, table: str, since: date | None = None) -> DataFrame:
+    def read(self, table: str, since: date | None = None, months: list[int] | None = None) -> DataFrame:
         """The published rows of ``table``; an empty frame with its schema if never published.
 
-        ``since`` leaves out fact rows of earlier days, whose months are then not read.
+        ``since`` leaves out fact rows of earlier days, and ``months`` (as yyyymm) those of other months; what
+        is left out is not read.
         """
         head = self.head(table)
-        return self._read_paths(table, head.paths if head else [], since)
+        return self._read_paths(table, head.paths if head else [], since, months)
 
     def read_current(self, table: str) -> DataFrame:
         """The current versions of a dimension's members; files of closed ones are not opened."""
