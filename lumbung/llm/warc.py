@@ -12,21 +12,38 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)")
-_BLOCK = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
-_TAG = re.compile(r"<[/!?a-zA-Z][^>]*>?")
-_TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
-_LINK = re.compile(r"""(?i)<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+from pyspark.sql import functions as F
+
+#: The rest of a tag. A > in a quoted value does not end it.
+_REST = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+>?"""
+_HIDDEN = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]){_REST}.*?(?:</\1\s*>|\Z)")
+_BLOCKS = (
+    "address|article|aside|blockquote|body|br|caption|center|dd|details|dialog|dir|div|dl|dt|fieldset|figcaption|figure|"
+    "footer|form|h[1-6]|head|header|hgroup|hr|html|legend|li|main|menu|nav|ol|p|pre|search|section|summary|table|"
+    "tbody|td|tfoot|th|thead|title|tr|ul"
+)
+_BLOCK = re.compile(rf"(?i)</?(?:{_BLOCKS})(?=[\s/>]){_REST}")
+_TAG = re.compile(rf"<[/!?a-zA-Z]{_REST}")
+_TITLE = re.compile(rf"(?is)<title(?=[\s/>]){_REST}(.*?)</title\s*>")
+_ANCHOR = re.compile(rf"(?i)<a(?=[\s/])({_REST})")
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_REFERENCE = re.compile(r"&#?\w+;")
+_BLANKS = re.compile(r"[ \t\r\n\f]+")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
+_META = re.compile(rb"(?i)<meta\s[^>]*?charset\s*=\s*[\"']?\s*([\w.:-]+)")
+#: How far into a page its own charset is looked for, in bytes.
+_META_WITHIN = 4096
+#: Browsers read pages that name these as windows-1252.
+_WESTERN = {"iso-8859-1", "iso8859-1", "latin-1", "latin1", "us-ascii", "ascii"}
 _SCHEMA = (
     "record_id string, warc_type string, refers_to string, target_uri string, date string, content_type string, "
-    "content_length long, block_digest string, source_digest string, record binary"
+    "content_length long, block_digest string, source_digest string, record binary, title string, links array<string>, text string"
 )
 
 
@@ -34,10 +51,24 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def readable_text(shown: str) -> str:
-    """Text of a page without its hidden parts, a line for each block."""
-    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", shown)))
-    return "\n".join(line for line in (" ".join(line.split()) for line in text.split("\n")) if line)
+def _plain(value: str) -> str:
+    """Text with its character references resolved and each run of blanks as one."""
+    return _BLANKS.sub(" ", html.unescape(value)).strip(" ")
+
+
+def read_page(page: str) -> tuple[str | None, list[str], list[str]]:
+    """The title, the links as written, and the text of each block outside the title."""
+    shown = _HIDDEN.sub("", page)
+    title = _TITLE.search(shown)
+    body = shown[: title.start()] + "<br>" + shown[title.end() :] if title else shown
+    links = []
+    for tag in _ANCHOR.findall(shown):
+        found = next((m for m in _ATTRIBUTE.finditer(tag) if m[1].lower() == "href"), None)
+        if found:
+            # In a link, "&copy=1" is a parameter and no reference.
+            links.append(_REFERENCE.sub(lambda r: html.unescape(r[0]), found[2] or found[3] or found[4] or ""))
+    blocks = [_plain(_TAG.sub("", part)) for part in _BLOCK.split(body)]
+    return _plain(title[1]) if title else None, links, [b for b in blocks if b]
 
 
 def _one_line(value: str) -> str:
@@ -53,12 +84,61 @@ def _http(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(k.strip(), v.strip()) for k, s, v in (line.partition(":") for line in lines) if s], body
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """A body that was sent in chunks, each after its size; what does not follow that form stays as it is."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].split(b";")[0], 16)
+        except ValueError:
+            break
+        if size <= 0:
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 2 + size + 2
+    return b"".join(parts) if parts and at >= len(body) else b"".join(parts) + body[at:]
+
+
+def _unpacked(body: bytes, window: int) -> bytes:
+    """Decompressed content, as far as it is whole."""
+    out = []
+    try:
+        while body:  # compressed pieces may follow one another
+            unpacker = zlib.decompressobj(window)
+            out.append(unpacker.decompress(body))
+            body = unpacker.unused_data
+    except zlib.error:
+        pass
+    return b"".join(out)
+
+
 def _decoded(body: bytes, headers: list[tuple[str, str]]) -> str:
-    kind = next((v for k, v in headers if k.lower() == "content-type"), "")
-    named = _CHARSET.search(kind)
+    """The page as text, after undoing how it was sent, compressed and encoded.
+
+    Archives often keep the headers of compressed responses whose bodies they have decompressed, so
+    a body that does not look compressed is taken as it is.
+    """
+    named = {k.lower(): v for k, v in headers}
+    if "chunked" in named.get("transfer-encoding", "").lower():
+        body = _joined_chunks(body)
+    for coding in reversed(named.get("content-encoding", "").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip") and body.startswith(b"\x1f\x8b"):
+            body = _unpacked(body, 31)
+        elif coding.strip() == "deflate":
+            body = _unpacked(body, 15) or _unpacked(body, -15) or body
+    for mark, charset in ((b"\xef\xbb\xbf", "utf-8-sig"), (b"\xff\xfe", "utf-16"), (b"\xfe\xff", "utf-16")):
+        if body.startswith(mark):
+            return body.decode(charset, "replace")
+    charset = "utf-8"
+    if found := _CHARSET.search(named.get("content-type", "")):
+        charset = found[1].lower()
+    elif found := _META.search(body[:_META_WITHIN]):
+        charset = found[1].decode("ascii").lower()
+        # A page whose own charset can be read as ASCII is not in UTF-16.
+        charset = "utf-8" if charset.startswith("utf-16") else charset
     try:
-        return body.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
+        return body.decode("cp1252" if charset in _WESTERN else charset, "replace")
+    except (LookupError, ValueError):
         return body.decode("utf-8", "replace")
 
 
@@ -67,19 +147,20 @@ def derive(record_id: str | None, uri: str | None, date: str | None, message: by
     status, headers, body = _http(message or b"")
     page, source = _decoded(body, headers), digest(body)
     fields = [("http-status", status)] * bool(status) + [("http-header", f"{k}: {v}") for k, v in headers]
-    if title := _TITLE.search(page):
-        fields.append(("title", html.unescape(title[1])))
-    shown = _HIDDEN.sub(" ", page)
-    for link in dict.fromkeys(html.unescape(a or b or c) for a, b, c in _LINK.findall(shown)):
+    title, links, blocks = read_page(page)
+    if title is not None:
+        fields.append(("title", title))
+    for link in dict.fromkeys(links):
         try:
             fields.append(("outlink", urljoin(uri or "", link.strip())))
         except ValueError:  # not a link that can be followed
             continue
     metadata = "".join(f"{k}: {_one_line(v)}\r\n" for k, v in fields)
     out = []
-    for kind, content, block in (
-        ("metadata", "application/warc-fields", metadata.encode("utf-8", "replace")),
-        ("conversion", "text/plain; charset=utf-8", readable_text(shown).encode("utf-8", "replace")),
+    lines = "\n".join([title] * bool(title) + blocks)
+    for kind, content, block, read in (
+        ("metadata", "application/warc-fields", metadata.encode("utf-8", "replace"), {"title": title, "links": links}),
+        ("conversion", "text/plain; charset=utf-8", lines.encode("utf-8", "replace"), {"text": " ".join(blocks)}),
     ):
         own_digest = digest(block)
         own = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {record_id or source} {uri}').urn}>"
@@ -94,7 +175,7 @@ def derive(record_id: str | None, uri: str | None, date: str | None, message: by
             "Content-Type": content,
             "Content-Length": len(block),
         }
-        lines = "".join(f"{k}: {v}\r\n" for k, v in head.items() if v is not None)
+        named = "".join(f"{k}: {v}\r\n" for k, v in head.items() if v is not None)
         out.append(
             {
                 "record_id": own,
@@ -106,7 +187,11 @@ def derive(record_id: str | None, uri: str | None, date: str | None, message: by
                 "content_length": len(block),
                 "block_digest": own_digest,
                 "source_digest": source,
-                "record": f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n",
+                "record": f"WARC/1.1\r\n{named}\r\n".encode() + block + b"\r\n\r\n",
+                "title": None,
+                "links": None,
+                "text": None,
+                **read,
             }
         )
     return out
@@ -117,10 +202,12 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``record`` is the whole derived record as bytes; joined, the records of a partition are a WARC file.
     NULL messages count as empty, and a header without a value is left out. Repeated responses give
-    repeated records.
+    repeated records. Metadata records also have their title and the links as the page has them in columns, and
+    conversion records the text without the title, in one line.
     """
     names = [f.split()[0] for f in _SCHEMA.split(", ")]
-    kinds = [pa.int64() if n == "content_length" else pa.binary() if n == "record" else pa.string() for n in names]
+    other = {"content_length": pa.int64(), "record": pa.binary(), "links": pa.list_(pa.string())}
+    kinds = [other.get(n, pa.string()) for n in names]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
@@ -128,3 +215,10 @@ def derive_records(responses: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in zip(names, kinds, strict=True)], names)
 
     return responses.select("record_id", "target_uri", "date", "message").mapInArrow(convert, _SCHEMA)
+
+
+def page_contents(records: DataFrame) -> DataFrame:
+    """One row for each response that ``records``, made by ``derive_records``, refer to: refers_to, target_uri,
+    title, links and text. Repeated responses of one identifier give one row."""
+    read = [F.first(c, ignorenulls=True).alias(c) for c in ("target_uri", "title", "links", "text")]
+    return records.where(F.col("refers_to").isNotNull()).groupBy("refers_to").agg(*read)

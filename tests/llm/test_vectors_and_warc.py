@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
+
 import numpy as np
+import pytest
 
 from lumbung.llm import vector_search
 from lumbung.llm.vector_search import nearest_vectors
-from lumbung.llm.warc import derive_records, digest
+from lumbung.llm.warc import derive_records, digest, page_contents
 
 
 def test_nearest_vectors(spark):
@@ -91,3 +95,48 @@ def test_derived_records(spark):
     assert text[1].decode().rstrip("\r\n") == "A & B\nOne\ntwo\nmore"
     assert made[1].source_digest == digest(body) and f"WARC-Refers-To-Payload-Digest: {digest(body)}".encode() in text[0]
     assert [made[3].content_length, made[3].refers_to] == [0, None]
+
+
+PAGE = (
+    "<title>Café &amp;\n bar</title><script>if (a < b) x('<p>')</script><p title='a > b'>One <b>wo</b>rd<br>é<!-- no -->t&eacute;"
+    "<li><a class=x href='/n?a=1&amp;b=2&copy=3'>more</a><a name=top>top</a><a href=/n>again</a><div>&lt;b&gt;&nbsp;end"
+)
+
+
+def chunked(body: bytes) -> bytes:
+    parts = [body[i : i + 7] for i in range(0, len(body), 7)]
+    return b"".join(b"%X;x=1\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+
+@pytest.mark.parametrize(
+    ("headers", "body"),
+    [
+        ("Content-Type: text/html", PAGE.encode()),
+        ("Content-Type: text/html; charset=ISO-8859-1", PAGE.encode("cp1252")),
+        ("Content-Type: text/html", b"<meta charset=windows-1252>" + PAGE.encode("cp1252")),
+        ("Content-Type: text/html", PAGE.encode("utf-16")),
+        ("content-encoding: gzip\r\nTransfer-Encoding: chunked", chunked(gzip.compress(PAGE.encode()))),
+        ("Content-Encoding: deflate", zlib.compress(PAGE.encode())),
+        ("Content-Encoding: deflate", zlib.compress(PAGE.encode(), wbits=-15)),
+        ("Content-Encoding: gzip", PAGE.encode()),  # decompressed by the crawler
+        ("Transfer-Encoding: chunked", PAGE.encode()),
+    ],
+)
+def test_pages_read_alike_however_they_were_sent(headers, body):
+    from lumbung.llm.warc import derive
+
+    metadata, text = derive("<urn:uuid:1>", "http://example.org/", None, f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body)
+    assert metadata["title"] == "Café & bar"
+    assert metadata["links"] == ["/n?a=1&b=2&copy=3", "/n"]
+    assert text["text"] == "One word été moretopagain <b>\xa0end"
+
+
+def test_page_contents_of_odd_responses(spark):
+    """Repeated, empty and missing messages, a clashing extra column, and no rows at all."""
+    rows = [("<r1>", "u", None, b"<p>a", "x"), ("<r1>", "u", None, b"<p>a", "x"), ("<r2>", None, None, None, "y"), (None, None, None, b"b", "z")]
+    sent = spark.createDataFrame(rows, "record_id string, target_uri string, date string, message binary, title string")
+    records = derive_records(sent)
+    assert records.count() == 8
+    found = sorted(tuple(r) for r in page_contents(records).collect())
+    assert found == [("<r1>", "u", None, [], "a"), ("<r2>", None, None, [], "")]
+    assert derive_records(sent.limit(0)).count() == 0 and page_contents(derive_records(sent.limit(0))).count() == 0
