@@ -23,6 +23,7 @@ from lumbung.plans import (
     customer_events,
     data_quality,
     facts,
+    fraud,
     insights,
     kpis,
     late_members,
@@ -552,3 +553,11 @@ def source_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     names = ("policyholder", "policyholder_update", "claim", "service_interaction", "sales_activity")
     out_dir = config.scratch_path(spark, "csv_roundtrip", config.fingerprint(source_dir))
     return csv_roundtrip(spark, {n: src.read(n) for n in names}, out_dir)
+
+
+def claim_fraud_screening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current claims ranked by how strongly they suggest fraud, with the reasons."""
+    src = SourceTables(spark, source_dir)
+    archive = spark.read.schema(SOURCE_SCHEMAS["claim"]).parquet(src.path("claim_archive"))
+    others = [src.read(t) for t in ("insurance_policy", "policyholder", "insurance_product")]
+    return fraud.screen_claims(src.read("claim"), archive, *others)
