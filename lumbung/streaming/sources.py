@@ -14,15 +14,11 @@ def table_stream(
     spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the parquet files of ``table`` landing in ``folder`` (``<table>.parquet`` or
-    numbered pieces), oldest first, with the table's declared schema."""
-    reader = (
-        spark.readStream.schema(SOURCE_SCHEMAS[table])
-        .option("pathGlobFilter", file_pattern(table))
-        .option("latestFirst", "false")
-    )
+    numbered pieces, each a file or a folder of files), oldest first, with the table's declared schema."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_pattern(table)}")
 
 
 def use_disk_state_store(spark: SparkSession) -> None:

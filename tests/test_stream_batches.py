@@ -73,3 +73,22 @@ def test_aggregates_over_batches_match_reference_sql(spark, sf0001, landed, name
     df = job(spark, landed, max_files_per_trigger=1)
     ref_cols, ref_rows = duckdb_rows(sf0001, oracle_statements()[name])
     assert_same_rows(df.columns, df.collect(), ref_cols, ref_rows, name)
+
+
+@pytest.fixture(scope="module")
+def in_folders(sf0001) -> str:
+    """A copy of the sample where each streamed table is a folder of files, as Spark writes it."""
+    folder = Path(tempfile.mkdtemp(prefix="folders-", dir="/tmp"))
+    for table in ("service_interaction", "sales_activity"):
+        rows = pq.read_table(Path(sf0001) / f"{table}.parquet")
+        (folder / f"{table}.parquet").mkdir()
+        for i in range(2):
+            half = rows.slice(i * (len(rows) // 2), None if i else len(rows) // 2)
+            pq.write_table(half, folder / f"{table}.parquet" / f"part-{i}.parquet")
+    return str(folder)
+
+
+def test_sales_stream_reads_tables_stored_as_folders(spark, sf0001, in_folders):
+    df = stream_jobs.sales_stream_daily_conversion(spark, in_folders)
+    ref_cols, ref_rows = duckdb_rows(sf0001, oracle_statements()["sales_stream_daily_conversion"])
+    assert_same_rows(df.columns, df.collect(), ref_cols, ref_rows, "sales_stream_daily_conversion")
