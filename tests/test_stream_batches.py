@@ -92,3 +92,9 @@ def test_sales_stream_reads_tables_stored_as_folders(spark, sf0001, in_folders):
     df = stream_jobs.sales_stream_daily_conversion(spark, in_folders)
     ref_cols, ref_rows = duckdb_rows(sf0001, oracle_statements()["sales_stream_daily_conversion"])
     assert_same_rows(df.columns, df.collect(), ref_cols, ref_rows, "sales_stream_daily_conversion")
+
+
+def test_service_stream_reads_tables_stored_as_folders(spark, sf0001, in_folders):
+    df = stream_jobs.service_stream_hourly_volume(spark, in_folders)
+    ref_cols, ref_rows = duckdb_rows(sf0001, oracle_statements()["service_stream_hourly_volume"])
+    assert_same_rows(df.columns, df.collect(), ref_cols, ref_rows, "service_stream_hourly_volume")
