@@ -297,7 +297,7 @@ def remove_earlier_strings(docs: DataFrame, size: int = STRING_BYTES, anchor: in
     an id is kept whole and removes nothing; rows with one id never remove each other's bytes.
     """
     spark = docs.sparkSession
-    shards = shard_count(spark)
+    shards = shard_count(spark, docs)
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from lumbung.llm import jaccard_join
+from lumbung.llm import jaccard_join, shared_tables
 from lumbung.llm.jaccard_join import first_of_similar, similar_documents
 from lumbung.llm.recompression import remove_repeats
 from lumbung.llm.suffix_dedup import merge_runs, remove_earlier_strings
@@ -48,6 +48,17 @@ def test_earlier_strings(docs, rows, no_docs):
     assert remove_earlier_strings(no_docs).count() == 0
 
 
+def test_more_text_means_more_shards_and_the_same_result(spark, docs, monkeypatch):
+    def cleaned():
+        return Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in remove_earlier_strings(docs).collect())
+
+    partitions, before = shared_tables.shard_count(spark), cleaned()
+    assert shared_tables.shard_count(spark, docs) == partitions
+    monkeypatch.setattr(shared_tables, "SHARD_TEXT_BYTES", 64)
+    assert shared_tables.shard_count(spark, docs) > partitions
+    assert cleaned() == before
+
+
 def test_merging_runs_keeps_order_and_prefixes():
     runs = [[b"", b"ab", b"abc", b"b"], [b"ab", b"ab\0", b"abcdefghijk"], [], [b"abcdefghij", b"zz"]]
 
