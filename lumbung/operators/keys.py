@@ -32,13 +32,18 @@ def assign_surrogate_keys(
     key: str,
     order: list[str | Column],
     start: int,
+    once: bool = False,
 ) -> DataFrame:
     """Add (or replace) column ``key`` with stable unique keys, all >= ``start``.
 
-    ``order`` should identify a row; rows that tie on it are interchangeable copies.
+    ``order`` should identify a row; rows that tie on it are interchangeable copies. With ``once`` only one
+    of them stays, which takes no shuffle of its own.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    numbered = df.withColumn("__bucket", key_bucket(*cols)).withColumn(
-        "__n", F.row_number().over(Window.partitionBy("__bucket").orderBy(*cols))
-    )
+    in_bucket = Window.partitionBy("__bucket").orderBy(*cols)
+    rows = df.withColumn("__bucket", key_bucket(*cols))
+    if once:
+        row = F.struct(*cols)
+        rows = rows.withColumn("__new", ~row.eqNullSafe(F.lag(row).over(in_bucket))).where("__new").drop("__new")
+    numbered = rows.withColumn("__n", F.row_number().over(in_bucket))
     return numbered.withColumn(key, bucket_key(start, F.col("__n"), F.col("__bucket"))).drop("__bucket", "__n")

@@ -31,6 +31,7 @@ class FactSpec:
     required: tuple[str, ...]
     order: tuple[str, ...]
     batch_prefix: str
+    once: bool = False  # rows that are equal in ``order`` are copies, of which one is kept
 
 
 FACT_SPECS = {
@@ -42,6 +43,7 @@ FACT_SPECS = {
             ("customer_key", "product_key", "policy_key", "time_key"),
             ("policy_id",),
             "REG_FACT",
+            once=True,
         ),
         FactSpec(
             "fact_claim",
@@ -66,6 +68,7 @@ FACT_SPECS = {
             ("employee_key", "customer_key", "product_key", "time_key"),
             ("activity_id",),
             "SALES_FACT",
+            once=True,
         ),
         FactSpec(
             "fact_investment",
@@ -80,6 +83,7 @@ FACT_SPECS = {
             ("customer_key", "employee_key", "time_key_interaction"),
             ("service_id",),
             "CS_FACT",
+            once=True,
         ),
     )
 }
@@ -132,9 +136,10 @@ def policyholders(ctx: RunContext) -> DataFrame:
     return ctx.sources.read("policyholder").groupBy("customer_id").agg(flag)
 
 
-def registration_input(ctx: RunContext, holders: DataFrame | None = None) -> DataFrame:
-    """Policies (copies once) that have a policyholder row, with what ``holders`` tells of it."""
-    policies = ctx.sources.read("insurance_policy").select(*POLICY_COLUMNS).dropDuplicates(["policy_id"])
+def registration_input(ctx: RunContext, holders: DataFrame | None = None, copies: bool = False) -> DataFrame:
+    """Policies (copies once, unless ``copies``) that have a policyholder row, with what ``holders`` tells of it."""
+    policies = ctx.sources.read("insurance_policy").select(*POLICY_COLUMNS)
+    policies = policies if copies else policies.dropDuplicates(["policy_id"])
     return policies.join(holders if holders is not None else policyholders(ctx), "customer_id", "inner")
 
 
@@ -162,31 +167,34 @@ SERVICE_COLUMNS = (
 POLICY_COLUMNS = ("policy_id", "customer_id", "product_id", "tanggal_mulai", "tanggal_berakhir", "premium", "sum_assured")
 
 
-def sales_activity_input(ctx: RunContext) -> DataFrame:
-    return ctx.sources.read("sales_activity").select(*SALES_COLUMNS).dropDuplicates(["activity_id"])
+def sales_activity_input(ctx: RunContext, copies: bool = False) -> DataFrame:
+    activities = ctx.sources.read("sales_activity").select(*SALES_COLUMNS)
+    return activities if copies else activities.dropDuplicates(["activity_id"])
 
 
 def investment_input(ctx: RunContext) -> DataFrame:
     return ctx.sources.read("investment")
 
 
-def customer_service_input(ctx: RunContext) -> DataFrame:
-    return ctx.sources.read("service_interaction").select(*SERVICE_COLUMNS).dropDuplicates(["service_id"])
+def customer_service_input(ctx: RunContext, copies: bool = False) -> DataFrame:
+    interactions = ctx.sources.read("service_interaction").select(*SERVICE_COLUMNS)
+    return interactions if copies else interactions.dropDuplicates(["service_id"])
 
 
 def registration_rows(
-    ctx: RunContext, lookups: Lookups | None = None, policies: DataFrame | None = None
+    ctx: RunContext, lookups: Lookups | None = None, policies: DataFrame | None = None, copies: bool = False
 ) -> DataFrame:
     """One row per policy that has a policyholder row, with its keys (possibly missing).
 
     Flag and key of a customer are brought together first, so policies join customers once and a
     customer with very many policies can be split over tasks. ``policies`` names the policies to take,
-    with or without a policyholder row; their flag then comes from the customer dimension.
+    with or without a policyholder row; their flag then comes from the customer dimension. ``copies`` keeps
+    copies of a policy.
     """
     lk = lookups or Lookups(ctx)
     if policies is None:
         holders = lk.key(policyholders(ctx), "dim_customer", "customer_id", "customer_key")
-        rows = registration_input(ctx, holders)
+        rows = registration_input(ctx, holders, copies)
         source = F.struct(*POLICY_COLUMNS).alias(SOURCE)
     else:
         rows = lk.key(policies, "dim_customer", "customer_id", "customer_key", extra={"referral_code": "__code"})
@@ -376,18 +384,26 @@ ROW_BUILDERS = {
 }
 
 
+#: Rows of the facts whose copies are dropped as keys are given, so that no shuffle is spent on them before.
+ROWS_WITH_COPIES = {
+    "fact_registration": lambda ctx: registration_rows(ctx, copies=True),
+    "fact_sales_activity": lambda ctx: sales_activity_rows(ctx, activities=sales_activity_input(ctx, copies=True)),
+    "fact_customer_service": lambda ctx: customer_service_rows(ctx, interactions=customer_service_input(ctx, copies=True)),
+}
+
+
 def keyed_fact(rows: DataFrame, spec: FactSpec, start: int = 1) -> DataFrame:
     """Fact rows with a resolved flag and stable surrogate keys, in table column order."""
     flagged = rows.withColumn(RESOLVED, all_present(list(spec.required)))
     flagged = flagged.withColumn(SOURCE, F.when(~F.col(RESOLVED), F.col(SOURCE)))
-    keyed = assign_surrogate_keys(flagged, spec.key, list(spec.order), start=start)
+    keyed = assign_surrogate_keys(flagged, spec.key, list(spec.order), start=start, once=spec.once)
     return keyed.select(*columns(spec.table), RESOLVED, SOURCE)
 
 
 def load_fact(ctx: RunContext, table: str, rows: DataFrame | None = None) -> Version | None:
     """Build and publish one fact table; None when there was nothing to load (old table kept)."""
     spec = FACT_SPECS[table]
-    built = rows if rows is not None else ROW_BUILDERS[table](ctx)
+    built = rows if rows is not None else ROWS_WITH_COPIES.get(table, ROW_BUILDERS[table])(ctx)
     return ctx.warehouse.publish(
         table,
         keyed_fact(built, spec),

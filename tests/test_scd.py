@@ -164,3 +164,17 @@ def test_plain_inequality_compares_with_the_last_kept_version(spark):
     plain = apply_changes(empty(spark), changes, CUSTOMER, RUN_TS, null_safe=False, **how)
     assert sorted((r.alamat, r.is_current) for r in plain.collect()) == [("A", False), ("B", True)]
     assert apply_changes(empty(spark), changes, CUSTOMER, RUN_TS, **how).count() == 5
+
+
+def test_keys_are_given_once_to_copies(spark):
+    rows = spark.range(3000).selectExpr("nullif(id, 7) as id").withColumn("word", F.lit("a"))
+    keyed = assign_surrogate_keys(rows, "key", ["id"], start=5)
+    again = assign_surrogate_keys(rows.unionByName(rows), "key", ["id"], start=5, once=True)
+    assert sorted(again.collect(), key=str) == sorted(keyed.collect(), key=str)
+
+
+def test_rows_that_differ_in_where_they_are_null_are_conflicts(spark):
+    rows = spark.createDataFrame([(1, None, "x"), (1, "x", None), (2, "x", None), (2, "x", None)], "id int, a string, b string")
+    clean, conflicts = split_conflicts(rows, "id")
+    assert [tuple(r) for r in clean.collect()] == [(2, "x", None)]
+    assert [tuple(r) for r in conflicts.collect()] == [(1, 2)]
