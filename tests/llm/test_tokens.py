@@ -10,10 +10,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from lumbung.llm.bpe import BpeTokenizer, decode_documents, encode_documents
+from lumbung.llm.gram_tables import PackedBlocks, unpack_blocks
 from lumbung.llm.kneser_ney import END, score_documents, train
 from lumbung.llm.packing import OpenSequences, pack_documents
 from lumbung.llm.words import Texts, combine, mix
@@ -118,6 +120,27 @@ def test_context_beyond_one_word_counts(spark):
     assert seen > other + 0.5
 
 
+def test_stored_triples_take_few_bytes(spark):
+    """Nearly all triples of a corpus occur once, so what each takes decides how much disk a model needs."""
+    # Made-up words, for this test alone.
+    words = np.random.default_rng(5).integers(0, 3000, (40, 1000))
+    docs = spark.createDataFrame([(i, " ".join(f"w{w}" for w in row)) for i, row in enumerate(words.tolist())], "doc_id long, text string")
+    model = train(docs)
+    files = [f for f in os.scandir(model.grams[2].folder.removeprefix("file:")) if not f.name.startswith(".")]
+    assert sum(f.stat().st_size for f in files) < 7 * model.sizes[2][4]
+
+
+def test_packed_blocks_keep_sums():
+    rng = np.random.default_rng(6)
+    word = rng.integers(0, 500, 5000).astype(np.uint64)
+    count = rng.choice([0, 1, 300, 2**40], 5000)
+    blocks = PackedBlocks(1, 4)
+    sent = pa.Table.from_batches([*blocks.add(mix(word), word, count), *blocks.flush()])
+    assert sent.num_rows == 4
+    got = dict(zip(*(c.tolist() for c in unpack_blocks(sent, 2)), strict=True))
+    assert got == {int(w): int(count[word == w].sum()) for w in np.unique(word)}
+
+
 def _end_after(model, word: str) -> float:
     """log10 probability of an end after a word: two texts differ by it alone."""
     found = np.maximum(_name(word), np.uint64(3))
