@@ -178,3 +178,24 @@ def test_rows_that_differ_in_where_they_are_null_are_conflicts(spark):
     clean, conflicts = split_conflicts(rows, "id")
     assert [tuple(r) for r in clean.collect()] == [(2, "x", None)]
     assert [tuple(r) for r in conflicts.collect()] == [(1, 2)]
+
+
+def test_keyed_rows_of_a_month_come_together(spark):
+    day = F.expr("20240101 + 100 * cast(id % 12 as int) + cast(id % 28 as int)")
+    rows = spark.range(6000).withColumn("day", F.when(F.col("id") != 7, day))
+    keyed = assign_surrogate_keys(rows.unionByName(rows).repartition(5), "key", ["id"], start=5, once=True, day="day")
+    assert sorted(keyed.select("id").toPandas()["id"]) == list(range(6000))
+    assert keyed.select("key").distinct().count() == 6000 and keyed.agg(F.min("key")).first()[0] >= 5
+    again = assign_surrogate_keys(rows.repartition(3), "key", ["id"], start=5, day="day")
+    assert keyed.exceptAll(again).isEmpty() and again.exceptAll(keyed).isEmpty()
+    # One shuffle numbers the rows and sorts them into months: each task holds a run of months.
+    months = [sorted({r.day // 100 for r in part if r.day}) for part in keyed.rdd.glom().collect()]
+    ends = sorted((m[0], m[-1]) for m in months if m)
+    assert all(a[1] <= b[0] for a, b in zip(ends, ends[1:]))
+
+
+def test_rows_that_differ_in_a_column_not_kept_are_conflicts(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (1, "a", None), (2, "a", "x"), (2, "a", "x")], "id int, a string, b string")
+    clean, conflicts = split_conflicts(rows, "id", keep=["a"])
+    assert [tuple(r) for r in clean.collect()] == [(2, "a")]
+    assert [tuple(r) for r in conflicts.collect()] == [(1, 2)]
