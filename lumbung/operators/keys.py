@@ -56,7 +56,8 @@ def assign_surrogate_keys(
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     in_bucket = Window.partitionBy("__bucket").orderBy(*cols)
     if day:
-        rows = df.withColumn("__bucket", month_bucket(day, *cols)).repartitionByRange("__bucket")
+        # The bucket is computed again after the shuffle, which is cheaper than to send it along.
+        rows = df.repartitionByRange(month_bucket(day, *cols)).withColumn("__bucket", month_bucket(day, *cols))
     else:
         rows = df.withColumn("__bucket", key_bucket(*cols))
     if once:

@@ -11,6 +11,19 @@ def fingerprint(columns: list[str]) -> Column:
     return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
 
+def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows disagree, with their number of rows; only fingerprints of the rows are shuffled."""
+    marked = df.select(key, fingerprint([c for c in df.columns if c != key]).alias("__mark")).groupBy(key)
+    marks = marked.agg(F.min("__mark").alias("__lo"), F.max("__mark").alias("__hi"), F.count(F.lit(1)).alias("rows"))
+    return marks.where("__lo != __hi").select(key, "rows")
+
+
+def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key is not among ``keys``; NULL is a key like any other."""
+    listed = keys.select(F.col(key).alias("__listed"))
+    return df.join(listed, F.col(key).eqNullSafe(F.col("__listed")), "left_anti")
+
+
 def split_conflicts(df: DataFrame, key: str, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Collapse exact repeats and separate keys whose rows disagree.
 
@@ -29,9 +42,7 @@ def split_conflicts(df: DataFrame, key: str, keep: list[str] | None = None) -> t
     grouped = df.groupBy(key).agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
     same = F.col("__lo").eqNullSafe(F.col("__hi"))
     clean = grouped.where(same).select(key, *[F.col(f"__lo.{c}").alias(c) for c in kept])
-    marked = df.select(key, fingerprint(others).alias("__mark")).groupBy(key)
-    marks = marked.agg(F.min("__mark").alias("__lo"), F.max("__mark").alias("__hi"), F.count(F.lit(1)).alias("rows"))
-    return clean, marks.where("__lo != __hi").select(key, "rows")
+    return clean, conflicting_keys(df, key)
 
 
 def key_lookup(

@@ -13,7 +13,7 @@ from lumbung.functions.business import (
     premium_band,
 )
 from lumbung.functions.dates import age_years, days_between
-from lumbung.operators.relational import key_lookup, split_conflicts
+from lumbung.operators.relational import conflicting_keys, key_lookup, without_keys
 from lumbung.operators.scd import Scd2Spec, changed_versions
 from lumbung.plans import calendar as cal
 from lumbung.plans.context import RunContext
@@ -122,7 +122,10 @@ def load_dimension(ctx: RunContext, table: str) -> DimensionLoad:
     if newest and ctx.as_of < newest:
         raise ValueError(f"{table} holds versions from {newest}; a snapshot of {ctx.as_of} is too old")
     snapshot = ctx.sources.read(SOURCE_OF[table])
-    clean, conflicts = split_conflicts(snapshot, spec.business_key, keep=spec.payload)
+    # The quarantine list goes first: a published dimension marks the load as done.
+    quarantine = wh.publish(f"{table}__quarantine", conflicting_keys(snapshot, spec.business_key), ctx.run_id)
+    # Copies of a row change nothing after the first, so they take no pass of their own.
+    clean = without_keys(snapshot, wh.read(f"{table}__quarantine"), spec.business_key) if quarantine.rows else snapshot
     if table == "dim_policy":
         clean = policy_changes(ctx, clean)
     dim = changed_versions(
@@ -133,10 +136,8 @@ def load_dimension(ctx: RunContext, table: str) -> DimensionLoad:
         valid_from=F.lit(ctx.as_of),
         next_key=wh.max_key(table) + 1,
     )
-    # The quarantine list goes first: a published dimension marks the load as done.
-    quarantine = wh.publish(f"{table}__quarantine", conflicts, ctx.run_id)
     version = wh.publish(table, dim, ctx.run_id, key=spec.key, keep_closed=True, until=ctx.as_of)
-    return DimensionLoad(version, quarantine.rows if quarantine else 0)
+    return DimensionLoad(version, quarantine.rows)
 
 
 def load_calendar(ctx: RunContext) -> Version | None:

@@ -37,8 +37,10 @@ def reject_table(fact: str) -> str:
 
 def policies_without_holder(ctx: RunContext) -> DataFrame:
     """Policies of customers that the master does not have; the registration load never sees them."""
-    policies = ctx.sources.read("insurance_policy").select(*POLICY_COLUMNS).dropDuplicates(["policy_id"])
-    return policies.join(ctx.sources.read("policyholder").select("customer_id"), "customer_id", "left_anti")
+    policies = ctx.sources.read("insurance_policy").select(*POLICY_COLUMNS)
+    # Few policies are left after the join, so copies are dropped then.
+    without = policies.join(ctx.sources.read("policyholder").select("customer_id"), "customer_id", "left_anti")
+    return without.dropDuplicates(["policy_id"])
 
 
 def keep_rejects(ctx: RunContext, fact: str) -> None:

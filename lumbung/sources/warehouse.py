@@ -41,6 +41,8 @@ from lumbung.sources import files
 RESOLVED = "resolved"
 MONTH = "month"
 CURRENT = "current"
+#: Tables are written once and read often, so they are packed well.
+COMPRESSION = "zstd"
 #: Folders of closed versions that a dimension may have; a load that finds more joins them into one.
 CLOSED_FOLDERS = 64
 
@@ -230,7 +232,7 @@ class Warehouse:
         before = self._entry(table)
         folder = f"{table}/v/{run_id}-{uuid.uuid4().hex[:8]}"
         month = F.floor(F.col(FACT_DATES[table]) / 100).cast("int")
-        df.withColumn(RESOLVED, F.lit(True)).withColumn(MONTH, month).write.partitionBy(RESOLVED, MONTH).parquet(f"{self.root}/{folder}")
+        df.withColumn(RESOLVED, F.lit(True)).withColumn(MONTH, month).write.partitionBy(RESOLVED, MONTH).parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         rows, max_key = self._written_stats(f"{self.root}/{folder}", key, RESOLVED)
         if not rows:
             files.delete_own(self.spark, f"{self.root}/{folder}")
@@ -312,7 +314,7 @@ class Warehouse:
                 # Rows of a month come together, in as many tasks as their size asks for: few, full files.
                 df = df.hint("rebalance", *[F.col(c) for c in parts])
             df = df.sortWithinPartitions(*parts, day)
-        df.write.partitionBy(*parts).parquet(f"{self.root}/{folder}")
+        df.write.partitionBy(*parts).parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         rows, max_key = self._written_stats(f"{self.root}/{folder}", key, split)
         kept, others = rows.get("true", 0), rows.get("false", 0)
         rejected = others if split_resolved else None

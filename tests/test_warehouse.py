@@ -169,3 +169,21 @@ def test_closed_versions_stay_in_their_files(spark, wh, monkeypatch):
     assert wh.head("dim_customer").rows == wh.read("dim_customer").count() == 6
     assert wh.read_current("dim_customer").count() == 2
     assert wh.read("dim_customer").select("customer_key").distinct().count() == 6
+
+
+def test_dimension_load_shuffles_its_rows_once(spark, wh, monkeypatch):
+    """Copies count once and members whose rows disagree are left out, without a pass over whole rows for each."""
+    written, publish = {}, Warehouse.publish
+
+    def noted(self, table, df, *args, **kw):
+        written[table] = df._jdf.queryExecution().executedPlan().toString()
+        return publish(self, table, df, *args, **kw)
+
+    monkeypatch.setattr(Warehouse, "publish", noted)
+    day = date(2020, 1, 1)
+    rows = [(i, name, day, "a", "j", "Sales", day) for i, name in [(1, "A"), (1, "A"), (2, "B"), (3, "C"), (3, "D"), (4, None), (4, None)]]
+    sources = SourceTables(spark, "/nonexistent", {"employee": spark.createDataFrame(rows, SOURCE_SCHEMAS["employee"])})
+    load = load_dimension(RunContext(spark, sources, wh, date(2025, 7, 9), datetime(2025, 7, 9)), "dim_employee")
+    assert load.quarantined == 1
+    assert sorted(r.employee_id for r in wh.read("dim_employee").collect()) == [1, 2, 4]
+    assert written["dim_employee"].count("Exchange hashpartitioning") == 1
